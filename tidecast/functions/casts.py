@@ -43,7 +43,7 @@ def lenient_date(text: Column | str) -> Column:
         F.lpad(F.regexp_extract(t, DATE_TEXT, 2), 2, "0"),
         F.lpad(F.regexp_extract(t, DATE_TEXT, 3), 2, "0"),
     )
-    return F.when(t.rlike(DATE_TEXT), F.try_to_date(ymd, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(DATE_TEXT), F.try_to_date(ymd, "yyyy-MM-dd"))
 
 
 def rescued_json(year_text: Column, date_text: Column, line: Column, overflow: Column) -> Column:

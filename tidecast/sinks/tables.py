@@ -55,6 +55,11 @@ def latest_version(spark: SparkSession, path: str) -> int:
     return int(names[-1][1:]) if names else 0
 
 
+def has_version(spark: SparkSession, path: str, version: int) -> bool:
+    """True when version ``version`` of the snapshot table at ``path`` is committed."""
+    return fs.exists(spark, f"{path}/v{version:012d}")
+
+
 def write_snapshot(df: DataFrame, path: str, version: int | None = None) -> int:
     """Publish ``df`` as a version of the snapshot table at ``path`` and return its number.
 

@@ -204,19 +204,22 @@ def infer_types(strings: DataFrame) -> DataFrame:
     """Type each text column by the narrowest of int, double, date that fits all its values.
 
     One aggregate pass counts, per column, the values each cast accepts; a column whose
-    present values all convert takes that type, otherwise it stays text.
+    present values all convert takes that type, otherwise it stays text. Codes written
+    with leading zeros ("0000007") are never taken for numbers.
     """
     checks = {"int": lenient_int, "double": lenient_double, "date": lenient_date}
     aggs = []
     for c in strings.columns:
         aggs.append(F.count(c).alias(f"{c}__all"))
+        aggs.append(F.count_if(F.trim(F.col(c)).rlike(r"^[+-]?0[0-9]")).alias(f"{c}__zeros"))
         for t, f in checks.items():
             aggs.append(F.count(f(F.col(c))).alias(f"{c}__{t}"))
     counts = strings.agg(*aggs).first().asDict()
     cols = []
     for c in strings.columns:
         total = counts[f"{c}__all"]
-        chosen = next((t for t in checks if total > 0 and counts[f"{c}__{t}"] == total), None)
+        numeric_ok = counts[f"{c}__zeros"] == 0
+        chosen = next((t for t in checks if total > 0 and counts[f"{c}__{t}"] == total and (numeric_ok or t == "date")), None)
         cols.append((checks[chosen](F.col(c)) if chosen else F.col(c)).alias(c))
     return strings.select(*cols)
 
