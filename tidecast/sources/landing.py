@@ -230,6 +230,14 @@ def read_inferred(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def file_manifest(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The landing folder as a table of files: path, size in bytes and modification time; no content is read."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(landing_dir)
-    return files.select(F.col("path"), F.col("length"), F.col("modificationTime").alias("modified"))
+    """The landing folder as a table of files: path, size in bytes and modification time; no content is read.
+
+    The listing comes from the file system, like the listing Spark's file index makes
+    when it plans a scan; file scans themselves skip empty files, which the manifest
+    must show.
+    """
+    from tidecast.sinks.fs import list_files
+
+    rows = [(path, length, ms) for path, length, ms in list_files(spark, landing_dir)]
+    df = spark.createDataFrame(rows, "path string, length bigint, ms bigint")
+    return df.select("path", "length", F.timestamp_millis("ms").alias("modified"))
