@@ -9,9 +9,10 @@ is bound to the header of its own file by name:
 1. one scan of the text lines, with the file path and the line's place in the file;
 2. the header of each file is its first line, found with a partial aggregate
    (``min_by`` per file), which shrinks to one row per file before any shuffle;
-3. the headers are joined back to the lines on the file path. The header table
-   holds one short row per file, so adaptive execution turns the join into a
-   broadcast once it has measured that side, and splits skewed files otherwise;
+3. the header table (one short row per file) is materialised with ``checkpoint()``
+   and counted; up to ``BROADCAST_FILES`` files it is broadcast to the lines, so
+   the lines are never shuffled, and beyond that the join falls back to a
+   sort-merge join whose skewed files adaptive execution splits;
 4. fields are split and typed with JVM expressions only.
 
 The same binding works for a table of lines (file, line number, text) and for a
@@ -54,6 +55,8 @@ SALES_TABLE_COLUMNS = SALES_TABLE_SCHEMA.fieldNames()
 FILE = "source_file"
 POS = "_pos"
 LINE = "_line"
+# Most files whose header table is broadcast to the lines (one short row per file)
+BROADCAST_FILES = 200_000
 
 
 def raw(name: str) -> str:
@@ -103,6 +106,20 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def materialised_headers(lines: DataFrame) -> DataFrame:
+    """:func:`file_headers` written to the shared checkpoint folder, so later joins and counts reuse it."""
+    from tidecast.session import checkpoint_root
+
+    checkpoint_root(lines.sparkSession)
+    return file_headers(lines).checkpoint()
+
+
+def join_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Lines joined to their file's header: broadcast while the file count is within bounds, else a shuffle join."""
+    small = headers.count() <= BROADCAST_FILES
+    return lines.join(F.broadcast(headers) if small else headers, FILE)
+
+
 def bind(lines: DataFrame, names: Sequence[str] = SALES_COLUMNS, headers: DataFrame | None = None) -> DataFrame:
     """Data lines bound to their file's header by name.
 
@@ -111,8 +128,8 @@ def bind(lines: DataFrame, names: Sequence[str] = SALES_COLUMNS, headers: DataFr
     ``_overflow``, true when the line has more fields than its header. Line one of each
     file and lines holding only blanks are not data lines.
     """
-    headers = file_headers(lines) if headers is None else headers
-    joined = lines.join(headers, FILE)
+    headers = materialised_headers(lines) if headers is None else headers
+    joined = join_headers(lines, headers)
     data = joined.where((F.col(POS) != F.col("_header_pos")) & (F.trim(F.col(LINE)) != ""))
     fields = split_fields(F.col(LINE))
     hdr = header_names(F.col("header"))
@@ -166,7 +183,7 @@ def read_landing(spark: SparkSession, landing_dir: str, receipt_time: Column | N
 def read_landing_as_strings(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every data line with each header column as its raw text; columns are the union of header names."""
     lines = text_lines(spark, landing_dir)
-    headers = file_headers(lines)
+    headers = materialised_headers(lines)
     names = discover_columns(headers)
     bound = bind(lines, names, headers)
     return bound.select(*[F.col(raw(n)).alias(n) for n in names])
@@ -176,7 +193,7 @@ def read_with_hints(spark: SparkSession, landing_dir: str, hints: str = "year IN
     """Data lines with only the hinted columns typed; other columns stay text and failed hints are rescued."""
     hinted = {f.name: f.dataType for f in T.StructType.fromDDL(hints).fields}
     lines = text_lines(spark, landing_dir)
-    headers = file_headers(lines)
+    headers = materialised_headers(lines)
     names = discover_columns(headers)
     bound = bind(lines, names, headers)
     cast = {"int": lenient_int, "date": lenient_date, "double": lenient_double}
