@@ -105,3 +105,20 @@ def test_lenient_casts_cover_distinct_texts(spark, sf0001):
         assert py_int(t) == (None if pd.isna(i) else int(i))
         assert py_date(t) == (None if d is None or (isinstance(d, float) and math.isnan(d)) else d)
         assert py_double(t) == (None if pd.isna(x) else float(x))
+
+
+def test_redelivered_files_match_content_comparison(spark, sf001):
+    got = {r.file_id: r.original_file_id for r in lq.redelivered_files(spark, sf001).collect()}
+    files = pd.read_parquet(f"{sf001}/landing_files.parquet")
+    lines = pd.read_parquet(f"{sf001}/landing_lines.parquet").drop_duplicates(["file_id", "line_no"])
+    counts = lines.groupby("file_id").size()
+    lines = lines[lines.file_id.map(counts) > 1]
+    content = lines.sort_values("line_no").groupby("file_id").text.apply(lambda t: "\n".join(t))
+    files = files[files.file_id.isin(content.index)].assign(content=lambda d: d.file_id.map(content))
+    want = {}
+    for _, grp in files.sort_values(["arrived_at", "file_id"]).groupby("content"):
+        ids = list(grp.file_id)
+        for later in ids[1:]:
+            want[later] = ids[0]
+    assert got == want
+    assert want  # the test data holds re-delivered copies
