@@ -1,4 +1,4 @@
-"""Daily totals and window features against their reference SQL, on the regular and the odd tables."""
+"""Daily totals and window features against SQL statements of their results, on the regular and the odd tables."""
 
 from __future__ import annotations
 

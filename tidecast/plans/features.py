@@ -123,7 +123,7 @@ def preview_ten_rows(spark: SparkSession, folder: str) -> DataFrame:
     return conform.preview(sales_history(spark, folder), 10)
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating what each job returns.
+# SQL (DuckDB, tables as views under their names) stating what each job returns, used to test the jobs.
 
 _DAILY = "SELECT date, CAST(sum(sales_qty) AS BIGINT) AS grouped_sales FROM sales_history GROUP BY date"
 
