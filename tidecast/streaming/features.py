@@ -31,6 +31,21 @@ from tidecast.operators.windows import features_of_totals
 from tidecast.sinks import tables
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, spilled and checkpointed incrementally) unless the session chose a store.
+
+    Per-series daily totals hold one entry per series and day; the default in-memory
+    store keeps all of it on the executor heap, RocksDB does not. The choice is fixed
+    per checkpoint when a query first starts.
+    """
+    if not spark.conf.get(STATE_STORE_CONF, None):
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB)
+
+
 def _run(query: StreamingQuery, timeout: float | None) -> None:
     query.awaitTermination(timeout)
     if query.isActive:
@@ -59,6 +74,7 @@ def refresh_totals(spark: SparkSession, table_path: str, totals_path: str, check
                    mode: str = "complete", features_path: str | None = None, timeout: float | None = None) -> None:
     """Run the daily-totals stream once and publish the totals (and optionally features) as snapshot tables."""
     keys = list(keys)
+    use_rocksdb_state(spark)
     sales = tables.stream_append_table(spark, table_path)
     totals = sales.groupBy(*keys, "date").agg(F.sum("sales_qty").alias("grouped_sales"))
 
