@@ -76,6 +76,32 @@ def _drop_one(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df if keys else df.drop(ONE)
 
 
+# Series fitted together in one lockstep call; their fits share every filter pass
+CHUNK = 4
+BUCKET = "_bucket"
+
+
+def _bucketed(keyed: DataFrame, gkeys: Sequence[str]) -> tuple[DataFrame, int]:
+    """Series spread over hash buckets, one task each; a bucket holds whole series, never parts of one."""
+    n = _parallelism(keyed)
+    col = F.pmod(F.xxhash64(*[F.col(k) for k in gkeys]), F.lit(n)).alias(BUCKET)
+    return keyed.select("*", col).repartition(n, BUCKET), n
+
+
+def _series_of(pdf: pd.DataFrame, gkeys: Sequence[str]):
+    """(key values, values in date order, last date) for each series in a bucket."""
+    out = []
+    for _, g in pdf.groupby(list(gkeys), dropna=False, sort=False):
+        g = g.sort_values("date", kind="mergesort")
+        out.append((_key_values(g, gkeys), g["value"].to_numpy(dtype=float), g["date"].iloc[-1]))
+    return out
+
+
+def _chunks(items: list, size: int = CHUNK):
+    for i in range(0, len(items), size):
+        yield items[i : i + size]
+
+
 def _values(pdf: pd.DataFrame) -> np.ndarray:
     return pdf.sort_values("date", kind="mergesort")["value"].to_numpy(dtype=float)
 
@@ -112,17 +138,20 @@ def order_search(series: DataFrame, keys: Sequence[str] = (), p_values: Sequence
     out_schema = _schema(keyed, gkeys, MODEL_FIELDS if models else SCORE_FIELDS)
 
     def fit_grid(pdf: pd.DataFrame) -> pd.DataFrame:
-        fits = kernel.fit_orders(_values(pdf), grid, nested=True)
-        base = _key_values(pdf, gkeys)
-        if models:
-            rows = [{**base, **_model_row(f)} for f in fits]
-        else:
-            rows = [{**base, "p": f.order.p, "q": f.order.q, "aic": f.aic, "bic": f.bic,
-                     "converged": bool(f.converged and f.ok), "status": f.status} for f in fits]
+        rows = []
+        for part in _chunks(_series_of(pdf, gkeys)):
+            fits = kernel.fit_orders_many([y for _, y, _ in part], grid, nested=True)
+            for (base, _, _), series_fits in zip(part, fits):
+                for f in series_fits:
+                    if models:
+                        rows.append({**base, **_model_row(f)})
+                    else:
+                        rows.append({**base, "p": f.order.p, "q": f.order.q, "aic": f.aic, "bic": f.bic,
+                                     "converged": bool(f.converged and f.ok), "status": f.status})
         return pd.DataFrame(rows, columns=out_schema.fieldNames())
 
-    spread = keyed.repartition(_parallelism(series), *gkeys)
-    return _drop_one(spread.groupBy(*gkeys).applyInPandas(fit_grid, out_schema), keys)
+    spread, _ = _bucketed(keyed, gkeys)
+    return _drop_one(spread.groupBy(BUCKET).applyInPandas(fit_grid, out_schema), keys)
 
 
 def scores_of(search: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -138,12 +167,15 @@ def fit_model(series: DataFrame, keys: Sequence[str] = (), order: tuple[int, int
     spec = kernel.Order(order[0], order[1], order[2], *seasonal_order)
     out_schema = _schema(keyed, gkeys, MODEL_FIELDS)
 
-    def fit_one(pdf: pd.DataFrame) -> pd.DataFrame:
-        fit = kernel.fit_orders(_values(pdf), [spec])[0]
-        return pd.DataFrame([{**_key_values(pdf, gkeys), **_model_row(fit)}], columns=out_schema.fieldNames())
+    def fit_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
+        rows = []
+        for part in _chunks(_series_of(pdf, gkeys)):
+            fits = kernel.fit_orders_many([y for _, y, _ in part], [spec])
+            rows += [{**base, **_model_row(f[0])} for (base, _, _), f in zip(part, fits)]
+        return pd.DataFrame(rows, columns=out_schema.fieldNames())
 
-    spread = keyed.repartition(_parallelism(series), *gkeys)
-    return _drop_one(spread.groupBy(*gkeys).applyInPandas(fit_one, out_schema), keys)
+    spread, _ = _bucketed(keyed, gkeys)
+    return _drop_one(spread.groupBy(BUCKET).applyInPandas(fit_bucket, out_schema), keys)
 
 
 def fit_chosen(series: DataFrame, choices: DataFrame, keys: Sequence[str] = (), d: int = 1) -> DataFrame:
