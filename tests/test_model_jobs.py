@@ -74,3 +74,11 @@ def test_unit_root_per_series(spark, series):
     out = {r.store: r for r in M.unit_root_test(series, ["store"]).collect()}
     assert out["two"].statistic is None
     assert out["good"].n_obs is not None
+
+
+def test_backtest_scores_held_out_points(spark, series):
+    out = {r.store: r for r in M.backtest(series, ["store"], holdout=28, min_points=60).collect()}
+    assert out["two"].status.startswith("too few") and out["two"].mae is None
+    good = out["good"]
+    assert good.status == "ok" and good.n_test == 28 and good.n_train == 400 - 28
+    assert 0.0 <= good.coverage <= 1.0 and good.rmse >= good.mae > 0

@@ -262,23 +262,28 @@ def backtest(series: DataFrame, keys: Sequence[str] = (), holdout: int = 28, ord
     out_schema = _schema(keyed, gkeys, BACKTEST_FIELDS)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        y = _values(pdf)
-        n = len(y)
-        row = {**_key_values(pdf, gkeys), "n_train": max(n - holdout, 0), "n_test": holdout,
-               "mae": None, "rmse": None, "coverage": None}
-        if n < min_points:
-            row["status"] = f"too few points: {n} < {min_points}"
-        else:
-            train, test = y[: n - holdout], y[n - holdout :]
-            fit = kernel.fit_orders(train, [spec])[0]
-            if not fit.ok:
-                row["status"] = fit.status
-            else:
+        rows = []
+        for part in _chunks(_series_of(pdf, gkeys)):
+            ready = []
+            for base, y, _ in part:
+                n = len(y)
+                row = {**base, "n_train": max(n - holdout, 0), "n_test": holdout, "mae": None, "rmse": None, "coverage": None}
+                if n < min_points:
+                    row["status"] = f"too few points: {n} < {min_points}"
+                else:
+                    ready.append((row, y[: n - holdout], y[n - holdout :]))
+                rows.append(row)
+            fits = kernel.fit_orders_many([train for _, train, _ in ready], [spec]) if ready else []
+            for (row, train, test), fit in zip(ready, fits):
+                fit = fit[0]
+                if not fit.ok:
+                    row["status"] = fit.status
+                    continue
                 mean, se = kernel.forecast(train, spec, fit.ar, fit.ma, fit.seasonal_ar, fit.seasonal_ma, fit.sigma2, holdout)
                 err = test - mean
                 row.update(mae=float(np.mean(np.abs(err))), rmse=float(np.sqrt(np.mean(err ** 2))),
                            coverage=float(np.mean((test >= mean - z * se) & (test <= mean + z * se))), status="ok")
-        return pd.DataFrame([row], columns=out_schema.fieldNames())
+        return pd.DataFrame(rows, columns=out_schema.fieldNames())
 
-    spread = keyed.repartition(_parallelism(series), *gkeys)
-    return _drop_one(spread.groupBy(*gkeys).applyInPandas(run, out_schema), keys)
+    spread, _ = _bucketed(keyed, gkeys)
+    return _drop_one(spread.groupBy(BUCKET).applyInPandas(run, out_schema), keys)
