@@ -94,7 +94,8 @@ def _series_of(pdf: pd.DataFrame, gkeys: Sequence[str]):
     for _, g in pdf.groupby(list(gkeys), dropna=False, sort=False):
         g = g.sort_values("date", kind="mergesort")
         out.append((_key_values(g, gkeys), g["value"].to_numpy(dtype=float), g["date"].iloc[-1]))
-    return out
+    # a fixed order, whatever order the shuffle delivered the rows in
+    return sorted(out, key=lambda item: [(v is None, str(v)) for v in item[0].values()])
 
 
 def _chunks(items: list, size: int = CHUNK):
