@@ -113,3 +113,29 @@ def test_update_mode_totals_by_store_equal_batch(spark, place):
         got = sorted(map(tuple, tables.read_snapshot(spark, f"{root}/features").select(
             "store", "date", "grouped_sales", "rolling_5days_sales", "lagged_cum_sales").collect()), key=str)
         assert got == want
+
+
+def test_sql_over_a_stream_of_the_table(spark, place):
+    from tidecast.streaming.sql import sql_over_stream
+
+    root, landing, table = place
+    write(f"{landing}/a", "first.csv", FIRST)
+    I.ingest(spark, landing, table, f"{root}/ck/load", run_id=1)
+    totals = sql_over_stream(tables.stream_append_table(spark, table), "sales_stream",
+                             "SELECT date, sum(sales_qty) AS grouped_sales FROM sales_stream GROUP BY date")
+    assert totals.isStreaming
+    name = f"totals_{uuid.uuid4().hex[:8]}"
+    q = totals.writeStream.outputMode("complete").format("memory").queryName(name).start()
+    q.processAllAvailable()
+    q.stop()
+    assert sorted(tuple(r) for r in spark.table(name).collect()) == [(__import__("datetime").date(2021, 1, 1), 3),
+                                                                   (__import__("datetime").date(2021, 1, 2), 4)]
+
+
+def test_semicolon_separated_extracts(spark, place):
+    from tidecast.sources.landing import read_landing_as_strings
+
+    root, landing, table = place
+    write(f"{landing}/s", "semi.csv", ["year;date;store;product", '2021;2021-01-01;007;"P; with semicolon"'])
+    rows = read_landing_as_strings(spark, landing, sep=";").collect()
+    assert [(r.year, r.store, r.product) for r in rows] == [("2021", "007", "P; with semicolon")]

@@ -1,4 +1,4 @@
-"""Splitting comma-separated lines into fields with JVM expressions.
+"""Splitting delimited lines (comma by default) into fields with JVM expressions.
 
 Extract files enclose a field in double quotes when it holds a comma, and no field
 holds a double quote itself. Under that rule a comma separates two fields exactly
@@ -8,28 +8,33 @@ expression can test, so lines are split without leaving the JVM.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma followed by an even number of double quotes up to the end of the line
-SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 # A whole field wrapped in double quotes
 QUOTED = r'^"(.*)"$'
 
 
-def split_fields(line: Column) -> Column:
+def separator(sep: str = ",") -> str:
+    """A separator followed by an even number of double quotes up to the end of the line."""
+    return re.escape(sep) + r'(?=(?:[^"]*"[^"]*")*[^"]*$)'
+
+
+def split_fields(line: Column, sep: str = ",") -> Column:
     """The raw fields of a line as ``array<string>``, enclosing quotes removed, nothing trimmed."""
-    return F.transform(F.split(line, SEPARATOR, -1), lambda f: F.regexp_replace(f, QUOTED, "$1"))
+    return F.transform(F.split(line, separator(sep), -1), lambda f: F.regexp_replace(f, QUOTED, "$1"))
 
 
-def field_count(line: Column) -> Column:
-    """The number of fields on a line: one more than its commas outside quotes."""
-    return F.size(F.split(F.regexp_replace(line, r'"[^"]*"', ""), ",", -1))
+def field_count(line: Column, sep: str = ",") -> Column:
+    """The number of fields on a line: one more than its separators outside quotes."""
+    return F.size(F.split(F.regexp_replace(line, r'"[^"]*"', ""), re.escape(sep), -1))
 
 
-def header_names(header: Column) -> Column:
+def header_names(header: Column, sep: str = ",") -> Column:
     """Column names of a header line, trimmed, as ``array<string>``."""
-    return F.transform(split_fields(header), lambda f: F.trim(f))
+    return F.transform(split_fields(header, sep), lambda f: F.trim(f))
 
 
 def bound_field(fields: Column, names: Column, name: str) -> Column:

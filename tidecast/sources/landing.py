@@ -120,7 +120,7 @@ def join_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return lines.join(F.broadcast(headers) if small else headers, FILE)
 
 
-def bind(lines: DataFrame, names: Sequence[str] = SALES_COLUMNS, headers: DataFrame | None = None) -> DataFrame:
+def bind(lines: DataFrame, names: Sequence[str] = SALES_COLUMNS, headers: DataFrame | None = None, sep: str = ",") -> DataFrame:
     """Data lines bound to their file's header by name.
 
     Keeps every column of ``lines`` and adds ``header``, the raw text of each named
@@ -131,13 +131,13 @@ def bind(lines: DataFrame, names: Sequence[str] = SALES_COLUMNS, headers: DataFr
     headers = materialised_headers(lines) if headers is None else headers
     joined = join_headers(lines, headers)
     data = joined.where((F.col(POS) != F.col("_header_pos")) & (F.trim(F.col(LINE)) != ""))
-    fields = split_fields(F.col(LINE))
-    hdr = header_names(F.col("header"))
+    fields = split_fields(F.col(LINE), sep)
+    hdr = header_names(F.col("header"), sep)
     return data.select(
         *[c for c in lines.columns],
         "header",
         *[bound_field(fields, hdr, n).alias(raw(n)) for n in names],
-        (field_count(F.col(LINE)) > F.size(hdr)).alias("_overflow"),
+        (field_count(F.col(LINE), sep) > F.size(hdr)).alias("_overflow"),
     )
 
 
@@ -162,13 +162,13 @@ def typed_rows(bound: DataFrame, receipt_time: Column | None = None, extra: Iter
     return bound.select(*typed_columns(clock, extra))
 
 
-def discover_columns(headers: DataFrame, known: Sequence[str] = SALES_COLUMNS, order: Sequence[str] = (FILE,)) -> list[str]:
+def discover_columns(headers: DataFrame, known: Sequence[str] = SALES_COLUMNS, order: Sequence[str] = (FILE,), sep: str = ",") -> list[str]:
     """Column names of ``known`` followed by every other header name, in the order first seen.
 
     ``order`` names the columns of ``headers`` that define "first seen" (for example the
     file's arrival time, then its path). Only distinct new names reach the driver.
     """
-    names = headers.select(*order, F.posexplode(header_names(F.col("header"))).alias("_i", "name"))
+    names = headers.select(*order, F.posexplode(header_names(F.col("header"), sep)).alias("_i", "name"))
     new = names.where(~F.col("name").isin(list(known)) & (F.col("name") != ""))
     first = new.groupBy("name").agg(F.min(F.struct(*order, "_i")).alias("_first"))
     extra = [r["name"] for r in first.orderBy("_first").select("name").collect()]
@@ -180,12 +180,15 @@ def read_landing(spark: SparkSession, landing_dir: str, receipt_time: Column | N
     return typed_rows(bind(text_lines(spark, landing_dir)), receipt_time)
 
 
-def read_landing_as_strings(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Every data line with each header column as its raw text; columns are the union of header names."""
+def read_landing_as_strings(spark: SparkSession, landing_dir: str, sep: str = ",") -> DataFrame:
+    """Every data line with each header column as its raw text; columns are the union of header names.
+
+    Fields are separated by ``sep``; a field holding the separator is enclosed in double quotes.
+    """
     lines = text_lines(spark, landing_dir)
     headers = materialised_headers(lines)
-    names = discover_columns(headers)
-    bound = bind(lines, names, headers)
+    names = discover_columns(headers, sep=sep)
+    bound = bind(lines, names, headers, sep)
     return bound.select(*[F.col(raw(n)).alias(n) for n in names])
 
 
