@@ -75,8 +75,8 @@ def scan_lineage() -> list[Column]:
     return [F.col("_metadata.file_path").alias(FILE), F.col("_metadata.file_block_start").alias("_block")]
 
 
-def lines_of_scan(scan: DataFrame) -> DataFrame:
-    """Turn ``(value, source_file, _block)`` rows of a text scan into ordered lines.
+def lines_of_scan(scan: DataFrame, *keep: str) -> DataFrame:
+    """Turn ``(value, source_file, _block)`` rows of a text scan into ordered lines, keeping ``keep`` columns.
 
     The place of a line is (block offset, row id); the row id is taken right after the
     scan, where it grows with the read order inside each task.
@@ -85,6 +85,7 @@ def lines_of_scan(scan: DataFrame) -> DataFrame:
         F.col(FILE),
         F.struct(F.col("_block"), F.monotonically_increasing_id().alias("_row")).alias(POS),
         F.col("value").alias(LINE),
+        *keep,
     )
 
 
@@ -99,10 +100,10 @@ def lines_of_table(landing_lines: DataFrame, landing_files: DataFrame) -> DataFr
     )
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: its first line as ``header`` and that line's place."""
+def file_headers(lines: DataFrame, *extra: Column) -> DataFrame:
+    """One row per file: its first line as ``header``, that line's place, and any ``extra`` aggregates."""
     return lines.groupBy(FILE).agg(
-        F.min_by(F.col(LINE), F.col(POS)).alias("header"), F.min(POS).alias("_header_pos")
+        F.min_by(F.col(LINE), F.col(POS)).alias("header"), F.min(POS).alias("_header_pos"), *extra
     )
 
 

@@ -84,14 +84,13 @@ def start_ingest(spark: SparkSession, landing_dir: str, table_path: str, checkpo
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        lines = L.lines_of_scan(batch.select("value", L.FILE, "_block"))
-        modified = batch.groupBy(L.FILE).agg(F.max("_modified").alias("_modified"))
-        headers = L.file_headers(lines).join(modified, L.FILE).persist()
+        lines = L.lines_of_scan(batch, "_modified")
+        headers = L.file_headers(lines, F.max("_modified").alias("_modified")).persist()
         try:
             known = source_columns(tables.table_schema(session, table_path))
             names = L.discover_columns(headers, known, order=("_modified", L.FILE)) if evolve else L.SALES_COLUMNS
             extra = names[len(L.SALES_COLUMNS):]
-            typed = L.typed_rows(L.bind(lines, names, headers.drop("_modified")), F.lit(clock), extra)
+            typed = L.typed_rows(L.bind(lines.drop("_modified"), names, headers.drop("_modified")), F.lit(clock), extra)
             typed = typed.withColumn(LOAD_RUN, F.lit(run_id).cast("bigint"))
             out = typed.select(*L.SALES_TABLE_COLUMNS, LOAD_RUN, *extra)
             tables.append_commit(out, table_path, f"{tag}-{batch_id:012d}")
