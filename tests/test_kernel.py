@@ -113,3 +113,29 @@ def test_dickey_fuller_lag_choice_matches_least_squares():
     resid = dy[t - 1] - x @ coef
     se = math.sqrt(resid @ resid / (len(t) - x.shape[1]) * np.linalg.inv(x.T @ x)[1, 1])
     assert stat == pytest.approx(coef[1] / se, rel=1e-9)
+
+
+def test_padded_batch_equals_each_series_alone():
+    rng = np.random.default_rng(4)
+    long_, short = rng.normal(size=300), rng.normal(size=120)
+    ar = np.array([[0.5], [0.5]])
+    ma = np.array([[0.4, 0.1], [0.4, 0.1]])
+    cols = np.zeros((300, 2))
+    cols[:, 0], cols[:120, 1] = long_, short
+    ll, _ = kernel.loglik(cols, ar, ma, end=np.array([300, 120]))
+    assert ll[0] == pytest.approx(kernel.loglik(long_, ar[:1], ma[:1])[0][0], abs=1e-9)
+    assert ll[1] == pytest.approx(kernel.loglik(short, ar[:1], ma[:1])[0][0], abs=1e-9)
+
+
+def test_many_series_fit_like_one_at_a_time():
+    rng = np.random.default_rng(8)
+    ys = []
+    for n in (400, 250, 90):
+        e = rng.normal(size=n + 2)
+        ys.append(np.cumsum(e[2:] - 0.4 * e[1:-1] + 0.2 * e[:-2]))
+    order = kernel.Order(0, 1, 2)
+    together = kernel.fit_orders_many(ys, [order])
+    for y, fits in zip(ys, together):
+        alone = kernel.fit_orders(y, [order])[0]
+        assert fits[0].loglik == pytest.approx(alone.loglik, abs=1e-6)
+        assert fits[0].ma == pytest.approx(alone.ma, abs=1e-4)
