@@ -22,7 +22,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,10 +82,18 @@ BUCKET = "_bucket"
 
 
 def _bucketed(keyed: DataFrame, gkeys: Sequence[str]) -> tuple[DataFrame, int]:
-    """Series spread over hash buckets, one task each; a bucket holds whole series, never parts of one."""
+    """Series dealt round-robin over 2×cores buckets, one task each; a bucket holds whole series.
+
+    The deal runs over the distinct series keys (one row per series) in key order, so
+    buckets differ by at most one series, whatever the hash of the keys; the keys
+    table then joins back to the points.
+    """
     n = _parallelism(keyed)
-    col = F.pmod(F.xxhash64(*[F.col(k) for k in gkeys]), F.lit(n)).alias(BUCKET)
-    return keyed.select("*", col).repartition(n, BUCKET), n
+    order = [F.col(k).asc_nulls_first() for k in gkeys]
+    dealt = keyed.select(*gkeys).distinct().withColumn(
+        BUCKET, (F.row_number().over(Window.orderBy(*order)) - 1) % n
+    )
+    return join_on_keys(keyed, dealt, gkeys, "inner").repartitionByRange(n, BUCKET), n
 
 
 def _series_of(pdf: pd.DataFrame, gkeys: Sequence[str]):
