@@ -6,7 +6,6 @@ import os
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidecast.operators.windows import gold_features
 from tidecast.sinks import tables

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidecast.operators import windows
 from tidecast.operators.decompose import decompose
