@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from tidecast.models import adf as adf_mod
 from tidecast.models import kernel
 from tidecast.operators.joins import join_on_keys
-from tidecast.session import ship_package
+from tidecast.session import checkpoint_root, ship_package
 
 SCORE_FIELDS = "p int, q int, aic double, bic double, converged boolean, status string"
 MODEL_FIELDS = (
@@ -81,19 +81,30 @@ CHUNK = 4
 BUCKET = "_bucket"
 
 
+# Most series dealt round-robin by one ordered window; beyond this, keys are hashed into buckets
+DEAL_LIMIT = 100_000
+
+
 def _bucketed(keyed: DataFrame, gkeys: Sequence[str]) -> tuple[DataFrame, int]:
-    """Series dealt round-robin over 2×cores buckets, one task each; a bucket holds whole series.
+    """Series spread over 2×cores buckets, one task each; a bucket holds whole series.
 
-    The deal runs over the distinct series keys (one row per series) in key order, so
-    buckets differ by at most one series, whatever the hash of the keys; the keys
-    table then joins back to the points.
+    Up to ``DEAL_LIMIT`` series are dealt round-robin in key order, so buckets differ
+    by at most one series; the deal is one small ordered window over one row per
+    series, joined back to the points. With more series the keys are hashed into the
+    buckets instead, which then balance by numbers, and no single task orders them.
     """
     n = _parallelism(keyed)
-    order = [F.col(k).asc_nulls_first() for k in gkeys]
-    dealt = keyed.select(*gkeys).distinct().withColumn(
-        BUCKET, (F.row_number().over(Window.orderBy(*order)) - 1) % n
-    )
-    return join_on_keys(keyed, dealt, gkeys, "inner").repartitionByRange(n, BUCKET), n
+    checkpoint_root(keyed.sparkSession)
+    # the points are written once to the shared checkpoint folder: a lost executor during the
+    # long fitting stage recomputes from here, not from the raw sales rows
+    keyed = keyed.checkpoint()
+    keys = keyed.select(*gkeys).distinct()
+    if keys.count() <= DEAL_LIMIT:
+        order = [F.col(k).asc_nulls_first() for k in gkeys]
+        dealt = keys.withColumn(BUCKET, (F.row_number().over(Window.orderBy(*order)) - 1) % n)
+        return join_on_keys(keyed, dealt, gkeys, "inner").repartitionByRange(n, BUCKET), n
+    hashed = F.pmod(F.xxhash64(*[F.col(k) for k in gkeys]), F.lit(n))
+    return keyed.withColumn(BUCKET, hashed).repartition(n, BUCKET), n
 
 
 def _series_of(pdf: pd.DataFrame, gkeys: Sequence[str]):
