@@ -82,3 +82,12 @@ def test_backtest_scores_held_out_points(spark, series):
     good = out["good"]
     assert good.status == "ok" and good.n_test == 28 and good.n_train == 400 - 28
     assert 0.0 <= good.coverage <= 1.0 and good.rmse >= good.mae > 0
+
+
+def test_hashed_buckets_give_the_same_fits(spark, series, monkeypatch):
+    dealt = {r.store: r.loglik for r in M.fit_model(series, ["store"]).collect()}
+    monkeypatch.setattr(M, "DEAL_LIMIT", 0)
+    hashed = {r.store: r.loglik for r in M.fit_model(series, ["store"]).collect()}
+    assert dealt.keys() == hashed.keys()
+    for key, value in dealt.items():
+        assert (value is None and hashed[key] is None) or hashed[key] == pytest.approx(value, abs=1e-6)
