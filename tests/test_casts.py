@@ -46,3 +46,48 @@ def test_rescued_json_keys_in_order(spark):
     assert out == '{"year":"20x1","date":"2024-02-30","_corrupt_record":"raw,line"}'
     clean = spark.range(1).select(rescued_json(F.lit("2024"), F.lit(None).cast("string"), F.lit("x"), F.lit(False))).first()[0]
     assert clean is None
+
+
+def test_casts_agree_with_plain_python_on_random_text(spark):
+    import math
+    import random
+    import re
+
+    rng = random.Random(17)
+    alphabet = "0123456789+-. eEx:/"
+    texts = sorted({"".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12))) for _ in range(3000)})
+    texts += [f"{rng.randint(1990, 2030)}-{rng.randint(0, 13)}-{rng.randint(0, 32)}" for _ in range(300)]
+    int_re = re.compile(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$")
+    dec_re = re.compile(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$")
+    date_re = re.compile(r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})( [0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2}([.][0-9]+)?)?)?$")
+
+    def want_int(t):
+        s = t.strip(" ")
+        if not int_re.match(s):
+            return None
+        v = math.trunc(float(s))
+        return v if -(2**31) <= v < 2**31 else None
+
+    def want_double(t):
+        s = t.strip(" ")
+        if not dec_re.match(s):
+            return None
+        v = float(s)
+        return v if math.isfinite(v) else None
+
+    def want_date(t):
+        m = date_re.match(t.strip(" "))
+        if not m:
+            return None
+        try:
+            return dt.date(int(m.group(1)), int(m.group(2)), int(m.group(3)))
+        except ValueError:
+            return None
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select("t", lenient_int("t").alias("i"), lenient_double("t").alias("d"), lenient_date("t").alias("dt")).collect()
+    for r in got:
+        assert r.i == want_int(r.t), r.t
+        wd = want_double(r.t)
+        assert (r.d is None and wd is None) or (r.d is not None and wd is not None and r.d == pytest.approx(wd)), r.t
+        assert r.dt == want_date(r.t), r.t

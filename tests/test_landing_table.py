@@ -34,7 +34,10 @@ def py_double(t):
     if t is None:
         return None
     s = t.strip(" ")
-    return float(s) if DEC_RE.match(s) else None
+    if not DEC_RE.match(s):
+        return None
+    v = float(s)
+    return v if math.isfinite(v) else None
 
 
 def py_date(t):

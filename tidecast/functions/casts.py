@@ -29,9 +29,10 @@ def lenient_int(text: Column | str) -> Column:
 
 
 def lenient_double(text: Column | str) -> Column:
-    """A trimmed decimal number with an optional exponent ("1e2" -> 100.0); null for "n/a", "NaN" or "7d"."""
+    """A trimmed decimal number with an optional exponent ("1e2" -> 100.0); null for "n/a", "NaN", "7d" or beyond double range."""
     t = F.trim(_col(text))
-    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
+    value = t.try_cast("double")
+    return F.when(t.rlike(DECIMAL_TEXT) & (F.abs(value) != F.lit(float("inf"))), value)
 
 
 def lenient_date(text: Column | str) -> Column:
