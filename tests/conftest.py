@@ -7,7 +7,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -21,8 +20,6 @@ def data_dir() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = local_session("tidecast-tests", cores=4, shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tidecast-tests-"))
     yield session
     session.stop()
 

@@ -3,8 +3,8 @@
 Every job that cuts lineage or keeps streaming state writes under the folder the
 cluster names in ``spark.checkpoint.dir``. That folder must be on storage every
 executor can reach; a machine-local temporary folder would lose data when an
-executor goes away. Only when the setting is absent (a laptop or a test) do we
-pick a fresh local folder and set it.
+executor goes away. Only a session on a local master may do without the setting: it
+then gets a fresh local folder.
 """
 
 from __future__ import annotations
@@ -36,14 +36,19 @@ def local_session(app: str = "tidecast", cores: int = 8, shuffle_partitions: int
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set to a new local folder only when unset."""
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The session's shared checkpoint folder.
+
+    A session on a local master that names none gets a new local folder. On a cluster
+    that is an error, because executors don't share local folders.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tidecast-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
