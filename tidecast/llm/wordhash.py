@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes handled at once; a longer text is a block of its own.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _SPACES = np.zeros(256, bool)
 _SPACES[[0x20, *range(0x09, 0x0E)]] = True
@@ -50,8 +50,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Cut a string column into runs of rows of about `block_bytes` bytes.
+def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES, block_rows: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Cut a string column into runs of rows of about `block_bytes` bytes and at most `block_rows` rows.
 
     Yields the first row's index, the rows' bytes, and the offsets of the rows' starts
     in them with the end as last one. A null is an empty text.
@@ -65,22 +65,22 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tup
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     first = 0
     while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + block_bytes, "right")) - 1)
+        last = min(max(first + 1, int(np.searchsorted(offsets, offsets[first] + block_bytes, "right")) - 1), first + block_rows, len(texts))
         own = offsets[first : last + 1].astype(np.int64)
         yield first, data[own[0] : own[-1]], own - own[0]
         first = last
 
 
-def words(data: np.ndarray, offsets: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def words(data: np.ndarray, offsets: np.ndarray, lower: bool, breaks: np.ndarray = _SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hashes, starts and ends of a block's words, and the index of each row's first word.
 
-    Words are runs of bytes other than space, tab, line feed, vertical tab, form feed
-    and carriage return; a row's end also ends a word.
+    Words are runs of bytes that aren't in `breaks`, by default space, tab, line feed,
+    vertical tab, form feed and carriage return; a row's end also ends a word.
     """
     if not len(data):
         none = np.zeros(0, np.int64)
         return none.astype(np.uint64), none, none, np.zeros(len(offsets), np.int64)
-    inside = ~_SPACES[data]
+    inside = ~breaks[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[1:-1] = inside[1:] != inside[:-1]
     edge[0] = edge[-1] = True
@@ -88,12 +88,15 @@ def words(data: np.ndarray, offsets: np.ndarray, lower: bool) -> tuple[np.ndarra
     cuts = np.flatnonzero(edge)
     keep = inside[cuts[:-1]]
     starts, ends = cuts[:-1][keep], cuts[1:][keep]
-    size = max(BLOCK_BYTES, 1 << int(len(data)).bit_length())
-    powers, back = _powers(size)
+    return hash_spans(data, lower, (starts, ends))[0], starts, ends, np.searchsorted(starts, offsets)
+
+
+def hash_spans(data: np.ndarray, lower: bool, *spans: tuple[np.ndarray, np.ndarray]) -> list[np.ndarray]:
+    """For each pair of starts and ends, the hashes of the bytes between them."""
+    powers, back = _powers(max(BLOCK_BYTES, 1 << int(len(data)).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_VALUES[lower][data] * powers[: len(data)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
-    return hashes, starts, ends, np.searchsorted(starts, offsets)
+    return [mix((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64)) for starts, ends in spans]
 
 
 def windows(hashes: np.ndarray, size: int) -> np.ndarray:
