@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidecast.llm import byte_bpe, decontamination, frames, language_id, ngram_join, quality_rules, substring_dedup, toxicity
+from tidecast.llm import byte_bpe, decontamination, frames, html_extraction, language_id, ngram_join, quality_rules, substring_dedup, toxicity
 from tidecast.sources.tables import table
 
 
@@ -69,3 +69,9 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "contamination.n_words", "contamination.n_hit", F.size(ids).cast("long").alias("n_items"),
         F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"), "contamination.contaminated", "contamination.n_near",
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    done = html_extraction.extract(table(spark, folder, "pages").select("page_id", "url", "html"))
+    return done.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
