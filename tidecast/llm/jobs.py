@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidecast.llm import byte_bpe, decontamination, frames, html_extraction, language_id, ngram_join, quality_rules, substring_dedup, toxicity
+from tidecast.llm import byte_bpe, decontamination, frames, html_extraction, language_id, lm_scoring, ngram_join, quality_rules, substring_dedup, toxicity
 from tidecast.sources.tables import table
 
 
@@ -75,3 +75,11 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     done = html_extraction.extract(table(spark, folder, "pages").select("page_id", "url", "html"))
     return done.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely a language model finds every document; a tenth of them is held out of training."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = frames.remainder("doc_id", 10) == 0
+    done = lm_scoring.score(docs, docs.where(~held_out).select("text"))
+    return done.select("doc_id", held_out.alias("held_out"), "lm.*")
