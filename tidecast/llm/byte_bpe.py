@@ -21,6 +21,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tidecast.llm.frames import pieces
 from tidecast.llm.wordhash import text_blocks
 from tidecast.session import ship_package
 
@@ -30,6 +31,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: White space and what follows it up to the next white space. (The separators 1C to 1F count
 #: as white space in Python only.)
 _STRETCH = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
+#: Bytes of text whose pieces form one corpus.
+CORPUS_BYTES = 12 << 20
 _NONE = np.int32(2**31 - 1)
 
 
@@ -160,10 +163,10 @@ def encode_batch(vocab: Vocabulary, texts: pa.Array) -> tuple[pa.Array, pa.Array
             codes.append(np.fromiter(map(known.__getitem__, found), np.int32, len(found)))
             sizes.append(len(found))
     # Stretches consist of pieces, and different ones of the same pieces.
-    pieces: dict[str, int] = defaultdict(count().__next__)
-    parts = [[pieces[p] for p in vocab.pieces.findall(stretch)] for stretch in known]
+    distinct: dict[str, int] = defaultdict(count().__next__)
+    parts = [[distinct[p] for p in vocab.pieces.findall(stretch)] for stretch in known]
     own = np.fromiter(chain.from_iterable(parts), np.int64)
-    tokens, lengths = vocab.encode([p.encode() for p in pieces])
+    tokens, lengths = vocab.encode([p.encode() for p in distinct])
     tokens = tokens[_ragged((np.cumsum(lengths) - lengths)[own], lengths[own])]
     ends = np.append(0, np.cumsum(lengths[own]))[np.cumsum([len(p) for p in parts], dtype=np.int64)]
     lengths = np.diff(ends, prepend=0)
@@ -190,6 +193,9 @@ def encoded(spark: SparkSession, text: Column, rank_path: str, pattern: str = PA
 
     @F.arrow_udf("ids binary, decoded binary")
     def coded(texts: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays(encode_batch(vocabulary(shared.value, pattern), texts), ["ids", "decoded"])
+        vocab = vocabulary(shared.value, pattern)
+        parts = [encode_batch(vocab, part.column(0)) for part in pieces([pa.record_batch([texts], ["text"])], CORPUS_BYTES)]
+        ids, decoded = (pa.concat_arrays([p[k] for p in parts] or [pa.array([], pa.binary())]) for k in (0, 1))
+        return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
     return coded(text)

@@ -12,6 +12,7 @@ from tidecast.session import scratch_dir, ship_package
 
 #: Words of the id filter, 64 bits each: 2 MB whatever the number of ids.
 FILTER_WORDS = 1 << 18
+PIECE_BYTES = 8 << 20
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
@@ -24,10 +25,18 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def pieces(batches: Iterator[pa.RecordBatch], most: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches cut into pieces of about `most` bytes, which bounds the memory of what follows."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * most // max(1, batch.nbytes))
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def scan(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-    """Run `work` over the Arrow batches of each partition."""
+    """Run `work` over the Arrow batches of each partition, a few megabytes at a time."""
     ship_package(df.sparkSession)
-    return df.mapInArrow(work, schema)
+    return df.mapInArrow(lambda batches: work(pieces(batches)), schema)
 
 
 def remainder(key: str, parts: int) -> Column:
