@@ -11,7 +11,6 @@ follows its count in the whole corpus.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -173,11 +172,9 @@ def log_tables(model: list[np.ndarray]) -> list[np.ndarray]:
 
 
 def _score(shared):
-    tables = lru_cache(maxsize=1)(lambda: log_tables(shared.value[1]))
-
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        corpus = shared.value[0]
-        near_table, far_table, norm = tables()
+        corpus, model = shared.value
+        near_table, far_table, norm = log_tables(model)
         for batch in batches:
             parts, rare, sizes = [], [np.zeros(0, np.int64)], []
             for _, found, kinds, rows in tokens(batch.column("text")):

@@ -115,41 +115,32 @@ def _prefixes(size: int, percent: int, order: Order):
     return work
 
 
-def _leaders(percent: int):
-    """Of rows sorted by (place, n, class): those of places that several classes share, each with a leader.
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by (place, class), those of places that several classes share, each class once.
 
-    A leader is a smaller or equally large set within the similarity's reach. Rows pass by
-    one at a time; a place that very many sets share is never gathered.
+    Batches pass by one at a time; a place that very many sets share is never gathered.
     """
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place, lead, last, told = None, None, None, True
-        for batch in batches:
-            columns = [batch.column(k).to_numpy(zero_copy_only=False) for k in range(4)]
-            # Rows whose place stands alone are passed over at once.
-            alone = np.ones(batch.num_rows, bool)
-            same = columns[0][1:] == columns[0][:-1]
-            alone[1:] &= ~same
-            alone[:-1] &= ~same
-            alone[:1] = alone[-1:] = False
-            out = []
-            for row in zip(*(c[~alone].tolist() for c in columns)):
-                if row[0] != place:
-                    place, lead, last, told = row[0], (row if row[3] else None), row, False
-                    continue
-                if row[1] == last[1]:
-                    continue
-                if not told:
-                    out.append((*last, last[1]))
-                    told = True
-                if lead is None or 100 * lead[2] < percent * row[2]:
-                    lead = row if row[3] else None
-                out.append((*row, lead[1] if lead else row[1]))
-                last = row
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], ["place", "class", "n", "short", "leader"])
-
-    return work
+    held, told = None, False  # the row before, and whether it went out
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        if held is not None:
+            batch = pa.concat_batches([held, batch])
+        place, name = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+        like, same = place[1:] == place[:-1], name[1:] == name[:-1]
+        first = np.append(True, ~(like & same))  # of its class in its place
+        other = np.append(False, like & ~same)  # a class that follows another one
+        runs = np.flatnonzero(np.append(True, ~like))
+        size = np.diff(np.append(runs, len(place)))
+        many = np.repeat(np.logical_or.reduceat(other, runs), size)
+        if told:
+            many[: size[0]] = True
+            first[0] = False
+        out = many & first
+        yield batch.filter(pa.array(out))
+        last = len(place) - 1
+        told = bool(many[last])
+        held = batch.slice(last)
 
 
 def _fragments(size: int, order: Order):
@@ -213,8 +204,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     nodes = classes.where("n > 0 and doc_id is not null").groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"))
 
     prefixes = frames.scan(rows.where("doc_id is not null").select("text"), _prefixes(size, percent, order), "place long, class long, n int, short boolean")
-    by_place = prefixes.repartition("place").sortWithinPartitions("place", "n", "class")
-    shared = frames.stage(frames.scan(by_place, _leaders(percent), "place long, class long, n long, short boolean, leader long"), "shared_shingles")
+    by_place = prefixes.repartition("place").sortWithinPartitions("place", "class")
+    shared = frames.stage(frames.scan(by_place, _shared, "place long, class long, n int, short boolean"), "shared_shingles")
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The similar ones of the pairs of classes (a, b)."""
@@ -229,15 +220,19 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
             .where(f"100 * common >= {percent} * (n_a + n_b - common)").select("a", "b")
         )
 
-    # First, each set is compared with the leader it shares most with.
-    led = shared.where("leader <> class").groupBy("class", "leader").agg(F.count("*").alias("times"), F.first("n").alias("n")).where("times > n div 40")
+    # First, each set is compared with one other. Among copies with edits, the text that they
+    # were made from shares most of its shingles; it leads the places where it stands.
+    close = shared.groupBy("class").agg((F.count("*") / F.first("n")).alias("close"))
+    leads = shared.join(close, "class").groupBy("place").agg(F.max_by(F.struct(F.col("class").alias("leader"), F.col("n").alias("n_leader")), F.struct("close", "class")).alias("lead")).select("place", "lead.*")
+    led = shared.join(leads, "place").where(f"leader <> class and 100 * least(n, n_leader) >= {percent} * greatest(n, n_leader)")
+    led = led.groupBy("class", "leader").agg(F.count("*").alias("times"), F.first("n").alias("n")).where("times > n div 40")
     tried = frames.stage(led.groupBy(F.col("class").alias("b")).agg(F.max_by("leader", F.struct("times", "leader")).alias("a")).select("a", "b"), "pairs")
     links = frames.stage(linked(tried), "links")
     roots = components(links)
 
     # What may still link lies in different components. Of each place, the largest component
     # is compared with the rest but not with itself.
-    known = shared.drop("leader").join(roots.toDF("class", "root"), "class", "left").withColumn("root", F.coalesce("root", "class"))
+    known = shared.join(roots.toDF("class", "root"), "class", "left").withColumn("root", F.coalesce("root", "class"))
     most = known.groupBy("place").agg(F.mode("root").alias("most"), F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("place", "most")
     known = frames.stage(known.join(most, "place"), "open_shingles")
     one = known.where("root <> most").select("place", *[F.col(c).alias(f"{c}_1") for c in ("class", "n", "short", "root")])
