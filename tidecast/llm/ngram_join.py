@@ -147,7 +147,7 @@ def _fragments(size: int, order: Order):
     """Cut the sets of documents into fragments, one row for each partner they are compared with."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bounds = (np.arange(1, FRAGMENTS, dtype=np.uint64) << np.uint64(61)) if FRAGMENTS == 8 else None
+        bounds = (np.arange(1, FRAGMENTS, dtype=np.uint64) << np.uint64(61))
         for batch in batches:
             names, partners = batch.column(0).to_pylist(), batch.column(2).to_pylist()
             out, held = [], 0
