@@ -105,12 +105,11 @@ def _prefixes(size: int, percent: int, order: Order):
                     continue
                 seen.add(name)
                 first = order.places(own)[: n - -(-percent * n // 100) + 1 + _extra(n)]
-                # Of two similar sets the smaller one has them among still fewer.
-                short = n - -(-2 * percent * n // (100 + percent)) + 1 + _extra(n)
-                for column, value in zip(out, (first, np.full(len(first), name, np.int64), np.full(len(first), n, np.int32), np.arange(len(first)) < short)):
+                # 48 bits name a place; two that share a name cost a needless test only.
+                for column, value in zip(out, (mix(first) >> np.uint64(16), np.full(len(first), name, np.int64), np.full(len(first), n, np.int32), np.arange(len(first), dtype=np.int32))):
                     column.append(value)
             if seen:
-                yield pa.record_batch([pa.array(np.concatenate(c).view(np.int64) if k == 0 else np.concatenate(c)) for k, c in enumerate(out)], ["place", "class", "n", "short"])
+                yield pa.record_batch([pa.array(np.concatenate(c).view(np.int64) if k == 0 else np.concatenate(c)) for k, c in enumerate(out)], ["place", "class", "n", "at"])
 
     return work
 
@@ -118,7 +117,8 @@ def _prefixes(size: int, percent: int, order: Order):
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of rows sorted by (place, class), those of places that several classes share, each class once.
 
-    Batches pass by one at a time; a place that very many sets share is never gathered.
+    Batches pass by one at a time; a place that very many sets share is never gathered, so
+    `sharers` counts only the classes that a batch has there.
     """
     held, told = None, False  # the row before, and whether it went out
     for batch in batches:
@@ -136,8 +136,8 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if told:
             many[: size[0]] = True
             first[0] = False
-        out = many & first
-        yield batch.filter(pa.array(out))
+        sharers = np.repeat(np.add.reduceat(first, runs, dtype=np.int32), size)
+        yield batch.append_column("sharers", pa.array(sharers)).filter(pa.array(many & first))
         last = len(place) - 1
         told = bool(many[last])
         held = batch.slice(last)
@@ -183,7 +183,8 @@ def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 key, own = (leader, fragment), places
             elif key == (leader, fragment) and len(own):
                 at = np.minimum(np.searchsorted(own, places), len(own) - 1)
-                out.append((leader, name, int((own[at] == places).sum())))
+                if common := int((own[at] == places).sum()):
+                    out.append((leader, name, common))
         if out:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], ["a", "b", "common"])
 
@@ -203,9 +204,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     classes = scanned.where("shingle is null").drop("shingle")
     nodes = classes.where("n > 0 and doc_id is not null").groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"))
 
-    prefixes = frames.scan(rows.where("doc_id is not null").select("text"), _prefixes(size, percent, order), "place long, class long, n int, short boolean")
+    prefixes = frames.scan(rows.where("doc_id is not null").select("text"), _prefixes(size, percent, order), "place long, class long, n int, at int")
     by_place = prefixes.repartition("place").sortWithinPartitions("place", "class")
-    shared = frames.stage(frames.scan(by_place, _shared, "place long, class long, n int, short boolean"), "shared_shingles")
+    shared = frames.stage(frames.scan(by_place, _shared, "place long, class long, n int, at int, sharers int"), "shared_shingles")
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The similar ones of the pairs of classes (a, b)."""
@@ -221,8 +222,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
         )
 
     # First, each set is compared with one other. Among copies with edits, the text that they
-    # were made from shares most of its shingles; it leads the places where it stands.
-    close = shared.groupBy("class").agg((F.count("*") / F.first("n")).alias("close"))
+    # were made from shares its shingles with the most others; it leads the places where it stands.
+    close = shared.groupBy("class").agg((F.sum("sharers") / F.first("n")).alias("close"))
     leads = shared.join(close, "class").groupBy("place").agg(F.max_by(F.struct(F.col("class").alias("leader"), F.col("n").alias("n_leader")), F.struct("close", "class")).alias("lead")).select("place", "lead.*")
     led = shared.join(leads, "place").where(f"leader <> class and 100 * least(n, n_leader) >= {percent} * greatest(n, n_leader)")
     led = led.groupBy("class", "leader").agg(F.count("*").alias("times"), F.first("n").alias("n")).where("times > n div 40")
@@ -235,14 +236,26 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     known = shared.join(roots.toDF("class", "root"), "class", "left").withColumn("root", F.coalesce("root", "class"))
     most = known.groupBy("place").agg(F.mode("root").alias("most"), F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("place", "most")
     known = frames.stage(known.join(most, "place"), "open_shingles")
-    one = known.where("root <> most").select("place", *[F.col(c).alias(f"{c}_1") for c in ("class", "n", "short", "root")])
+    one = known.where("root <> most").select("place", *[F.col(c).alias(f"{c}_1") for c in ("class", "n", "at", "root")])
+    # The more two similar sets must have in common, the earlier in both stand the first ones of it.
+    spare = f"1 + least(n, n_1) div 20 - ({percent} * (n + n_1) + {99 + percent}) div {100 + percent}"
     pairs = one.join(known, "place").where(
-        f"root <> root_1 and (root = most or class < class_1) and 100 * least(n, n_1) >= {percent} * greatest(n, n_1) and ((short and n <= n_1) or (short_1 and n_1 <= n))"
+        f"root <> root_1 and (root = most or class < class_1) and 100 * least(n, n_1) >= {percent} * greatest(n, n_1) and at < n + {spare} and at_1 < n_1 + {spare}"
     )
-    pairs = pairs.groupBy(F.least("class", "class_1").alias("a"), F.greatest("class", "class_1").alias("b")).agg(F.count("*").alias("times"), F.first(F.least("n", "n_1")).alias("n")).where("times > n div 20").select("a", "b")
+    pairs = pairs.groupBy(F.least("class", "class_1").alias("a"), F.greatest("class", "class_1").alias("b")).agg(F.count("*").alias("times"), F.first(F.least("n", "n_1")).alias("n")).where("times > n div 20")
     done = tried.unionAll(tried.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    left = frames.stage(pairs.join(done, ["a", "b"], "left_anti"), "pairs")
-    roots = components(links.unionAll(linked(left)))
+    left = frames.stage(pairs.join(done, ["a", "b"], "left_anti").select("a", "b", "times"), "pairs")
+
+    # Each set's most promising pair first: a link to one member of a group spares the tests with the others.
+    either = left.select(F.explode(F.array("a", "b")).alias("class"), "a", "b", "times")
+    best = frames.stage(either.groupBy("class").agg(F.max_by(F.struct("a", "b"), F.struct("times", "a", "b")).alias("pair")).select("pair.*").distinct(), "pairs")
+    links = frames.stage(links.unionAll(linked(best)), "links")
+    roots = frames.stage(components(links).toDF("class", "root"), "roots")
+    apart = left.join(best, ["a", "b"], "left_anti")
+    for side in ("a", "b"):
+        apart = apart.join(roots.toDF(side, f"root_{side}"), side, "left")
+    apart = apart.where("coalesce(root_a, a) <> coalesce(root_b, b)").select("a", "b")
+    roots = components(links.unionAll(linked(frames.stage(apart, "pairs"))))
 
     placed = frames.stage(classes.join(roots.toDF("class", "root"), "class", "left").withColumn("root", F.coalesce("root", "class")), "placed")
     smallest = placed.where("n > 0").groupBy("root").agg(F.min("doc_id").alias("least_id"))
