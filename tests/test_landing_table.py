@@ -14,6 +14,7 @@ import pandas as pd
 import pytest
 
 from tidecast.plans import landing_quality as lq
+from tidecast.sources import landing
 
 INT_RE = re.compile(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$")
 DEC_RE = re.compile(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$")
@@ -125,3 +126,21 @@ def test_redelivered_files_match_content_comparison(spark, sf001):
             want[later] = ids[0]
     assert got == want
     assert want  # the test data holds re-delivered copies
+
+
+def test_headers_are_left_out_however_files_are_packed(spark, tmp_path):
+    head = "year,date,unit,store,direction,product,sales,sales_qty"
+    for k in range(12):
+        # The header's text once more further down is a data line.
+        (tmp_path / f"{k}.csv").write_text("\n".join([head, *[f"2024,2024-01-02,EAST,{k},OUT,P{i},1.5,2" for i in range(k)], head]) + "\n")
+    found = []
+    for parts in ("1", "7", "40"):
+        lines = landing.text_lines(spark, str(tmp_path))
+        headers = landing.materialised_headers(lines)
+        spark.conf.set("spark.sql.files.minPartitionNum", parts)
+        try:
+            found.append(Counter(r[0] for r in landing.bind(lines, headers=headers).select(landing.raw("product")).collect()))
+        finally:
+            spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert found[0] == found[1] == found[2]
+    assert found[0]["product"] == 12 and sum(found[0].values()) == 12 + sum(range(12))

@@ -9,6 +9,7 @@ import pytest
 
 from tidecast.operators import models as M
 from tidecast.operators.ranking import best_orders, rank_models
+from tidecast.plans.features import store_target_series
 
 
 @pytest.fixture(scope="module")
@@ -61,6 +62,22 @@ def test_input_order_does_not_matter(spark, series):
     assert a.loglik == pytest.approx(b.loglik, abs=1e-9)
 
 
+def test_series_without_points_stay_in_every_model_table(spark):
+    start = dt.date(2023, 1, 1)
+    rows = [("long", start + dt.timedelta(days=i), i % 7 + i // 9) for i in range(60)]
+    rows += [("short", start + dt.timedelta(days=i), i) for i in range(3)] + [("undated", None, 4)]
+    sales = spark.createDataFrame(rows, "store string, date date, sales_qty int")
+    series = store_target_series(sales).cache()
+    assert series.where("store = 'long'").count() == 55
+    assert [tuple(r) for r in series.where("store <> 'long'").orderBy("store").collect()] == [("short", None, None), ("undated", None, None)]
+    scores = M.order_search(series, ["store"], p_values=[0], q_values=[0, 1]).collect()
+    assert {(r.store, r.status == "ok") for r in scores} == {("long", True), ("short", False), ("undated", False)} and len(scores) == 6
+    models = {r.store: r for r in M.fit_model(series, ["store"]).collect()}
+    assert set(models) == {"long", "short", "undated"} and models["short"].n_obs == 0 and models["short"].loglik is None
+    tests = {r.store: r.statistic for r in M.unit_root_test(series, ["store"]).collect()}
+    assert set(tests) == set(models) and tests["short"] is None
+
+
 def test_ranking_orders(spark):
     scores = spark.createDataFrame(
         [(0, 0, 10.0, 11.0), (1, 0, 9.0, 12.0), (0, 1, 9.0, 10.0), (1, 1, None, None)], "p int, q int, aic double, bic double"

@@ -108,11 +108,11 @@ def _bucketed(keyed: DataFrame, gkeys: Sequence[str]) -> tuple[DataFrame, int]:
 
 
 def _series_of(pdf: pd.DataFrame, gkeys: Sequence[str]):
-    """(key values, values in date order, last date) for each series in a bucket."""
+    """(key values, values in date order, last date) for each series in a bucket; a null date is no point."""
     out = []
     for _, g in pdf.groupby(list(gkeys), dropna=False, sort=False):
-        g = g.sort_values("date", kind="mergesort")
-        out.append((_key_values(g, gkeys), g["value"].to_numpy(dtype=float), g["date"].iloc[-1]))
+        points = g[g["date"].notna()].sort_values("date", kind="mergesort")
+        out.append((_key_values(g, gkeys), points["value"].to_numpy(dtype=float), points["date"].max()))
     # a fixed order, whatever order the shuffle delivered the rows in
     return sorted(out, key=lambda item: [(v is None, str(v)) for v in item[0].values()])
 
@@ -123,7 +123,7 @@ def _chunks(items: list, size: int = CHUNK):
 
 
 def _values(pdf: pd.DataFrame) -> np.ndarray:
-    return pdf.sort_values("date", kind="mergesort")["value"].to_numpy(dtype=float)
+    return pdf[pdf["date"].notna()].sort_values("date", kind="mergesort")["value"].to_numpy(dtype=float)
 
 
 def _key_values(pdf: pd.DataFrame, keys: Sequence[str]) -> dict:

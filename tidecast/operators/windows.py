@@ -11,6 +11,8 @@ days however many sales rows fed them. Several window expressions over the same
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -78,6 +80,20 @@ def to_series(features: DataFrame, keys: Sequence[str] = (), value: str = "lagge
     return complete.select(*keys, "date", F.col(value).cast("double").alias("value"))
 
 
+def to_series_of_all(features: DataFrame, keys: Sequence[str], value: str = "lagged_cum_sales") -> DataFrame:
+    """:func:`to_series`, but a series without any point keeps one row with a null date and value.
+
+    Model operators thus report such a series as failed instead of leaving it out. The
+    count shares the partitioning of the feature windows and needs no shuffle of its own.
+    """
+    measures = ("date", "grouped_sales", "rolling_5days_sales", "lagged_cum_sales")
+    marked = features.withColumn("_point", reduce(and_, [F.col(m).isNotNull() for m in measures]))
+    marked = marked.withColumn("_points", F.count_if("_point").over(Window.partitionBy(*keys)))
+    marked = marked.withColumn("_row", F.row_number().over(series_window(keys)))
+    kept = marked.where("_point or (_points = 0 and _row = 1)")
+    return kept.select(*keys, F.when(F.col("_point"), F.col("date")).alias("date"), F.when(F.col("_point"), F.col(value).cast("double")).alias("value"))
+
+
 def order_by_date(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Rows sorted by series and date, nulls first; only as a last step, since windows sort on their own."""
     return df.orderBy(*[F.col(k).asc_nulls_first() for k in keys], F.col("date").asc_nulls_first())

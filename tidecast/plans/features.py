@@ -84,8 +84,11 @@ def differenced_target(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_target_series(sales: DataFrame, keys=STORE) -> DataFrame:
-    """Per-series modelling input: complete feature rows with a date, without the last five (filler) rows."""
-    return windows.to_series(windows.gold_features(sales, keys, fill=None), keys)
+    """Per-series modelling input: complete feature rows with a date, without the last five (filler) rows.
+
+    A series with no such row is kept as one row with a null date and value.
+    """
+    return windows.to_series_of_all(windows.gold_features(sales, keys, fill=None), keys)
 
 
 def seasonal_difference_by_store(spark: SparkSession, folder: str) -> DataFrame:

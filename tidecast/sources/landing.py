@@ -6,7 +6,9 @@ Spark's CSV reader binds a declared schema by position, which would silently swa
 values between reordered files, so the files are read as text and every data line
 is bound to the header of its own file by name:
 
-1. one scan of the text lines, with the file path and the line's place in the file;
+1. one scan of the text lines, with the file path and the line's place in the file,
+   written to scratch storage: places depend on how Spark packs files into tasks, so
+   the passes that follow must read the same ones;
 2. the header of each file is its first line, found with a partial aggregate
    (``min_by`` per file), which shrinks to one row per file before any shuffle;
 3. the header table (one short row per file) is materialised with ``checkpoint()``
@@ -30,6 +32,7 @@ from pyspark.sql import types as T
 
 from tidecast.functions.casts import lenient_date, lenient_double, lenient_int, rescued_json
 from tidecast.functions.csvtext import bound_field, field_count, header_names, split_fields
+from tidecast.session import checkpoint_root, scratch_dir
 
 # The eight columns of a sales extract, in their standard order
 SALES_COLUMNS = ["year", "date", "unit", "store", "direction", "product", "sales", "sales_qty"]
@@ -79,14 +82,18 @@ def lines_of_scan(scan: DataFrame, *keep: str) -> DataFrame:
     """Turn ``(value, source_file, _block)`` rows of a text scan into ordered lines, keeping ``keep`` columns.
 
     The place of a line is (block offset, row id); the row id is taken right after the
-    scan, where it grows with the read order inside each task.
+    scan, where it grows with the read order inside each task. A second scan might pack
+    the files otherwise and number them anew, so the numbered lines are written once.
     """
-    return scan.select(
+    lines = scan.select(
         F.col(FILE),
         F.struct(F.col("_block"), F.monotonically_increasing_id().alias("_row")).alias(POS),
         F.col("value").alias(LINE),
         *keep,
     )
+    path = scratch_dir(scan.sparkSession, "landing_lines")
+    lines.write.parquet(path)
+    return scan.sparkSession.read.schema(lines.schema).parquet(path)
 
 
 def lines_of_table(landing_lines: DataFrame, landing_files: DataFrame) -> DataFrame:
@@ -109,8 +116,6 @@ def file_headers(lines: DataFrame, *extra: Column) -> DataFrame:
 
 def materialised_headers(lines: DataFrame) -> DataFrame:
     """:func:`file_headers` written to the shared checkpoint folder, so later joins and counts reuse it."""
-    from tidecast.session import checkpoint_root
-
     checkpoint_root(lines.sparkSession)
     return file_headers(lines).checkpoint()
 

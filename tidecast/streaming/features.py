@@ -48,10 +48,11 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 def _run(query: StreamingQuery, timeout: float | None) -> None:
     query.awaitTermination(timeout)
-    if query.isActive:
-        query.stop()
     if query.exception() is not None:
         raise query.exception()
+    if query.isActive:
+        query.stop()
+        raise TimeoutError(f"the stream did not finish within {timeout} s; the next run takes up the rest")
 
 
 def deliver_rows(spark: SparkSession, table_path: str, sink_path: str, checkpoint: str, timeout: float | None = None) -> None:

@@ -106,7 +106,8 @@ def ingest(spark: SparkSession, landing_dir: str, table_path: str, checkpoint: s
     """Run one load to completion: process every file available now, then stop."""
     query = start_ingest(spark, landing_dir, table_path, checkpoint, run_id, evolve, max_files_per_trigger)
     query.awaitTermination(timeout)
-    if query.isActive:
-        query.stop()
     if query.exception() is not None:
         raise query.exception()
+    if query.isActive:
+        query.stop()
+        raise TimeoutError(f"the load did not finish within {timeout} s; the next run takes up the rest")
