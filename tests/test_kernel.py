@@ -13,22 +13,23 @@ Y = np.array([10, 12, 11, 15, 14, 18, 17, 21, 19, 24, 22, 27], dtype=float)
 
 
 def test_random_walk_closed_form():
-    fit = kernel.fit_orders(Y, [kernel.Order(0, 1, 0)])[0]
+    fit = kernel.fit(Y, kernel.Order(0, 1, 0))
     assert fit.status == "ok"
     assert fit.sigma2 == pytest.approx(10.272727, abs=1e-5)
     assert fit.loglik == pytest.approx(-28.420533, abs=1e-5)
     assert fit.aic == pytest.approx(58.841066, abs=1e-5)
     assert fit.bic == pytest.approx(59.238961, abs=1e-5)
-    mean, se = kernel.forecast(Y, fit.order, [], [], [], [], fit.sigma2, 4)
+    mean, se = kernel.forecast(Y, fit.order, fit.coefficients, fit.sigma2, 4)
     assert np.allclose(mean, 27.0)
     assert np.allclose(se, np.sqrt(np.arange(1, 5) * fit.sigma2))
 
 
 def test_fixed_ma_likelihood_and_forecast():
     order = kernel.Order(0, 1, 2)
-    ll, _ = kernel.evaluate_fixed(Y, order, [], [-0.5, 0.25], sigma2=4.0)
+    parts = [[], [-0.5, 0.25], [], []]
+    ll, _ = kernel.loglik(kernel.difference(Y, order), *kernel.polynomials(order, parts), sigma2=4.0)
     assert ll == pytest.approx(-26.971435, abs=1e-5)
-    mean, se = kernel.forecast(Y, order, [], [-0.5, 0.25], [], [], 4.0, 3)
+    mean, se = kernel.forecast(Y, order, parts, 4.0, 3)
     assert np.allclose(mean, [24.991307, 26.005000, 26.005000], atol=1e-5)
     assert np.allclose(se, [2.0, 2.236068, 2.692582], atol=1e-5)
 
@@ -37,7 +38,7 @@ def test_likelihood_equals_dense_covariance():
     rng = np.random.default_rng(3)
     w = rng.normal(size=40)
     phi, theta = np.array([0.5, -0.2]), np.array([0.3])
-    ll, sig = kernel.loglik(w, phi[None, :], theta[None, :], scale=1.7)
+    ll, _ = kernel.loglik(w, np.append(1.0, -phi), np.append(1.0, theta), sigma2=1.7)
     # autocovariances of the ARMA from its long MA expansion
     psi = np.zeros(400)
     psi[0] = 1.0
@@ -47,15 +48,15 @@ def test_likelihood_equals_dense_covariance():
     cov = gamma[np.abs(np.subtract.outer(np.arange(40), np.arange(40)))]
     sign, logdet = np.linalg.slogdet(cov)
     dense = -0.5 * (40 * math.log(2 * math.pi) + logdet + w @ np.linalg.solve(cov, w))
-    assert ll[0] == pytest.approx(dense, abs=1e-6)
+    assert ll == pytest.approx(dense, abs=1e-6)
 
 
 def test_recovers_simulated_coefficients():
     rng = np.random.default_rng(7)
     e = rng.normal(0, 2, 2002)
     y = np.cumsum(e[2:] - 0.5 * e[1:-1] + 0.25 * e[:-2])
-    fit = kernel.fit_orders(y, [kernel.Order(0, 1, 2)])[0]
-    assert fit.ma == pytest.approx([-0.5, 0.25], abs=0.1)
+    fit = kernel.fit(y, kernel.Order(0, 1, 2))
+    assert fit.coefficients[1] == pytest.approx([-0.5, 0.25], abs=0.1)
     assert fit.sigma2 == pytest.approx(4.0, rel=0.1)
 
 
@@ -67,28 +68,23 @@ def test_seasonal_model_recovers_coefficients():
     y = np.zeros(len(w) + 8)
     for t in range(8, len(y)):
         y[t] = w[t - 8] + y[t - 1] + y[t - 7] - y[t - 8]
-    fit = kernel.fit_orders(y, [kernel.Order(0, 1, 1, 0, 1, 1, 7)])[0]
+    fit = kernel.fit(y, kernel.Order(0, 1, 1, 0, 1, 1, 7))
     assert fit.status == "ok"
-    assert fit.ma[0] == pytest.approx(-0.4, abs=0.1)
-    assert fit.seasonal_ma[0] == pytest.approx(-0.6, abs=0.1)
+    assert fit.coefficients[1][0] == pytest.approx(-0.4, abs=0.1)
+    assert fit.coefficients[3][0] == pytest.approx(-0.6, abs=0.1)
 
 
 def test_bad_series_give_status_not_errors():
     order = kernel.Order(1, 1, 1)
-    assert kernel.fit_orders(np.array([5.0, 5.0]), [order])[0].status.startswith("too few")
-    assert kernel.fit_orders(np.full(50, 3.0), [order])[0].status != "ok"
-    assert kernel.fit_orders(np.array([1.0, np.nan, 2.0] * 10), [order])[0].status != "ok"
+    assert kernel.fit(np.array([5.0, 5.0]), order).status.startswith("too few")
+    assert kernel.fit(np.full(50, 3.0), order).status != "ok"
+    assert kernel.fit(np.array([1.0, np.nan, 2.0] * 10), order).status != "ok"
 
 
-def test_nested_search_never_below_its_sub_orders():
-    rng = np.random.default_rng(5)
-    y = np.cumsum(rng.normal(size=300))
-    orders = [kernel.Order(p, 1, q) for p in range(3) for q in range(3)]
-    fits = {(f.order.p, f.order.q): f for f in kernel.fit_orders(y, orders, nested=True)}
-    for (p, q), f in fits.items():
-        for lower in ((p - 1, q), (p, q - 1)):
-            if lower in fits:
-                assert f.loglik >= fits[lower].loglik - 1e-6
+def test_unsettled_search_is_a_failure():
+    y = np.cumsum(np.random.default_rng(5).normal(size=300))
+    fit = kernel.fit(y, kernel.Order(2, 1, 2), max_steps=1)
+    assert fit.status.startswith("not settled") and fit.aic is None
 
 
 def test_dickey_fuller_without_lags():
@@ -113,29 +109,3 @@ def test_dickey_fuller_lag_choice_matches_least_squares():
     resid = dy[t - 1] - x @ coef
     se = math.sqrt(resid @ resid / (len(t) - x.shape[1]) * np.linalg.inv(x.T @ x)[1, 1])
     assert stat == pytest.approx(coef[1] / se, rel=1e-9)
-
-
-def test_padded_batch_equals_each_series_alone():
-    rng = np.random.default_rng(4)
-    long_, short = rng.normal(size=300), rng.normal(size=120)
-    ar = np.array([[0.5], [0.5]])
-    ma = np.array([[0.4, 0.1], [0.4, 0.1]])
-    cols = np.zeros((300, 2))
-    cols[:, 0], cols[:120, 1] = long_, short
-    ll, _ = kernel.loglik(cols, ar, ma, end=np.array([300, 120]))
-    assert ll[0] == pytest.approx(kernel.loglik(long_, ar[:1], ma[:1])[0][0], abs=1e-9)
-    assert ll[1] == pytest.approx(kernel.loglik(short, ar[:1], ma[:1])[0][0], abs=1e-9)
-
-
-def test_many_series_fit_like_one_at_a_time():
-    rng = np.random.default_rng(8)
-    ys = []
-    for n in (400, 250, 90):
-        e = rng.normal(size=n + 2)
-        ys.append(np.cumsum(e[2:] - 0.4 * e[1:-1] + 0.2 * e[:-2]))
-    order = kernel.Order(0, 1, 2)
-    together = kernel.fit_orders_many(ys, [order])
-    for y, fits in zip(ys, together):
-        alone = kernel.fit_orders(y, [order])[0]
-        assert fits[0].loglik == pytest.approx(alone.loglik, abs=1e-6)
-        assert fits[0].ma == pytest.approx(alone.ma, abs=1e-4)

@@ -6,6 +6,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tidecast.operators import models as M
 from tidecast.operators.ranking import best_orders, rank_models
@@ -101,10 +102,18 @@ def test_backtest_scores_held_out_points(spark, series):
     assert 0.0 <= good.coverage <= 1.0 and good.rmse >= good.mae > 0
 
 
-def test_hashed_buckets_give_the_same_fits(spark, series, monkeypatch):
-    dealt = {r.store: r.loglik for r in M.fit_model(series, ["store"]).collect()}
-    monkeypatch.setattr(M, "DEAL_LIMIT", 0)
-    hashed = {r.store: r.loglik for r in M.fit_model(series, ["store"]).collect()}
-    assert dealt.keys() == hashed.keys()
-    for key, value in dealt.items():
-        assert (value is None and hashed[key] is None) or hashed[key] == pytest.approx(value, abs=1e-6)
+def test_an_order_fits_alone_as_in_the_grid_and_never_below_its_sub_orders(spark, series):
+    good = series.where("store = 'good'").select("date", "value")
+    grid = {(r.p, r.q): r for r in M.order_search(good, p_values=range(3), q_values=range(3), models=True).collect()}
+    alone = M.fit_model(good, order=(1, 1, 1)).first()
+    assert grid[1, 1].loglik == pytest.approx(alone.loglik, abs=0.01)
+    for (p, q), r in grid.items():
+        for lower in ((p - 1, q), (p, q - 1)):
+            if lower in grid:
+                assert r.loglik >= grid[lower].loglik - 0.01
+
+
+def test_the_fits_of_one_series_spread_over_tasks(spark, series):
+    good = series.where("store = 'good'").select("date", "value")
+    fits = M._fit_all(M.gathered(good, []), [], [M.kernel.Order(p, 1, 0) for p in range(4)], 4)
+    assert fits.select(F.spark_partition_id()).distinct().count() >= 8

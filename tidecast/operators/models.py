@@ -1,309 +1,189 @@
 """Time-series models as Spark jobs over many series at once.
 
-A series is the rows ``(keys…, date, value)`` of one key. Each model operator
-groups by the keys and hands one series at a time to numpy through
-``applyInPandas`` (Arrow batches, one Python call per group). A series has one
-point per day, so its size is bounded by the calendar, not by the number of sales
-rows behind it: a store holding a third of all rows still yields a group of a few
-thousand points.
-
-The grouped stages are repartitioned by their group keys with an explicit
-partition count first. Model input is tiny in bytes but heavy in CPU, and adaptive
-execution would otherwise coalesce all groups into a task or two; an explicit
-count keeps one fit per core. The order search fits a series' whole grid in one
-task: each order is warm-started from the optima of the orders nested in it, and
-the orders of one round share a vectorised filter pass.
+A series is the rows ``(keys…, date, value)`` of one key, gathered into one row with its
+values as an array. It has one point per day, so its size is bounded by the calendar, not
+by the number of sales rows behind it. What is to be fitted becomes rows too, one for each
+series, order and start, which Spark spreads over all cores: the search of a single series
+uses the whole cluster. A Python function fits one row at a time, and an aggregate keeps
+the best start.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidecast.models import adf as adf_mod
 from tidecast.models import kernel
 from tidecast.operators.joins import join_on_keys
 from tidecast.session import checkpoint_root, ship_package
 
-SCORE_FIELDS = "p int, q int, aic double, bic double, converged boolean, status string"
+SCORES = ("p", "q", "aic", "bic", "converged", "status")
 MODEL_FIELDS = (
     "p int, d int, q int, seasonal_p int, seasonal_d int, seasonal_q int, period int, n_obs int, "
     "ar array<double>, ma array<double>, seasonal_ar array<double>, seasonal_ma array<double>, "
     "sigma2 double, loglik double, aic double, bic double, converged boolean, status string"
 )
-FORECAST_FIELDS = "step int, date date, mean double, std_err double, lower double, upper double"
-ADF_FIELDS = "statistic double, lags int, n_obs int, rejects_unit_root boolean"
-ONE = "_series"
+ORDER = ("p", "d", "q", "seasonal_p", "seasonal_d", "seasonal_q", "period")
+COEFFICIENTS = ("ar", "ma", "seasonal_ar", "seasonal_ma")
 
 
-def _normal_quantile(level: float) -> float:
-    """Two-sided standard normal quantile for ``level`` (0.95 -> 1.959964), by bisection on erf."""
-    import math
+def _row_function(work: Callable[..., dict], fields: str) -> Callable[..., Column]:
+    """A column function that calls ``work`` with the values of one row at a time; ``fields`` declares its result."""
+    names = [field.split()[0] for field in fields.split(", ")]
 
-    target = 0.5 + level / 2.0
-    lo, hi = 0.0, 10.0
-    for _ in range(200):
-        mid = (lo + hi) / 2.0
-        if 0.5 * (1.0 + math.erf(mid / math.sqrt(2.0))) < target:
-            lo = mid
-        else:
-            hi = mid
-    return (lo + hi) / 2.0
+    def run(*columns: pd.Series) -> pd.DataFrame:
+        # a column of structs comes as a table
+        values = [c.to_dict("records") if isinstance(c, pd.DataFrame) else c for c in columns]
+        found = [work(*row) for row in zip(*values)]
+        return pd.DataFrame([[row.get(name) for name in names] for row in found], columns=names, dtype=object)
 
+    # not deterministic for the planner, which would otherwise repeat the call for each field that is read
+    return F.pandas_udf(run, fields).asNondeterministic()
 
-def _keyed(series: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    if keys:
-        return series, list(keys)
-    return series.withColumn(ONE, F.lit(0)), [ONE]
 
-
-def _schema(series: DataFrame, keys: Sequence[str], fields: str) -> T.StructType:
-    key_fields = [series.schema[k] for k in keys]
-    return T.StructType(key_fields + T.StructType.fromDDL(fields).fields)
-
-
-def _parallelism(df: DataFrame) -> int:
-    return max(2, df.sparkSession.sparkContext.defaultParallelism * 2)
-
-
-def _drop_one(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return df if keys else df.drop(ONE)
-
-
-# Series fitted together in one lockstep call; their fits share every filter pass
-CHUNK = 4
-BUCKET = "_bucket"
-
-
-# Most series dealt round-robin by one ordered window; beyond this, keys are hashed into buckets
-DEAL_LIMIT = 100_000
-
-
-def _bucketed(keyed: DataFrame, gkeys: Sequence[str]) -> tuple[DataFrame, int]:
-    """Series spread over 2×cores buckets, one task each; a bucket holds whole series.
-
-    Up to ``DEAL_LIMIT`` series are dealt round-robin in key order, so buckets differ
-    by at most one series; the deal is one small ordered window over one row per
-    series, joined back to the points. With more series the keys are hashed into the
-    buckets instead, which then balance by numbers, and no single task orders them.
-    """
-    n = _parallelism(keyed)
-    checkpoint_root(keyed.sparkSession)
-    # the points are written once to the shared checkpoint folder: a lost executor during the
-    # long fitting stage recomputes from here, not from the raw sales rows
-    keyed = keyed.checkpoint()
-    keys = keyed.select(*gkeys).distinct()
-    if keys.count() <= DEAL_LIMIT:
-        order = [F.col(k).asc_nulls_first() for k in gkeys]
-        dealt = keys.withColumn(BUCKET, (F.row_number().over(Window.orderBy(*order)) - 1) % n)
-        return join_on_keys(keyed, dealt, gkeys, "inner").repartitionByRange(n, BUCKET), n
-    hashed = F.pmod(F.xxhash64(*[F.col(k) for k in gkeys]), F.lit(n))
-    return keyed.withColumn(BUCKET, hashed).repartition(n, BUCKET), n
-
-
-def _series_of(pdf: pd.DataFrame, gkeys: Sequence[str]):
-    """(key values, values in date order, last date) for each series in a bucket; a null date is no point."""
-    out = []
-    for _, g in pdf.groupby(list(gkeys), dropna=False, sort=False):
-        points = g[g["date"].notna()].sort_values("date", kind="mergesort")
-        out.append((_key_values(g, gkeys), points["value"].to_numpy(dtype=float), points["date"].max()))
-    # a fixed order, whatever order the shuffle delivered the rows in
-    return sorted(out, key=lambda item: [(v is None, str(v)) for v in item[0].values()])
+def gathered(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per series: keys, ``points`` (values in date order) and ``last_date``; rows without a date are no points."""
+    ship_package(series.sparkSession)
+    checkpoint_root(series.sparkSession)
+    point = F.when(F.col("date").isNotNull(), F.struct("date", F.col("value").cast("double").alias("value")))
+    rows = series.groupBy(*keys).agg(F.sort_array(F.collect_list(point))["value"].alias("points"), F.max("date").alias("last_date"))
+    # a lost executor during the long fits starts again from here, not from the raw sales rows
+    return rows.checkpoint()
 
 
-def _chunks(items: list, size: int = CHUNK):
-    for i in range(0, len(items), size):
-        yield items[i : i + size]
+def _spread(rows: DataFrame) -> DataFrame:
+    """Rows dealt evenly; an explicit number, as adaptive execution would put these few bytes into one task."""
+    return rows.repartition(8 * rows.sparkSession.sparkContext.defaultParallelism)
 
 
-def _values(pdf: pd.DataFrame) -> np.ndarray:
-    return pdf[pdf["date"].notna()].sort_values("date", kind="mergesort")["value"].to_numpy(dtype=float)
+def _fit(points, order, number, near) -> dict:
+    spec = kernel.Order(*(int(order[name]) for name in ORDER))
+    found = kernel.fit(points, spec, int(number), None if near["ar"] is None else (near["ar"], near["ma"]))
+    parts = dict(zip(COEFFICIENTS, found.coefficients)) if found.ok else {}
+    return {
+        **{name: getattr(spec, name) for name in ORDER}, **parts, "n_obs": found.n_obs, "sigma2": found.sigma2, "loglik": found.loglik,
+        "aic": found.aic, "bic": found.bic, "converged": found.ok, "status": found.status,
+    }
 
 
-def _key_values(pdf: pd.DataFrame, keys: Sequence[str]) -> dict:
-    return {k: pdf[k].iloc[0] for k in keys}
+def _best(fits: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of all starts of a series and order, the fit with the greatest likelihood; a failure only where all failed."""
+    rank = F.struct(F.coalesce("fit.loglik", F.lit(float("-inf"))), -F.col("number"))
+    return fits.groupBy(*keys, "order").agg(F.max_by("fit", rank).alias("fit"))
 
 
-def _model_row(fit: kernel.Fit) -> dict:
-    o = fit.order
-    ok = fit.ok
-    return {
-        "p": o.p, "d": o.d, "q": o.q, "seasonal_p": o.seasonal_p, "seasonal_d": o.seasonal_d,
-        "seasonal_q": o.seasonal_q, "period": o.period, "n_obs": fit.n_obs,
-        "ar": fit.ar if ok else None, "ma": fit.ma if ok else None,
-        "seasonal_ar": fit.seasonal_ar if ok else None, "seasonal_ma": fit.seasonal_ma if ok else None,
-        "sigma2": fit.sigma2, "loglik": fit.loglik, "aic": fit.aic, "bic": fit.bic,
-        "converged": bool(fit.converged and ok), "status": fit.status,
-    }
+def _fit_all(rows: DataFrame, keys: Sequence[str], orders: Sequence[kernel.Order], starts: int) -> DataFrame:
+    """Fit every order to every row's ``points`` from ``starts`` starts: keys, ``order``, ``number`` and ``fit``."""
+    wanted = F.array(*[F.struct(*[F.lit(getattr(order, name)).alias(name) for name in ORDER]) for order in orders])
+    free = F.expr("order.p + order.q + order.seasonal_p + order.seasonal_q")
+    jobs = rows.select(*keys, "points", F.explode(wanted).alias("order"))
+    jobs = jobs.withColumn("number", F.explode(F.sequence(F.lit(0), F.when(free > 0, starts - 1).otherwise(0))))
+    near = F.lit(None).cast("struct<ar: array<double>, ma: array<double>>")
+    return _spread(jobs).select(*keys, "order", "number", _row_function(_fit, MODEL_FIELDS)("points", "order", "number", near).alias("fit"))
 
 
 def order_search(series: DataFrame, keys: Sequence[str] = (), p_values: Sequence[int] = range(5), d: int = 1,
-                 q_values: Sequence[int] = range(5), models: bool = False) -> DataFrame:
+                 q_values: Sequence[int] = range(5), models: bool = False, starts: int = 6) -> DataFrame:
     """Score ARIMA(p, d, q) for every p and q on every series: one row per series and order.
 
-    A failed fit keeps its row with null scores, ``converged`` false and a reason in
-    ``status``; ``status`` is ``ok`` exactly when scores are present. With ``models``
-    the rows carry the whole fitted model (the model-table columns), so a chosen
-    order needs no second fit.
+    Likelihoods of high orders have several maxima. Each order is therefore fitted from
+    ``starts`` starts, and then once more from the best fit of each order next to it in the
+    grid. A failed fit keeps its row with null scores, ``converged`` false and a reason in
+    ``status``; ``status`` is ``ok`` exactly when scores are present. With ``models`` the rows
+    carry the whole fitted model, so a chosen order needs no second fit.
     """
-    ship_package(series.sparkSession)
-    keyed, gkeys = _keyed(series, keys)
-    grid = [kernel.Order(p, d, q) for p in p_values for q in q_values]
-    out_schema = _schema(keyed, gkeys, MODEL_FIELDS if models else SCORE_FIELDS)
-
-    def fit_grid(pdf: pd.DataFrame) -> pd.DataFrame:
-        rows = []
-        for part in _chunks(_series_of(pdf, gkeys)):
-            fits = kernel.fit_orders_many([y for _, y, _ in part], grid, nested=True)
-            for (base, _, _), series_fits in zip(part, fits):
-                for f in series_fits:
-                    if models:
-                        rows.append({**base, **_model_row(f)})
-                    else:
-                        rows.append({**base, "p": f.order.p, "q": f.order.q, "aic": f.aic, "bic": f.bic,
-                                     "converged": bool(f.converged and f.ok), "status": f.status})
-        return pd.DataFrame(rows, columns=out_schema.fieldNames())
-
-    spread, _ = _bucketed(keyed, gkeys)
-    return _drop_one(spread.groupBy(BUCKET).applyInPandas(fit_grid, out_schema), keys)
+    rows = gathered(series, keys)
+    orders = [kernel.Order(p, d, q) for p in p_values for q in q_values]
+    first = _fit_all(rows, keys, orders, starts).checkpoint()
+
+    beside = F.array(*[
+        F.struct((F.col("order.p") + dp).alias("p"), (F.col("order.q") + dq).alias("q"), F.lit(starts + n).alias("number"))
+        for n, (dp, dq) in enumerate([(-1, 0), (0, -1), (1, 0), (0, 1)])
+    ])
+    near = _best(first, keys).where("fit.status = 'ok'").select(*keys, "order", F.struct("fit.ar", "fit.ma").alias("near"), F.explode(beside).alias("to"))
+    near = near.where(F.col("to.p").isin(*p_values) & F.col("to.q").isin(*q_values) & (F.col("to.p") + F.col("to.q") > 0))
+    near = near.select(*keys, F.col("order").withField("p", F.col("to.p")).withField("q", F.col("to.q")).alias("order"), F.col("to.number").alias("number"), "near")
+    jobs = _spread(join_on_keys(near, rows.select(*keys, "points"), keys))
+    second = jobs.select(*keys, "order", "number", _row_function(_fit, MODEL_FIELDS)("points", "order", "number", "near").alias("fit"))
+    found = _best(first.unionByName(second), keys).select(*keys, "fit.*")
+    return found if models else scores_of(found, keys)
 
 
 def scores_of(search: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The score columns of an order search that kept its models."""
-    return search.select(*keys, "p", "q", "aic", "bic", "converged", "status")
+    return search.select(*keys, *SCORES)
 
 
 def fit_model(series: DataFrame, keys: Sequence[str] = (), order: tuple[int, int, int] = (0, 1, 2),
-              seasonal_order: tuple[int, int, int, int] = (0, 0, 0, 7)) -> DataFrame:
+              seasonal_order: tuple[int, int, int, int] = (0, 0, 0, 7), starts: int = 4) -> DataFrame:
     """Fit one (seasonal) ARIMA per series by maximum likelihood: the model table, one row per series."""
-    ship_package(series.sparkSession)
-    keyed, gkeys = _keyed(series, keys)
-    spec = kernel.Order(order[0], order[1], order[2], *seasonal_order)
-    out_schema = _schema(keyed, gkeys, MODEL_FIELDS)
-
-    def fit_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
-        rows = []
-        for part in _chunks(_series_of(pdf, gkeys)):
-            fits = kernel.fit_orders_many([y for _, y, _ in part], [spec])
-            rows += [{**base, **_model_row(f[0])} for (base, _, _), f in zip(part, fits)]
-        return pd.DataFrame(rows, columns=out_schema.fieldNames())
-
-    spread, _ = _bucketed(keyed, gkeys)
-    return _drop_one(spread.groupBy(BUCKET).applyInPandas(fit_bucket, out_schema), keys)
+    fits = _fit_all(gathered(series, keys), keys, [kernel.Order(*order, *seasonal_order)], starts)
+    return _best(fits, keys).select(*keys, "fit.*")
 
 
-def fit_chosen(series: DataFrame, choices: DataFrame, keys: Sequence[str] = (), d: int = 1) -> DataFrame:
-    """Fit ARIMA(p, d, q) per series with the p and q of its row in ``choices``; series without a choice get no row."""
-    ship_package(series.sparkSession)
-    keyed, gkeys = _keyed(series, keys)
-    picks, _ = _keyed(choices.select(*keys, "p", "q"), keys)
-    joined = join_on_keys(keyed, picks, gkeys, "inner")
-    out_schema = _schema(keyed, gkeys, MODEL_FIELDS)
-
-    def fit_one(pdf: pd.DataFrame) -> pd.DataFrame:
-        spec = kernel.Order(int(pdf["p"].iloc[0]), d, int(pdf["q"].iloc[0]))
-        fit = kernel.fit_orders(_values(pdf), [spec])[0]
-        return pd.DataFrame([{**_key_values(pdf, gkeys), **_model_row(fit)}], columns=out_schema.fieldNames())
+def _forecast(steps: int) -> Callable[..., Column]:
+    """Means and standard errors of the next ``steps`` values, from points and a model."""
+    def work(points, model) -> dict:
+        spec = kernel.Order(*(int(model[name]) for name in ORDER))
+        mean, std_err = kernel.forecast(points, spec, [model[name] for name in COEFFICIENTS], model["sigma2"], steps)
+        return {"mean": mean, "std_err": std_err}
 
-    spread = joined.repartition(_parallelism(series), *gkeys)
-    return _drop_one(spread.groupBy(*gkeys).applyInPandas(fit_one, out_schema), keys)
+    return _row_function(work, "mean array<double>, std_err array<double>")
 
 
 def forecast(series: DataFrame, models: DataFrame, keys: Sequence[str] = (), steps: int = 6, level: float = 0.95) -> DataFrame:
     """Forecast each series ``steps`` days past its last date from its fitted model, with normal intervals.
 
-    Series and model rows meet in a co-grouped stage; a series whose model failed gets no rows.
+    A series whose model failed gets no rows.
     """
-    ship_package(series.sparkSession)
-    keyed, gkeys = _keyed(series, keys)
-    mods, _ = _keyed(models.where(F.col("status") == "ok"), keys)
-    z = _normal_quantile(level)
-    out_schema = _schema(keyed, gkeys, FORECAST_FIELDS)
-
-    def run(pdf: pd.DataFrame, mdf: pd.DataFrame) -> pd.DataFrame:
-        if pdf.empty or mdf.empty:
-            return pd.DataFrame(columns=out_schema.fieldNames())
-        pdf = pdf.sort_values("date", kind="mergesort")
-        y = pdf["value"].to_numpy(dtype=float)
-        m = mdf.iloc[0]
-        spec = kernel.Order(int(m["p"]), int(m["d"]), int(m["q"]), int(m["seasonal_p"]), int(m["seasonal_d"]),
-                            int(m["seasonal_q"]), int(m["period"]))
-        means, ses = kernel.forecast(y, spec, list(m["ar"]), list(m["ma"]), list(m["seasonal_ar"]),
-                                     list(m["seasonal_ma"]), float(m["sigma2"]), steps)
-        last = pdf["date"].iloc[-1]
-        last = last.date() if isinstance(last, (pd.Timestamp, dt.datetime)) else last
-        base = _key_values(pdf, gkeys)
-        rows = [{**base, "step": h + 1, "date": last + dt.timedelta(days=h + 1), "mean": float(means[h]),
-                 "std_err": float(ses[h]), "lower": float(means[h] - z * ses[h]), "upper": float(means[h] + z * ses[h])}
-                for h in range(steps)]
-        return pd.DataFrame(rows, columns=out_schema.fieldNames())
-
-    left = keyed.repartition(_parallelism(series), *gkeys).groupBy(*gkeys)
-    right = mods.groupBy(*gkeys)
-    return _drop_one(left.cogroup(right).applyInPandas(run, out_schema), keys)
+    z = NormalDist().inv_cdf(0.5 + level / 2.0)
+    usable = models.where("status = 'ok'").select(*keys, F.struct(*ORDER, *COEFFICIENTS, "sigma2").alias("model"))
+    rows = _spread(join_on_keys(gathered(series, keys), usable, keys)).withColumn("next", _forecast(steps)("points", "model"))
+    ahead = rows.select(*keys, "last_date", F.posexplode(F.arrays_zip("next.mean", "next.std_err")).alias("at", "value"))
+    return ahead.select(
+        *keys, (F.col("at") + 1).alias("step"), F.date_add("last_date", F.col("at") + 1).alias("date"), "value.mean", "value.std_err",
+        (F.col("value.mean") - z * F.col("value.std_err")).alias("lower"), (F.col("value.mean") + z * F.col("value.std_err")).alias("upper"),
+    )
 
 
 def unit_root_test(series: DataFrame, keys: Sequence[str] = (), lags: int | None = None) -> DataFrame:
     """Augmented Dickey–Fuller test per series; nulls for series shorter than ten points."""
-    ship_package(series.sparkSession)
-    keyed, gkeys = _keyed(series, keys)
-    out_schema = _schema(keyed, gkeys, ADF_FIELDS)
+    def work(points) -> dict:
+        found = adf_mod.adf_test(np.asarray(points, dtype=float), lags)
+        return dict(zip(("statistic", "lags", "n_obs", "rejects_unit_root"), found or [None] * 4))
 
-    def test(pdf: pd.DataFrame) -> pd.DataFrame:
-        res = adf_mod.adf_test(_values(pdf), lags)
-        row = dict(zip(["statistic", "lags", "n_obs", "rejects_unit_root"], res if res else (None, None, None, None)))
-        return pd.DataFrame([{**_key_values(pdf, gkeys), **row}], columns=out_schema.fieldNames())
-
-    spread = keyed.repartition(_parallelism(series), *gkeys)
-    return _drop_one(spread.groupBy(*gkeys).applyInPandas(test, out_schema), keys)
-
-
-BACKTEST_FIELDS = "n_train int, n_test int, mae double, rmse double, coverage double, status string"
+    test = _row_function(work, "statistic double, lags int, n_obs int, rejects_unit_root boolean")
+    return _spread(gathered(series, keys)).select(*keys, test("points").alias("test")).select(*keys, "test.*")
 
 
 def backtest(series: DataFrame, keys: Sequence[str] = (), holdout: int = 28, order: tuple[int, int, int] = (0, 1, 2),
-             seasonal_order: tuple[int, int, int, int] = (0, 0, 0, 0), min_points: int = 60, level: float = 0.95) -> DataFrame:
+             seasonal_order: tuple[int, int, int, int] = (0, 0, 0, 0), min_points: int = 60, level: float = 0.95, starts: int = 4) -> DataFrame:
     """Hold out the last ``holdout`` points of each series, fit on the rest, forecast them and score the errors.
 
     One row per series: mean absolute error, root mean squared error and the share of
     held-out points inside the forecast interval. Short series and failed fits get
     null metrics and a reason in ``status``.
     """
-    ship_package(series.sparkSession)
-    keyed, gkeys = _keyed(series, keys)
-    spec = kernel.Order(order[0], order[1], order[2], *seasonal_order)
-    z = _normal_quantile(level)
-    out_schema = _schema(keyed, gkeys, BACKTEST_FIELDS)
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        rows = []
-        for part in _chunks(_series_of(pdf, gkeys)):
-            ready = []
-            for base, y, _ in part:
-                n = len(y)
-                row = {**base, "n_train": max(n - holdout, 0), "n_test": holdout, "mae": None, "rmse": None, "coverage": None}
-                if n < min_points:
-                    row["status"] = f"too few points: {n} < {min_points}"
-                else:
-                    ready.append((row, y[: n - holdout], y[n - holdout :]))
-                rows.append(row)
-            fits = kernel.fit_orders_many([train for _, train, _ in ready], [spec]) if ready else []
-            for (row, train, test), fit in zip(ready, fits):
-                fit = fit[0]
-                if not fit.ok:
-                    row["status"] = fit.status
-                    continue
-                mean, se = kernel.forecast(train, spec, fit.ar, fit.ma, fit.seasonal_ar, fit.seasonal_ma, fit.sigma2, holdout)
-                err = test - mean
-                row.update(mae=float(np.mean(np.abs(err))), rmse=float(np.sqrt(np.mean(err ** 2))),
-                           coverage=float(np.mean((test >= mean - z * se) & (test <= mean + z * se))), status="ok")
-        return pd.DataFrame(rows, columns=out_schema.fieldNames())
-
-    spread, _ = _bucketed(keyed, gkeys)
-    return _drop_one(spread.groupBy(BUCKET).applyInPandas(run, out_schema), keys)
+    z = NormalDist().inv_cdf(0.5 + level / 2.0)
+    rows = gathered(series, keys).withColumn("n", F.size("points")).withColumn("n_train", F.greatest(F.col("n") - holdout, F.lit(0)))
+    rows = rows.withColumn("test", F.expr("slice(points, n_train + 1, n)")).withColumn("points", F.expr("slice(points, 1, n_train)"))
+    fits = _best(_fit_all(rows.where(F.col("n") >= min_points), keys, [kernel.Order(*order, *seasonal_order)], starts), keys)
+
+    def work(points, test, model) -> dict:
+        if model["status"] != "ok":
+            return {}
+        spec = kernel.Order(*(int(model[name]) for name in ORDER))
+        mean, std_err = kernel.forecast(points, spec, [model[name] for name in COEFFICIENTS], model["sigma2"], holdout)
+        error = np.abs(test - mean)
+        return {"mae": error.mean(), "rmse": np.sqrt(np.mean(error**2)), "coverage": np.mean(error <= z * std_err)}
+
+    score = _row_function(work, "mae double, rmse double, coverage double")
+    scored = _spread(join_on_keys(rows, fits.select(*keys, "fit"), keys, "left")).withColumn("score", score("points", "test", "fit"))
+    short = F.format_string(f"too few points: %d < {min_points}", "n")
+    return scored.select(*keys, "n_train", F.lit(holdout).alias("n_test"), "score.*", F.when(F.col("n") < min_points, short).otherwise(F.col("fit.status")).alias("status"))
