@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidecast.operators import models as M
 from tidecast.operators.ranking import best_orders, rank_models
 from tidecast.plans.features import store_target_series
+from tidecast.plans.models import forecast_by_product
 
 
 @pytest.fixture(scope="module")
@@ -117,3 +118,16 @@ def test_the_fits_of_one_series_spread_over_tasks(spark, series):
     good = series.where("store = 'good'").select("date", "value")
     fits = M._fit_all(M.gathered(good, []), [], [M.kernel.Order(p, 1, 0) for p in range(4)], 4)
     assert fits.select(F.spark_partition_id()).distinct().count() >= 8
+
+
+def test_products_are_forecast_past_the_common_end(spark, tmp_path):
+    start = dt.date(2023, 1, 1)
+    rows = [("sold", start + dt.timedelta(days=i), 5 + i % 7) for i in range(90)]
+    rows += [("new", start + dt.timedelta(days=80), 3), ("steady", start, 0), (None, start, 4), ("undated", None, 4)]
+    spark.createDataFrame(rows, "product string, date date, sales_qty int").write.parquet(f"{tmp_path}/sales_history.parquet")
+    out = {}
+    for r in forecast_by_product(spark, str(tmp_path)).collect():
+        out.setdefault(r["product"], []).append(r)
+    assert {k: (len(v), v[0].status) for k, v in out.items()} == {"sold": (6, "ok"), "new": (6, "short"), "steady": (6, "constant"), None: (6, "ok")}
+    assert all(r.date == start + dt.timedelta(days=89 + r.step) for v in out.values() for r in v)
+    assert all((r["mean"] is not None) == (r.status == "ok") for v in out.values() for r in v)

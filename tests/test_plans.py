@@ -8,6 +8,7 @@ import io
 from tidecast.operators import windows
 from tidecast.plans import features as fp
 from tidecast.plans import landing_quality as lq
+from tidecast.plans.silver import silver_audit_view
 from tidecast.sources.tables import sales_history
 
 
@@ -33,3 +34,20 @@ def test_store_filter_reaches_the_scan(spark, sf0001):
 def test_lines_meet_headers_in_a_broadcast_join(spark, sf0001):
     text = plan(lq.typed_rows_of_table(spark, sf0001))
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
+
+
+def test_audit_view_scans_the_stored_table_once(spark, sf0001):
+    text = plan(silver_audit_view(spark, sf0001))
+    assert text.count("FileScan") == 1 and "Exchange" not in text
+
+
+def test_decomposition_of_units_and_directions_adds_up(spark, sf0001):
+    rows = fp.decompose_by_unit_direction(spark, sf0001).toPandas()
+    for _, part in rows.groupby(["unit", "direction"], dropna=False):
+        part = part.sort_values("date").reset_index(drop=True)
+        if len(part) < 14:
+            assert part[["trend", "seasonal", "resid"]].isna().all(axis=None)
+            continue
+        assert (part.trend - part.value.rolling(7, center=True).mean()).abs().max() < 1e-6
+        assert abs(part.seasonal[:7].sum()) < 1e-9
+        assert (part.trend + part.seasonal + part.resid - part.value).abs().max() < 1e-9

@@ -42,9 +42,11 @@ def daily_totals_by_product(sales: DataFrame) -> DataFrame:
     )
 
 
-def calendar_filled(sales: DataFrame, keys: Sequence[str] = ("store",)) -> DataFrame:
+def calendar_filled(sales: DataFrame, keys: Sequence[str] = ("store",), to_latest: bool = False) -> DataFrame:
     """Totals on a regular calendar: every day from each series' first to last date.
 
+    With ``to_latest`` all series run to the latest date of any of them.
+
     Days with no rows get a total of 0 and ``filled`` true; a day whose rows all have a
     null quantity keeps a null total. Rows with a null date are left out. The calendar
     is generated per series from its own first and last date (``sequence`` and
@@ -52,6 +54,8 @@ def calendar_filled(sales: DataFrame, keys: Sequence[str] = ("store",)) -> DataF
     """
     totals = daily_totals(sales.where(F.col("date").isNotNull()), keys).withColumn("_present", F.lit(True))
     bounds = totals.groupBy(*keys).agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
+    if to_latest:
+        bounds = bounds.drop("_hi").crossJoin(totals.agg(F.max("date").alias("_hi")))  # one row
     days = bounds.select(*keys, F.explode(F.sequence("_lo", "_hi")).alias("date"))
     joined = join_on_keys(days, totals, [*keys, "date"], "left")
     present = F.col("_present").isNotNull()

@@ -116,6 +116,11 @@ def decompose_by_store(spark: SparkSession, folder: str) -> DataFrame:
     return decompose(calendar_series(sales_history(spark, folder)), STORE)
 
 
+def decompose_by_unit_direction(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly decomposition of the calendar-filled daily totals of every unit and direction."""
+    return decompose(calendar_series(sales_history(spark, folder), UNIT_DIRECTION), UNIT_DIRECTION)
+
+
 def store_rows_projection(spark: SparkSession, folder: str, store: str = "0000007") -> DataFrame:
     """Rows of one store (exact match) with their date and quantity."""
     return conform.filter_project(sales_history(spark, folder), "store", store, ["date", "sales_qty"])

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.operators import models as M
+from tidecast.operators.daily import calendar_filled
 from tidecast.operators.joins import join_on_keys
 from tidecast.operators.ranking import best_orders, rank_models
 from tidecast.operators.windows import difference
@@ -158,3 +159,23 @@ def seasonal_model_by_store(spark: SparkSession, folder: str) -> DataFrame:
 def backtest_forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Hold out each store's last four weeks, forecast them from (0,1,2) fitted on the rest, and score the errors."""
     return M.backtest(calendar_series(sales_history(spark, folder)), STORE, holdout=28, order=FINAL_ORDER)
+
+
+def forecast_by_product(spark: SparkSession, folder: str, steps: int = 6, min_points: int = 60) -> DataFrame:
+    """Every product's demand for the ``steps`` days after the history ends, from its (0,1,2) model.
+
+    Days without sales count as zero up to the latest date of any product; days whose
+    quantities are all null are left out. A product with fewer than ``min_points`` points
+    (``short``) or equal ones (``constant``) has no model: its rows hold nulls.
+    """
+    product = ["product"]
+    days = calendar_filled(sales_history(spark, folder), product, to_latest=True)
+    known = F.col("grouped_sales").isNotNull()
+    status = F.when(F.count("grouped_sales") < min_points, "short").when(F.min("grouped_sales") == F.max("grouped_sales"), "constant").otherwise("ok")
+    products = persist(days.groupBy("product").agg(status.alias("status"), F.max("date").alias("last_date")), "products")
+    series = join_on_keys(days.where(known), products.where("status = 'ok'"), product, "left_semi").select("product", "date", F.col("grouped_sales").alias("value"))
+    models = persist(M.fit_model(series, product, FINAL_ORDER, starts=1), "models")
+    ahead = M.forecast(series, models, product, steps).drop("date")
+    wanted = products.select("product", F.explode(F.sequence(F.lit(1), F.lit(steps))).alias("step"), "last_date", "status")
+    out = join_on_keys(wanted, ahead, ["product", "step"], "left").withColumn("date", F.date_add("last_date", F.col("step")))
+    return persist(out.select("product", "step", "date", "mean", "std_err", "lower", "upper", "status"), "forecasts")

@@ -5,14 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidecast.operators.conform import audit_columns
-from tidecast.session import scratch_dir
-from tidecast.sources.landing import SALES_TABLE_COLUMNS
 from tidecast.sources.tables import sales_history
-from tidecast.streaming.ingest import create_sales_table, read_sales_table
 
 
-def silver_audit_view(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
-    """The sales table (created from the loaded history) with the query's clock time and each row's storage file."""
-    path = table_path or scratch_dir(spark, "sales")
-    create_sales_table(sales_history(spark, folder), path)
-    return audit_columns(read_sales_table(spark, path).select(*SALES_TABLE_COLUMNS))
+def silver_audit_view(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored sales rows with the query's clock time and each row's storage file."""
+    return audit_columns(sales_history(spark, folder))

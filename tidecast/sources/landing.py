@@ -97,12 +97,8 @@ def lines_of_scan(scan: DataFrame, *keep: str) -> DataFrame:
 
 
 def lines_of_table(landing_lines: DataFrame, landing_files: DataFrame) -> DataFrame:
-    """Lines of a table ``(file_id, line_no, text)``, named by the file's path.
-
-    Rows repeated on (file_id, line_no) are copies of one line and count once.
-    """
-    lines = landing_lines.dropDuplicates(["file_id", "line_no"])
-    return lines.join(landing_files.select("file_id", F.col("path").alias(FILE)), "file_id").select(
+    """Lines of a table ``(file_id, line_no, text)``, one row for each line, named by the file's path."""
+    return landing_lines.join(landing_files.select("file_id", F.col("path").alias(FILE)), "file_id").select(
         "file_id", FILE, F.col("line_no").alias(POS), F.col("text").alias(LINE)
     )
 
