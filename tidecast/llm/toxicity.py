@@ -118,7 +118,7 @@ def score(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
         return docs.withColumn("toxicity", F.lit(counts[1] / (counts[0] + counts[1])))
     chosen, weights = np.frombuffer(model["terms"], np.int64), np.frombuffer(model["weights"])
     factors = np.frombuffer(model["factors"]).reshape(-1, FACTORS)
-    bias = model["bias"] + float(np.log(shares[0] / shares[1]) * -1)  # back to the labels' own shares
+    bias = model["bias"] + float(np.log(shares[0] / shares[1]))  # back to the labels' own shares
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
