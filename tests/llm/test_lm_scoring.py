@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tidecast.llm import jobs, lm_scoring
 from tidecast.sources.tables import table
@@ -24,6 +25,25 @@ def test_classes_have_probabilities_that_sum_to_one():
         assert abs((10.0 ** (near[a] + far[b] + norm[a, b])).sum() - 1) < 1e-3
 
 
+def test_leaves_of_a_class_have_probabilities_that_sum_to_one():
+    dice, leaves = np.random.default_rng(1), np.arange(8)
+    size = lm_scoring.SHARED * len(leaves)
+    vectors, odds = dice.normal(size=(size, lm_scoring.SIZE)), dice.normal(size=size)
+    hidden = np.repeat(dice.normal(size=(1, lm_scoring.SIZE)), len(leaves), axis=0)
+    for kind in (0, 63):
+        assert abs((10.0 ** lm_scoring.leaf_chances(vectors, odds, hidden, leaves + kind * len(leaves))).sum() - 1) < 1e-6
+
+
+def test_context_tells_which_of_the_rarer_words_follows(spark):
+    # Made-up words; the two last ones are equally frequent, end alike and are rarer than 1100 others.
+    many = " ".join(f"w{i} w{i}" for i in range(1100))
+    training = spark.createDataFrame([(f"{many} left moonaa right sunnaa left x right x left x right x",)] * 100, "text string").coalesce(1)
+    docs = spark.createDataFrame([(t,) for t in ("left moonaa", "left sunnaa", "right moonaa", "right sunnaa")], "text string").withColumn("name", F.col("text"))
+    got = {r.name: r.lm.score for r in lm_scoring.score(docs, training).collect()}
+    assert got["left moonaa"] > got["left sunnaa"] + 0.01
+    assert got["right sunnaa"] > got["right moonaa"] + 0.01
+
+
 def test_odd_rows(spark):
     rows = [(1, None, 7), (2, "", 7), (None, "a A b", 7), (3, "new\n", 7), (3, "new\n", 7), (4, "a " * 50000, 7)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, number int")

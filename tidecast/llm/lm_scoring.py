@@ -4,8 +4,9 @@ The two tokens before a token predict its class: a frequent word is its own clas
 share classes by their endings. Noise-contrastive estimation trains the model on all
 training text, in every partition at once, and the partitions' models are averaged.
 Because the model is bilinear, one matrix product gives the normaliser of every context,
-so scores are exact log-probabilities. Within a shared class, a word's probability
-follows its count in the whole corpus.
+so scores are exact log-probabilities. A shared class is a tree of two-way branches over
+the words' hashes, each of which the context decides too. The more words a corpus repeats,
+the deeper the trees; words with the same leaf are told apart by their counts in it.
 """
 
 from __future__ import annotations
@@ -30,6 +31,10 @@ KNOWN = 1 << 16
 END = np.int64(-1)
 _START = OWN + SHARED  # a context only
 _BATCH, _NOISE = 4096, 64
+_PIECE = 1 << 20  # numbers of a model that are sent as one row
+#: A word seen so often can be learned. The trees have about a leaf for each such word, up to
+#: 2**DEEPEST leaves a class, which keeps the branches' vectors at 64 MB.
+OFTEN, DEEPEST = 16, 14
 
 
 def tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -59,22 +64,35 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Corpus:
-    """Counts of the frequent tokens and of the shared classes, from which classes follow."""
+    """Counts of the frequent tokens and of the shared classes' leaves, from which classes follow."""
 
-    def __init__(self, known: np.ndarray, times: np.ndarray, kinds: np.ndarray, class_tokens: np.ndarray, class_words: np.ndarray):
-        """known: the frequent tokens, most frequent first. The class arrays count tokens and words by ending."""
+    def __init__(self, known: np.ndarray, times: np.ndarray, kinds: np.ndarray, leaf_tokens: np.ndarray, leaf_words: np.ndarray):
+        """known: the frequent tokens, most frequent first. The leaf arrays count tokens and words by leaf."""
+        self.depth = (len(leaf_tokens) // SHARED).bit_length() - 1
         order = np.argsort(known)
         self.known, self.times = known[order], times[order]
         self.own = np.where(order < OWN, order, -1)
-        for k, n in zip(kinds[:OWN], times[:OWN]):
-            class_tokens[k] -= n
-            class_words[k] -= 1
-        self.share = np.log10(class_tokens + 0.1 * (class_words + 1))
+        for k, n in zip(self.leaves(known[:OWN], kinds[:OWN]), times[:OWN]):
+            leaf_tokens[k] -= n
+            leaf_words[k] -= 1
+        mass = leaf_tokens + 0.1 * (leaf_words + 1)
+        self.share = np.log10(mass)
+        #: The log odds of each branch's second side by counts alone; branch i leads to 2i and 2i + 1.
+        self.odds = np.zeros(len(mass), np.float32)
+        while len(mass) > SHARED:
+            first, second = mass[::2], mass[1::2]
+            self.odds[len(first) : len(mass)] = np.log(second / first)
+            mass = first + second
         weights = np.zeros(OWN + SHARED)
         weights[: min(OWN, len(times))] = times[:OWN]
-        weights[OWN:] = class_tokens
+        weights[OWN:] = leaf_tokens.reshape(SHARED, -1).sum(axis=1)
         self.unigram = (weights + 1) / (weights + 1).sum()
 
+    def leaves(self, found: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+        """The tokens' leaves: a shared class and the first bits of the hash."""
+        bits = found.astype(np.int64).view(np.uint64) >> np.uint64(1) >> np.uint64(63 - self.depth)
+        return kinds.astype(np.int64) << self.depth | bits.astype(np.int64)
+
     def find(self, found: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Classes of tokens, and their counts; -1 where these aren't known here."""
         if not len(self.known):
@@ -100,22 +118,59 @@ def first_model(unigram: np.ndarray, seed: int = 3) -> list[np.ndarray]:
     return [dice.normal(0, 0.1, (_START + 1, SIZE)), dice.normal(0, 0.1, (_START + 1, SIZE)), dice.normal(0, 0.1, (_START, SIZE)), np.log(unigram)]
 
 
+def branches(vectors: np.ndarray, odds: np.ndarray, hidden: np.ndarray, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """On the ways to leaves, a row for each level: branches, their vectors, the sides taken and the second sides' log odds.
+
+    For ascending leaves, the branches ascend over all levels.
+    """
+    steps = np.arange((len(odds) // SHARED).bit_length() - 1, 0, -1)[:, None]
+    at, side = len(odds) + leaves >> steps, len(odds) + leaves >> steps - 1 & 1
+    taken = vectors[at]
+    return at, taken, side, odds[at] + np.einsum("kij,ij->ki", taken, hidden)
+
+
+def leaf_chances(vectors: np.ndarray, odds: np.ndarray, hidden: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+    """The log10 probabilities of leaves within their classes."""
+    out, order = np.zeros(len(leaves)), np.argsort(leaves)
+    for at in range(0, len(order), _BATCH):
+        part = order[at : at + _BATCH]
+        _, _, side, second = branches(vectors, odds, hidden[part], leaves[part])
+        out[part] = -np.log10(1 + np.exp(np.clip(np.where(side, -second, second), -40, 40)).astype(np.float64)).sum(axis=0)
+    return out
+
+
 class Trainer:
-    """Noise-contrastive estimation by AdaGrad, a batch of tokens at a time."""
+    """AdaGrad, a batch of tokens at a time: noise-contrastive for classes, by likelihood for branches."""
 
-    def __init__(self, model: list[np.ndarray], unigram: np.ndarray, rate: float = 0.1):
+    def __init__(self, model: list[np.ndarray], corpus: Corpus, rate: float = 0.1):
         self.model = [m.astype(np.float32) for m in model]
         self.sums = [np.full(m.shape, 1e-2, np.float32) for m in model]
-        self.noise = np.log(_NOISE * unigram).astype(np.float32)
-        self.unigram, self.rate, self.dice = unigram, rate, np.random.default_rng(5)
-
-    def step(self, near: np.ndarray, far: np.ndarray, classes: np.ndarray) -> None:
-        a, b, c, bias = self.model
+        self.noise = np.log(_NOISE * corpus.unigram).astype(np.float32)
+        self.unigram, self.odds, self.rate, self.dice = corpus.unigram, corpus.odds, rate, np.random.default_rng(5)
+
+    def _branch(self, hidden: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+        """Train the branches to ascending leaves; returns the slopes for the contexts."""
+        vectors, sums = self.model[4], self.sums[4]
+        at, taken, side, second = branches(vectors, self.odds, hidden, leaves)
+        miss = (1 / (1 + np.exp(-second)) - side).astype(np.float32)
+        slope, at = np.einsum("ki,kij->ij", miss, taken), at.ravel()
+        heads = np.flatnonzero(np.append(True, at[1:] != at[:-1])) if len(at) else at
+        if len(heads):
+            g = np.add.reduceat((miss[:, :, None] * hidden).reshape(-1, SIZE), heads)
+            sums[at[heads]] += g**2
+            vectors[at[heads]] -= self.rate * g / np.sqrt(sums[at[heads]])
+        return slope
+
+    def step(self, near: np.ndarray, far: np.ndarray, classes: np.ndarray, leaves: np.ndarray) -> None:
+        a, b, c, bias = self.model[:4]
         hidden = a[near] + b[far]
         drawn = self.dice.choice(len(bias), _NOISE, p=self.unigram)
         true = 1 / (1 + np.exp(-np.einsum("ij,ij->i", hidden, c[classes]) - bias[classes] + self.noise[classes])) - 1
         false = 1 / (1 + np.exp(-hidden @ c[drawn].T - bias[drawn] + self.noise[drawn]))
         slope = true[:, None] * c[classes] + false @ c[drawn]
+        shared = np.flatnonzero(classes >= OWN)
+        shared = shared[np.argsort(leaves[shared])]
+        slope[shared] += self._branch(hidden[shared], leaves[shared])
         grads = [_scattered(near, slope, len(a)), _scattered(far, slope, len(b)), _scattered(classes, true[:, None] * hidden, len(c)), np.bincount(classes, true, len(bias))]
         np.add.at(grads[2], drawn, false.T @ hidden)
         np.add.at(grads[3], drawn, false.sum(axis=0))
@@ -137,29 +192,38 @@ def _scattered(at: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
 def _train(shared):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         corpus, model = shared.value
-        trainer, seen = Trainer(model, corpus.unigram), 0
+        trainer, seen = Trainer(model, corpus), 0
         for batch in batches:
             for _, found, kinds, rows in tokens(batch.column(0)):
                 classes, _ = corpus.find(found, kinds)
                 near, far = contexts(classes, rows)
+                leaves = corpus.leaves(found, kinds)
                 for at in range(0, len(classes), _BATCH):
                     part = slice(at, at + _BATCH)
-                    trainer.step(near[part], far[part], classes[part])
+                    trainer.step(near[part], far[part], classes[part], leaves[part])
                 seen += len(classes)
         if seen:
-            yield pa.record_batch([pa.array([seen]), pa.array([np.concatenate([m.ravel() for m in trainer.model]).astype(np.float64).tobytes()])], ["n", "model"])
+            flat = np.concatenate([m.ravel() for m in trainer.model])
+            for k, at in enumerate(range(0, len(flat), _PIECE)):
+                yield _piece(k, seen, flat[at : at + _PIECE])
 
     return work
 
 
+def _piece(k: int, seen: int, values: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([pa.array([k]), pa.array([seen]), pa.array([values.astype(np.float32).tobytes()])], ["piece", "n", "model"])
+
+
 def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The mean of models, weighted by what each has seen."""
-    total, seen = 0.0, 0
+    """The mean of each piece of the models, weighted by what each model has seen."""
+    total, seen = {}, {}
     for batch in batches:
-        for n, model in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            total, seen = total + n * np.frombuffer(model), seen + n
-    if seen:
-        yield pa.record_batch([pa.array([seen]), pa.array([(total / seen).tobytes()])], ["n", "model"])
+        for k, n, values in zip(*(batch.column(i) for i in range(3))):
+            k, n = k.as_py(), n.as_py()
+            total[k] = total.get(k, 0.0) + n * np.frombuffer(values.as_buffer(), np.float32).astype(np.float64)
+            seen[k] = seen.get(k, 0) + n
+    for k in sorted(total):
+        yield _piece(k, seen[k], total[k] / seen[k])
 
 
 def log_tables(model: list[np.ndarray]) -> list[np.ndarray]:
@@ -174,7 +238,7 @@ def log_tables(model: list[np.ndarray]) -> list[np.ndarray]:
 def _score(shared):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         corpus, model = shared.value
-        near_table, far_table, norm = log_tables(model)
+        near_table, far_table, norm = log_tables(model[:4])
         for batch in batches:
             parts, rare, sizes = [], [np.zeros(0, np.int64)], []
             for _, found, kinds, rows in tokens(batch.column("text")):
@@ -183,7 +247,9 @@ def _score(shared):
                 chance = (near_table[near, classes] + far_table[far, classes] + norm[near, far]).astype(np.float64)
                 here, known = np.log10(np.maximum(times, 0) + 0.1), times >= 0
                 shared_ = classes >= OWN
-                chance[shared_] -= corpus.share[classes[shared_] - OWN]
+                leaves = corpus.leaves(found[shared_], kinds[shared_])
+                hidden = model[0][near[shared_]] + model[1][far[shared_]]
+                chance[shared_] += leaf_chances(model[4], corpus.odds, hidden, leaves) - corpus.share[leaves]
                 chance[shared_ & known] += here[shared_ & known]
                 n = int(rows[-1]) + 1
                 parts.append(np.stack([np.bincount(rows, w, n) for w in (None, known, here * known, chance)]))
@@ -211,17 +277,23 @@ def score(docs: DataFrame, training: DataFrame, text: str = "text") -> DataFrame
     training = training.toDF("text")
     counts = frames.stage(frames.scan(training, _counts, "word long, kind int, n long").groupBy("word").agg(F.sum("n").alias("n"), F.first("kind").alias("kind")), "token_counts")
     top = counts.orderBy(F.desc("n"), "word").limit(KNOWN).toArrow()
-    by_kind = {r["kind"]: r for r in counts.groupBy("kind").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()}
-    all_tokens, all_words = (np.array([float(by_kind[k][c]) if k in by_kind else 0.0 for k in range(SHARED)]) for c in ("n", "words"))
+    depth = min(DEEPEST, int(np.log2(max(1, counts.where(F.col("n") >= OFTEN).count() / SHARED))))
+    leaf = F.expr(f"shiftleft(cast(kind as long), {depth}) | shiftrightunsigned(shiftrightunsigned(word, 1), {63 - depth})")
+    by_leaf = counts.groupBy(leaf.alias("leaf")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).toArrow()
+    all_tokens, all_words = np.zeros((2, SHARED << depth))
+    for counted, column in ((all_tokens, "n"), (all_words, "words")):
+        counted[by_leaf["leaf"].to_numpy()] = by_leaf[column].to_numpy()
     train_tokens, distinct = int(all_tokens.sum()), int(all_words.sum())
     corpus = Corpus(*(top[c].to_numpy() for c in ("word", "n", "kind")), all_tokens, all_words)
-    model = first_model(corpus.unigram)
-    learned = frames.scan(training, _train(spark.sparkContext.broadcast((corpus, model))), "n long, model binary")
-    learned = list(frames.scan(learned.repartition(16), _average, "n long, model binary").toArrow().to_batches())
-    for batch in _average(iter(learned)):
-        flat = np.frombuffer(batch.column(1)[0].as_py())
+    model = [m.astype(np.float32) for m in (*first_model(corpus.unigram), np.zeros((len(corpus.odds), SIZE)))]
+    schema = "piece long, n long, model binary"
+    learned = frames.scan(training, _train(spark.sparkContext.broadcast((corpus, model))), schema)
+    for parts in (16, 2):
+        learned = frames.scan(learned.repartition(parts), _average, schema)
+    learned = [np.frombuffer(b.column(2)[0].as_py(), np.float32) for b in _average(iter(learned.toArrow().to_batches()))]
+    if learned:
         cuts = np.cumsum([m.size for m in model])[:-1]
-        model = [part.reshape(m.shape) for part, m in zip(np.split(flat, cuts), model)]
+        model = [part.reshape(m.shape) for part, m in zip(np.split(np.concatenate(learned), cuts), model)]
 
     # The rows get a number before they are written, so that it stays theirs.
     others = [F.col(f"`{c}`") for c in docs.columns if c != text]
