@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidecast.llm import byte_bpe, decontamination, frames, html_extraction, language_id, lm_scoring, ngram_join, quality_rules, substring_dedup, toxicity
+from tidecast.llm import byte_bpe, decontamination, frames, html_extraction, language_id, lm_scoring, ngram_join, quality_rules, substring_dedup, token_alignment, token_counts, toxicity
 from tidecast.sources.tables import table
 
 
@@ -83,3 +83,17 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     held_out = frames.remainder("doc_id", 10) == 0
     done = lm_scoring.score(docs, docs.where(~held_out).select("text"))
     return done.select("doc_id", held_out.alias("held_out"), "lm.*")
+
+
+def document_token_links(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How two tokenizers' tokens of every document line up, and how usual these links are in all documents."""
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    files = [os.path.join(tokenizers, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return token_alignment.link_statistics(table(spark, folder, "documents"), *files).withColumnRenamed("id", "doc_id")
+
+
+def document_token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None, limit: int = 2048) -> DataFrame:
+    """How many tokens every document has, and whether these are more than `limit`."""
+    definition = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    done = token_counts.count_tokens(table(spark, folder, "documents"), definition)
+    return done.select(F.col("id").alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
