@@ -87,10 +87,10 @@ def _blocks(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def keyed_blocks(docs: DataFrame, id_column: str, work: Callable[[pa.Array], Keyed], facts: str, key_type: str, name: str) -> DataFrame:
+def keyed_blocks(docs: DataFrame, id_column: str, work: Callable[[pa.Array], Keyed], facts: str, key_type: str, name: str, most: int | None = None) -> DataFrame:
     """Blocks of documents, written once and read back: what `work` finds in their texts.
 
-    `facts` declares the columns of `Keyed.facts`. Columns of the result: `block`, `docs` (an
+    A block has about `most` bytes of text. `facts` declares the columns of `Keyed.facts`. Columns of the result: `block`, `docs` (an
     array of a struct with `id` and the facts), `keys` (each with `key` and `docs`, the number
     of documents of the block that have it), and `uses`, which document has which key how often.
     """
@@ -100,7 +100,7 @@ def keyed_blocks(docs: DataFrame, id_column: str, work: Callable[[pa.Array], Key
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
-        for number, table in enumerate(_blocks(batches, BLOCK_BYTES)):
+        for number, table in enumerate(_blocks(batches, most or BLOCK_BYTES)):
             found = work(table.column("text").combine_chunks())
             use, times = np.unique(found.owner << 32 | found.code, return_counts=True)
             owner, code = use >> 32, use & 0xFFFFFFFF

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from tidecast.llm import key_sums
 from tidecast.llm.frames import scan
 
+#: Bytes of text whose links are held at once
+BLOCK_BYTES = 8 << 20
 Groups = list[tuple[list[int], list[int]]]
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
 #: White space and other characters. (The separators 1C to 1F count as white space in Python only.)
@@ -73,21 +75,31 @@ class Aligner:
         bound = "|".join(map(re.escape, sorted(joined))) or "(?!)"
         self.stretches = re.compile(rf"{_SPACE}*{_OTHER}+(?:(?:{bound}){_SPACE}*{_OTHER}*)*|\s+").findall
 
-    def align(self, stretches: list[str]) -> list[Groups | None]:
+    def align(self, stretches: list[str]) -> Iterator[Groups | None]:
         """The groups of each stretch of text; None where one tokenizer's tokens don't make up the text."""
-        a_lists = [e.ids for e in self.a.encode_batch(stretches, add_special_tokens=False)]
+        for at in range(0, len(stretches), 4096):
+            yield from self._align(stretches[at : at + 4096])
+
+    def _align(self, stretches: list[str]) -> Iterator[Groups | None]:
+        a_lists = self.a.encode_batch(stretches, add_special_tokens=False)
         # the model adds a space, which takes the place of a leading one or is taken off again
         b_lists = self.b.encode([s[1:] if s[0] == " " else s for s in stretches], num_threads=1)
-        found: list[Groups | None] = []
-        for text, a, b in zip(stretches, a_lists, b_lists):
+        for text, encoding, b in zip(stretches, a_lists, b_lists):
+            a = encoding.ids
             if text == " ":  # which leaves nothing to add a space to
                 b = [self.space]
             elif text[0] != " " and b[:1] == [self.space]:
                 b = b[1:]
             data = text.encode()
             whole = b"".join(map(self.a_bytes.__getitem__, a)) == data and b"".join(map(self.b_bytes.__getitem__, b)) == data
-            found.append(common_groups(a, b, self.a_bytes, self.b_bytes) if whole else None)
-        return found
+            yield common_groups(a, b, self.a_bytes, self.b_bytes) if whole else None
+
+    def stretches_of(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The distinct stretches of all texts, and the number and text of every stretch in a row.
+
+        Both tokenizers encode the stretches of a text separately, so each distinct one is aligned once.
+        """
+        return key_sums.stretches((f" {t}" if t else "" for t in texts.to_pylist()), self.stretches)
 
 
 @lru_cache(maxsize=1)
@@ -95,28 +107,24 @@ def aligner(definition: str, model: bytes) -> Aligner:
     return Aligner(definition, model)
 
 
-def _aligned(texts: pa.Array, tools: Aligner) -> tuple[list[Groups | None], np.ndarray, np.ndarray]:
-    """The groups of each distinct stretch, and the number and text of every stretch in a row.
-
-    Both tokenizers encode the stretches of a text separately, so each distinct one is aligned once.
-    Texts with a stretch that has no groups are left out.
-    """
-    parts, code, owner = key_sums.stretches((f" {t}" if t else "" for t in texts.to_pylist()), tools.stretches)
-    groups = tools.align(parts) if parts else []
-    bad = np.array([g is None for g in groups], bool)
-    kept = ~np.isin(owner, owner[bad[code]]) if bad.any() else slice(None)
-    return groups, code[kept], owner[kept]
+def _in_whole_texts(bad: np.ndarray, code: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Without the stretches of texts that have a `bad` one."""
+    kept = ~np.isin(owner, owner[bad[code]])
+    return code[kept], owner[kept]
 
 
 def _links(texts: pa.Array, tools: Aligner) -> key_sums.Keyed:
-    groups, code, owner = _aligned(texts, tools)
-    told = [notation(g or []) for g in groups]
-    pairs = [np.array([a << 32 | b for left, right in g or [] for a in left for b in right], np.int64) for g in groups]
-    sizes = np.array([[sum(len(a) for a, _ in g or []), sum(len(b) for _, b in g or []), len(g or []), len(p)] for g, p in zip(groups, pairs)], np.int64).reshape(-1, 4)
+    parts, code, owner = tools.stretches_of(texts)
+    told, pairs, sizes = [], [], []
+    for groups in tools.align(parts):
+        told.append(notation(groups or []))
+        pairs.append(np.array([a << 32 | b for left, right in groups or [] for a in left for b in right], np.int64))
+        sizes.append((sum(len(a) for a, _ in groups or []), sum(len(b) for _, b in groups or []), len(groups or []), len(pairs[-1])))
+    sizes = np.array(sizes, np.int64).reshape(-1, 4)
+    code, owner = _in_whole_texts(sizes[:, 2] == 0, code, owner)
     facts = {name: pa.array(key_sums.sums_by(owner, sizes[code, n], len(texts))) for n, name in enumerate(("n_a", "n_b", "n_groups", "n_links"))}
     cuts = np.searchsorted(owner, np.arange(len(texts) + 1)).tolist()
-    words = [told[c] for c in code.tolist()]
-    digests = [hashlib.sha256(";".join(words[a:b]).encode()).hexdigest() if a < b else "" for a, b in zip(cuts, cuts[1:])]
+    digests = [hashlib.sha256(";".join(map(told.__getitem__, code[a:b].tolist())).encode()).hexdigest() if a < b else "" for a, b in zip(cuts, cuts[1:])]
     owner, pair = key_sums.spread(pairs, owner, code)
     keys, code = np.unique(pair, return_inverse=True)
     return key_sums.Keyed(facts | {"groups_sha256": pa.array(digests, pa.string())}, pa.array(keys, pa.int64()), owner, code)
@@ -137,7 +145,10 @@ def alignments(docs: DataFrame, definition_path: str, model_path: str, id_column
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups, code, owner = _aligned(batch.column("text"), aligner(*shared.value))
+            tools = aligner(*shared.value)
+            parts, code, owner = tools.stretches_of(batch.column("text"))
+            groups = list(tools.align(parts))
+            code, owner = _in_whole_texts(np.array([g is None for g in groups], bool), code, owner)
             rows: list[list[dict]] = [[] for _ in range(batch.num_rows)]
             for text, part in zip(owner.tolist(), code.tolist()):
                 rows[text] += [{"a": a, "b": b} for a, b in groups[part]]
@@ -164,7 +175,7 @@ def link_statistics(docs: DataFrame, definition_path: str, model_path: str, id_c
     """
     shared = _shared_files(docs, definition_path, model_path)
     facts = "n_a: long, n_b: long, n_groups: long, n_links: long, groups_sha256: string"
-    blocks = key_sums.keyed_blocks(docs, id_column, lambda texts: _links(texts, aligner(*shared.value)), facts, "long", "token_links")
+    blocks = key_sums.keyed_blocks(docs, id_column, lambda texts: _links(texts, aligner(*shared.value)), facts, "long", "token_links", BLOCK_BYTES)
     links = key_sums.keys_of(blocks)
     counts = links.groupBy("key").agg(F.sum("docs").alias("count_sum"))
     a_id = F.shiftright("key", 32)
