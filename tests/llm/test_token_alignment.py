@@ -6,10 +6,11 @@ import hashlib
 import os
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tidecast.llm import token_alignment
-from tidecast.llm.token_alignment import Aligner, alignments, link_statistics, notation
+from tidecast.llm.token_alignment import Aligner, alignments, link_statistics
 
 TEXTS = [
     None, "", " ", "a", "The cat sat.", "The cat sat. The dog sat, too.", "two  spaces   and a tail  ", "line\nbreaks\r\nand);\r\ttabs \r x", "a space sign ▁ here",
@@ -23,6 +24,10 @@ def files() -> tuple[str, str]:
     return os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
 
 
+def notation(groups) -> str:
+    return ";".join(",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in groups)
+
+
 def _expected(rows, files) -> tuple[list[list], list[tuple]]:
     """Groups and statistics of each row, from encodings of the whole texts."""
     with open(files[0], encoding="utf-8") as definition, open(files[1], "rb") as model:
@@ -87,7 +92,8 @@ def test_empty_table(spark, files):
     assert link_statistics(spark.createDataFrame([], "doc_id long, text string"), *files).count() == 0
 
 
-def test_notation():
-    groups = token_alignment.common_groups([0, 1, 2], [3, 4, 4], [b"a", b"b", b"cc"], [b"", b"", b"", b"ab", b"c"])
-    assert groups == [([0, 1], [3]), ([2], [4, 4])]
-    assert notation(groups) == "0,1|3;2|4,4"
+def test_groups_of_several_tokens():
+    ends = token_alignment.common_cuts([1, 2, 4], [2, 3, 4])
+    assert [e.tolist() for e in ends] == [[2, 3], [1, 3]]
+    groups = token_alignment.Groups(np.array([0, 1, 2]), np.array([3, 4, 4]), *ends)
+    assert [(link >> 32, link & 0xFF) for link in groups.links().tolist()] == [(0, 3), (1, 3), (2, 4), (2, 4)]

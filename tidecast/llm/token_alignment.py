@@ -10,9 +10,10 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,28 +23,55 @@ from pyspark.sql import functions as F
 from tidecast.llm import key_sums
 from tidecast.llm.frames import scan
 
-#: Bytes of text whose links are held at once
-BLOCK_BYTES = 8 << 20
-Groups = list[tuple[list[int], list[int]]]
+#: Bytes of text whose links are held at once, and stretches whose links a worker keeps for its next texts
+BLOCK_BYTES = 4 << 20
+KEPT = 300_000
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
 #: White space and other characters. (The separators 1C to 1F count as white space in Python only.)
 _SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 
 
-def common_groups(a: list[int], b: list[int], a_bytes: list[bytes], b_bytes: list[bytes]) -> Groups:
-    """Cut two id lists over the same bytes wherever tokens of both end; the other arguments hold the tokens' bytes by id."""
-    a_ends = {end: index for index, end in enumerate(accumulate(len(a_bytes[i]) for i in a), 1)}
-    b_ends = {end: index for index, end in enumerate(accumulate(len(b_bytes[i]) for i in b), 1)}
-    groups, a_from, b_from = [], 0, 0
-    for end in sorted(a_ends.keys() & b_ends.keys()):
-        groups.append((a[a_from : a_ends[end]], b[b_from : b_ends[end]]))
-        a_from, b_from = a_ends[end], b_ends[end]
-    return groups
+def common_cuts(a_ends: list[int], b_ends: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Where tokens of two lists end together: for each such place, the numbers of tokens up to it. The arguments are the tokens' ends in bytes."""
+    a_index = dict(zip(a_ends, range(1, len(a_ends) + 1)))
+    b_index = dict(zip(b_ends, range(1, len(b_ends) + 1)))
+    common = sorted(a_index.keys() & b_index.keys())
+    return tuple(np.fromiter(map(index.__getitem__, common), np.int64, len(common)) for index in (a_index, b_index))
 
 
-def notation(groups: Groups) -> str:
-    """Groups as text: `a1,a2|b1;a3|b2,b3` with decimal ids."""
-    return ";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups)
+class Groups(NamedTuple):
+    """Token ids of both tokenizers, and the ends of the groups in either list."""
+
+    a: np.ndarray
+    b: np.ndarray
+    a_cuts: np.ndarray
+    b_cuts: np.ndarray
+
+    def links(self) -> np.ndarray:
+        """Every pair of tokens in a group, as the A id times 2**32 plus the B id."""
+        left, right = (np.diff(cuts, prepend=0) for cuts in (self.a_cuts, self.b_cuts))
+        # each A token meets all B tokens of its group
+        many = np.repeat(right, left)
+        first = np.repeat(self.b_cuts - right, left)
+        places = np.repeat(first - (np.cumsum(many) - many), many) + np.arange(int(many.sum()))
+        return np.repeat(self.a, many) << 32 | self.b[places]
+
+    def notation(self, a_names: np.ndarray, b_names: np.ndarray) -> np.ndarray:
+        """The tokens as `a1,` `a2|` `b1;` `a3|` `b2,` `b3;`: the names hold each id with a comma and with its closing sign."""
+        told = np.empty(len(self.a) + len(self.b), object)
+        for ids, cuts, names, others in ((self.a, self.a_cuts, a_names, self.b_cuts - np.diff(self.b_cuts, prepend=0)), (self.b, self.b_cuts, b_names, self.a_cuts)):
+            last = np.zeros(len(ids), np.int64)
+            last[cuts - 1] = 1
+            told[np.arange(len(ids)) + np.repeat(others, np.diff(cuts, prepend=0))] = names[last, ids]
+        return told
+
+
+class Linked(NamedTuple):
+    """What the statistics need of a stretch: its groups as text, the numbers of A and B tokens, groups and links, and the linked ids."""
+
+    groups: str
+    sizes: tuple[int, int, int, int]
+    pairs: np.ndarray
 
 
 class Aligner:
@@ -69,30 +97,54 @@ class Aligner:
         for i in range(self.b.get_piece_size()):
             piece, byte = self.b.id_to_piece(i), _BYTE.fullmatch(self.b.id_to_piece(i))
             self.b_bytes.append(bytes([int(byte[1], 16)]) if byte else piece.replace("▁", " ").encode())
+        self.a_sizes, self.b_sizes = (np.array([*map(len, tokens)]) for tokens in (self.a_bytes, self.b_bytes))
+        self.a_names, self.b_names = (
+            np.array([[f"{i}{sign}" for i in range(len(tokens))] for sign in (",", end)], object) for tokens, end in ((self.a_bytes, "|"), (self.b_bytes, ";"))
+        )
         self.space = self.b.piece_to_id("▁")
+        self.known: dict[str, Linked] = {}
         # Both start anew where white space begins, except before the few signs that B joins to what precedes them.
         joined = {c for piece in self.b_bytes if piece.strip(b" ") for c in piece.decode(errors="ignore")[1:] if c.isspace()}
         bound = "|".join(map(re.escape, sorted(joined))) or "(?!)"
         self.stretches = re.compile(rf"{_SPACE}*{_OTHER}+(?:(?:{bound}){_SPACE}*{_OTHER}*)*|\s+").findall
 
-    def align(self, stretches: list[str]) -> Iterator[Groups | None]:
-        """The groups of each stretch of text; None where one tokenizer's tokens don't make up the text."""
-        for at in range(0, len(stretches), 4096):
-            yield from self._align(stretches[at : at + 4096])
+    def align(self, stretches: list[str]) -> tuple[Groups, np.ndarray]:
+        """The groups of all stretches in a row, and the number of groups up to the end of each stretch.
 
-    def _align(self, stretches: list[str]) -> Iterator[Groups | None]:
-        a_lists = self.a.encode_batch(stretches, add_special_tokens=False)
+        A stretch has no groups if one tokenizer's tokens don't make up its text.
+        """
+        a_lists = [e.ids for e in self.a.encode_batch(stretches, add_special_tokens=False)]
         # the model adds a space, which takes the place of a leading one or is taken off again
         b_lists = self.b.encode([s[1:] if s[0] == " " else s for s in stretches], num_threads=1)
-        for text, encoding, b in zip(stretches, a_lists, b_lists):
-            a = encoding.ids
-            if text == " ":  # which leaves nothing to add a space to
-                b = [self.space]
-            elif text[0] != " " and b[:1] == [self.space]:
-                b = b[1:]
-            data = text.encode()
-            whole = b"".join(map(self.a_bytes.__getitem__, a)) == data and b"".join(map(self.b_bytes.__getitem__, b)) == data
-            yield common_groups(a, b, self.a_bytes, self.b_bytes) if whole else None
+        b_lists = [[self.space] if s == " " else b[1:] if s[0] != " " and b[:1] == [self.space] else b for s, b in zip(stretches, b_lists)]
+        if not self._make_up("".join(stretches), chain.from_iterable(a_lists), chain.from_iterable(b_lists)):
+            for n, stretch in enumerate(stretches):
+                if not self._make_up(stretch, a_lists[n], b_lists[n]):
+                    a_lists[n], b_lists[n] = [], []
+        a, b = (np.fromiter(chain.from_iterable(lists), np.int64) for lists in (a_lists, b_lists))
+        groups = Groups(a, b, *common_cuts(np.cumsum(self.a_sizes[a]).tolist(), np.cumsum(self.b_sizes[b]).tolist()))
+        return groups, np.searchsorted(groups.a_cuts, np.cumsum([*map(len, a_lists)]), "right")
+
+    def _make_up(self, text: str, a: Iterable[int], b: Iterable[int]) -> bool:
+        return b"".join(map(self.a_bytes.__getitem__, a)) == b"".join(map(self.b_bytes.__getitem__, b)) == text.encode()
+
+    def links(self, stretches: list[str]) -> list[Linked]:
+        """The links of each stretch; those of earlier calls are looked up."""
+        if len(self.known) > KEPT:
+            self.known.clear()
+        new = [s for s in stretches if s not in self.known]
+        for at in range(0, len(new), 4096):
+            self.known.update(zip(new[at : at + 4096], self._links(*self.align(new[at : at + 4096]))))
+        return [self.known[s] for s in stretches]
+
+    def _links(self, groups: Groups, ends: np.ndarray) -> Iterator[Linked]:
+        told, pairs = groups.notation(self.a_names, self.b_names), groups.links()
+        a, b = (np.append(0, cuts) for cuts in (groups.a_cuts, groups.b_cuts))
+        links = np.append(0, np.cumsum(np.diff(a) * np.diff(b)))
+        places = np.array([a, b, np.arange(len(a)), links])[:, np.append(0, ends)]
+        tokens = (places[0] + places[1]).tolist()
+        for sizes, begin, end, first, last in zip(np.diff(places).T.tolist(), tokens, tokens[1:], places[3].tolist(), places[3, 1:].tolist()):
+            yield Linked("".join(told[begin:end]), tuple(sizes), pairs[first:last])
 
     def stretches_of(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
         """The distinct stretches of all texts, and the number and text of every stretch in a row.
@@ -115,17 +167,13 @@ def _in_whole_texts(bad: np.ndarray, code: np.ndarray, owner: np.ndarray) -> tup
 
 def _links(texts: pa.Array, tools: Aligner) -> key_sums.Keyed:
     parts, code, owner = tools.stretches_of(texts)
-    told, pairs, sizes = [], [], []
-    for groups in tools.align(parts):
-        told.append(notation(groups or []))
-        pairs.append(np.array([a << 32 | b for left, right in groups or [] for a in left for b in right], np.int64))
-        sizes.append((sum(len(a) for a, _ in groups or []), sum(len(b) for _, b in groups or []), len(groups or []), len(pairs[-1])))
-    sizes = np.array(sizes, np.int64).reshape(-1, 4)
+    links = tools.links(parts)
+    sizes = np.array([part.sizes for part in links], np.int64).reshape(-1, 4)
     code, owner = _in_whole_texts(sizes[:, 2] == 0, code, owner)
     facts = {name: pa.array(key_sums.sums_by(owner, sizes[code, n], len(texts))) for n, name in enumerate(("n_a", "n_b", "n_groups", "n_links"))}
     cuts = np.searchsorted(owner, np.arange(len(texts) + 1)).tolist()
-    digests = [hashlib.sha256(";".join(map(told.__getitem__, code[a:b].tolist())).encode()).hexdigest() if a < b else "" for a, b in zip(cuts, cuts[1:])]
-    owner, pair = key_sums.spread(pairs, owner, code)
+    digests = [hashlib.sha256("".join([links[c].groups for c in code[a:b].tolist()])[:-1].encode()).hexdigest() if a < b else "" for a, b in zip(cuts, cuts[1:])]
+    owner, pair = key_sums.spread([part.pairs for part in links], owner, code)
     keys, code = np.unique(pair, return_inverse=True)
     return key_sums.Keyed(facts | {"groups_sha256": pa.array(digests, pa.string())}, pa.array(keys, pa.int64()), owner, code)
 
@@ -144,14 +192,16 @@ def alignments(docs: DataFrame, definition_path: str, model_path: str, id_column
     id_type = docs.schema[id_column].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tools = aligner(*shared.value)
         for batch in batches:
-            tools = aligner(*shared.value)
             parts, code, owner = tools.stretches_of(batch.column("text"))
-            groups = list(tools.align(parts))
-            code, owner = _in_whole_texts(np.array([g is None for g in groups], bool), code, owner)
+            groups, ends = tools.align(parts)
+            begins = np.append(0, ends[:-1])
+            code, owner = _in_whole_texts(begins == ends, code, owner)
+            a, b = (np.split(ids, cuts) for ids, cuts in ((groups.a, groups.a_cuts), (groups.b, groups.b_cuts)))
             rows: list[list[dict]] = [[] for _ in range(batch.num_rows)]
             for text, part in zip(owner.tolist(), code.tolist()):
-                rows[text] += [{"a": a, "b": b} for a, b in groups[part]]
+                rows[text] += [{"a": a[n], "b": b[n]} for n in range(begins[part], ends[part])]
             ids = pa.list_(pa.int32())
             yield pa.record_batch({"id": batch.column("id"), "groups": pa.array(rows, pa.list_(pa.struct({"a": ids, "b": ids})))})
 
@@ -164,8 +214,8 @@ def link_statistics(docs: DataFrame, definition_path: str, model_path: str, id_c
     A is a byte-level BPE with a JSON definition, B a sentencepiece model; both files are read
     where this is called. They encode the text after one space, with strings of special tokens
     as plain text. Columns: `id`; `n_a` and `n_b`, the numbers of tokens; `n_groups`; `n_links`,
-    the pairs of an A and a B token in one group; `groups_sha256`, a digest of the groups in the
-    `notation` of this module; `count_sum`, the sum over the links of the number of documents
+    the pairs of an A and a B token in one group; `groups_sha256`, a digest of the groups written
+    like `a1,a2|b1;a3|b2,b3` with decimal ids; `count_sum`, the sum over the links of the number of documents
     that link the same two ids; and `n_best`, the links for which this number is the highest of
     their A id in the whole corpus.
 
