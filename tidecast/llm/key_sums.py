@@ -49,12 +49,11 @@ def stretches(texts: Iterable[str], find: Callable[[str], list[str]]) -> tuple[l
     return list(known), np.concatenate([*codes, np.zeros(0, np.int64)]), np.repeat(np.arange(len(sizes)), sizes)
 
 
-def spread(lists: list[np.ndarray], owner: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Replace every part by the members of its list: their owners, and the members themselves."""
-    lengths = np.array([len(part) for part in lists], np.int64)
-    starts, many = (np.cumsum(lengths) - lengths)[code], lengths[code]
+def spread(members: np.ndarray, sizes: np.ndarray, owner: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Replace every part by its members, of which part n has `sizes[n]`: their owners, and the members themselves."""
+    starts, many = (np.cumsum(sizes) - sizes)[code], sizes[code]
     places = np.repeat(starts - (np.cumsum(many) - many), many) + np.arange(int(many.sum()))
-    return np.repeat(owner, many), np.concatenate([*lists, np.zeros(0, np.int64)])[places]
+    return np.repeat(owner, many), members[places]
 
 
 def sums_by(owner: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:

@@ -130,12 +130,13 @@ class Aligner:
 
     def links(self, stretches: list[str]) -> list[Linked]:
         """The links of each stretch; those of earlier calls are looked up."""
-        if len(self.known) > KEPT:
-            self.known.clear()
         new = [s for s in stretches if s not in self.known]
         for at in range(0, len(new), 4096):
             self.known.update(zip(new[at : at + 4096], self._links(*self.align(new[at : at + 4096]))))
-        return [self.known[s] for s in stretches]
+        found = [self.known[s] for s in stretches]
+        if len(self.known) > KEPT:
+            self.known = dict(zip(stretches, found))
+        return found
 
     def _links(self, groups: Groups, ends: np.ndarray) -> Iterator[Linked]:
         told, pairs = groups.notation(self.a_names, self.b_names), groups.links()
@@ -173,8 +174,12 @@ def _links(texts: pa.Array, tools: Aligner) -> key_sums.Keyed:
     facts = {name: pa.array(key_sums.sums_by(owner, sizes[code, n], len(texts))) for n, name in enumerate(("n_a", "n_b", "n_groups", "n_links"))}
     cuts = np.searchsorted(owner, np.arange(len(texts) + 1)).tolist()
     digests = [hashlib.sha256("".join([links[c].groups for c in code[a:b].tolist()])[:-1].encode()).hexdigest() if a < b else "" for a, b in zip(cuts, cuts[1:])]
-    owner, pair = key_sums.spread([part.pairs for part in links], owner, code)
-    keys, code = np.unique(pair, return_inverse=True)
+    # numbered before the stretches are repeated, which leaves fewer pairs to sort
+    keys, pairs = np.unique(np.concatenate([np.zeros(0, np.int64), *[part.pairs for part in links]]), return_inverse=True)
+    owner, code = key_sums.spread(pairs, sizes[:, 3], owner, code)
+    # a stretch of a text without tokens may leave a pair that no text links
+    used = np.bincount(code, minlength=len(keys)) > 0
+    keys, code = keys[used], (np.cumsum(used) - 1)[code]
     return key_sums.Keyed(facts | {"groups_sha256": pa.array(digests, pa.string())}, pa.array(keys, pa.int64()), owner, code)
 
 

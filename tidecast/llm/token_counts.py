@@ -11,7 +11,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import count
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -68,8 +68,9 @@ def _frequencies(texts: pa.Array, definition: str) -> key_sums.Keyed:
     texts = texts.fill_null("")
     parts, code, owner = key_sums.stretches((t.as_py() for t in texts), STRETCH.findall)
     known: dict[str, int] = defaultdict(count().__next__)
-    lists = [np.array([known[p] for p in cutter.of(part)], np.int64) for part in parts]
-    owner, code = key_sums.spread(lists, owner, code)
+    lists = [[known[p] for p in cutter.of(part)] for part in parts]
+    members, sizes = np.fromiter(chain.from_iterable(lists), np.int64), np.fromiter(map(len, lists), np.int64)
+    owner, code = key_sums.spread(members, sizes, owner, code)
     return key_sums.Keyed({"n_bytes": pa.compute.binary_length(texts).cast(pa.int64())}, pa.array(list(known), pa.string()), owner, code)
 
 
