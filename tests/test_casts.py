@@ -91,3 +91,15 @@ def test_casts_agree_with_plain_python_on_random_text(spark):
         wd = want_double(r.t)
         assert (r.d is None and wd is None) or (r.d is not None and wd is not None and r.d == pytest.approx(wd)), r.t
         assert r.dt == want_date(r.t), r.t
+
+
+@pytest.mark.parametrize("line,want", [
+    ("", [""]), (",", ["", ""]), (",a,,", ["", "a", "", ""]), ('"x, y",z,""', ["x, y", "z", ""]), ('a,"b,c', ["a", "b,c"]), ("ä,\"名, 前\"", ["ä", "名, 前"]),
+])
+def test_fields_of_a_line(spark, line, want):
+    assert spark.range(1).select(split_fields(F.lit(line))).first()[0] == want
+
+
+def test_long_fields(spark):
+    line = "x" * 200_000 + ',"' + "y," * 100_000 + '"'
+    assert spark.range(1).select(F.transform(split_fields(F.lit(line)), F.length)).first()[0] == [200_000, 200_000]

@@ -51,3 +51,8 @@ def test_decomposition_of_units_and_directions_adds_up(spark, sf0001):
         assert (part.trend - part.value.rolling(7, center=True).mean()).abs().max() < 1e-6
         assert abs(part.seasonal[:7].sum()) < 1e-9
         assert (part.trend + part.seasonal + part.resid - part.value).abs().max() < 1e-9
+
+
+def test_each_line_is_split_once(spark, sf0001):
+    text = plan(lq.typed_rows_of_table(spark, sf0001))
+    assert text.count("regexp_extract_all(") == 1

@@ -47,15 +47,25 @@ def lenient_date(text: Column | str) -> Column:
     return F.when(t.rlike(DATE_TEXT), F.try_to_date(ymd, "yyyy-MM-dd"))
 
 
-def rescued_json(year_text: Column, date_text: Column, line: Column, overflow: Column) -> Column:
+def rescued(hinted: dict[str, tuple[Column, Column]], line: Column, overflow: Column) -> Column:
     """JSON object of the raw values that failed their hinted type, or null when nothing failed.
 
-    Keys, in this order: ``year`` when the year text is present but not a whole number,
-    ``date`` when the date text is present but not a day, and ``_corrupt_record`` with the
-    whole line when it has more fields than its header.
+    ``hinted`` gives for each hinted column its raw text and what the cast made of it. Keys
+    follow that order: a column whose text is present but whose value is null, then
+    ``_corrupt_record`` with the whole line when it has more fields than its header.
     """
-    bad_year = F.when(year_text.isNotNull() & lenient_int(year_text).isNull(), year_text)
-    bad_date = F.when(date_text.isNotNull() & lenient_date(date_text).isNull(), date_text)
-    corrupt = F.when(overflow, line)
-    doc = F.to_json(F.struct(bad_year.alias("year"), bad_date.alias("date"), corrupt.alias("_corrupt_record")))
-    return F.when(bad_year.isNotNull() | bad_date.isNotNull() | corrupt.isNotNull(), doc)
+    failed = {name: F.when(text.isNotNull() & value.isNull(), text) for name, (text, value) in hinted.items()}
+    failed["_corrupt_record"] = F.when(overflow, line)
+    doc = F.to_json(F.struct(*[value.alias(name) for name, value in failed.items()]))
+    return F.when(F.coalesce(*failed.values()).isNotNull(), doc)
+
+
+def rescued_json(year_text: Column, date_text: Column, line: Column, overflow: Column) -> Column:
+    """:func:`rescued` for the load's two hints, ``year`` as a whole number and ``date`` as a day."""
+    return rescued({"year": (year_text, lenient_int(year_text)), "date": (date_text, lenient_date(date_text))}, line, overflow)
+
+
+def lenient_cast(text: Column, data_type: str) -> Column:
+    """The text as ``data_type``: the lenient rules for int, double and date, plain text as it is, else Spark's own cast of the trimmed text."""
+    rules = {"int": lenient_int, "double": lenient_double, "date": lenient_date, "string": lambda t: t}
+    return rules[data_type](text) if data_type in rules else F.trim(text).try_cast(data_type)

@@ -1,9 +1,8 @@
 """Splitting delimited lines (comma by default) into fields with JVM expressions.
 
 Extract files enclose a field in double quotes when it holds a comma, and no field
-holds a double quote itself. Under that rule a comma separates two fields exactly
-when an even number of quotes follows it on the line, which one regular
-expression can test, so lines are split without leaving the JVM.
+holds a double quote itself. One pass over the line finds its fields: each is a run of
+quoted stretches and of characters that neither separate nor quote.
 """
 
 from __future__ import annotations
@@ -13,31 +12,24 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A whole field wrapped in double quotes
-QUOTED = r'^"(.*)"$'
-
-
-def separator(sep: str = ",") -> str:
-    """A separator followed by an even number of double quotes up to the end of the line."""
-    return re.escape(sep) + r'(?=(?:[^"]*"[^"]*")*[^"]*$)'
-
 
 def split_fields(line: Column, sep: str = ",") -> Column:
-    """The raw fields of a line as ``array<string>``, enclosing quotes removed, nothing trimmed."""
-    return F.transform(F.split(line, separator(sep), -1), lambda f: F.regexp_replace(f, QUOTED, "$1"))
+    """The raw fields of a line as ``array<string>``, enclosing quotes removed, nothing trimmed.
+
+    A quote that is never closed reaches to the end of the line.
+    """
+    mark = re.escape(sep)
+    field = mark + rf'((?:[^"{mark}]++|"[^"]*+"?+)*+)'
+    # every field then begins with a separator, the first one too
+    found = F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(field), F.lit(1))
+    return F.transform(found, lambda f: F.btrim(f, F.lit('"')))
 
 
 def field_count(line: Column, sep: str = ",") -> Column:
-    """The number of fields on a line: one more than its separators outside quotes."""
-    return F.size(F.split(F.regexp_replace(line, r'"[^"]*"', ""), re.escape(sep), -1))
+    """The number of fields on a line."""
+    return F.size(split_fields(line, sep))
 
 
 def header_names(header: Column, sep: str = ",") -> Column:
-    """Column names of a header line, trimmed, as ``array<string>``."""
-    return F.transform(split_fields(header, sep), lambda f: F.trim(f))
-
-
-def bound_field(fields: Column, names: Column, name: str) -> Column:
-    """The raw text of the field named ``name`` by the header, null when absent or empty."""
-    pos = F.array_position(names, F.lit(name))
-    return F.when(pos > 0, F.nullif(F.try_element_at(fields, pos.cast("int")), F.lit("")))
+    """Column names of a header line as ``array<string>``, trimmed and in lower case."""
+    return F.transform(split_fields(header, sep), lambda f: F.lower(F.trim(f)))

@@ -10,12 +10,13 @@ is bound to the header of its own file by name:
    written to scratch storage: places depend on how Spark packs files into tasks, so
    the passes that follow must read the same ones;
 2. the header of each file is its first line, found with a partial aggregate
-   (``min_by`` per file), which shrinks to one row per file before any shuffle;
-3. the header table (one short row per file) is materialised with ``checkpoint()``
-   and counted; up to ``BROADCAST_FILES`` files it is broadcast to the lines, so
-   the lines are never shuffled, and beyond that the join falls back to a
-   sort-merge join whose skewed files adaptive execution splits;
-4. fields are split and typed with JVM expressions only.
+   (``min_by`` per file), which shrinks to one row per file before any shuffle. Where
+   each wanted column stands is worked out there, once a file. A load may meet files
+   without a header; their fields are bound by position;
+3. the header table (one short row per file) is written to scratch storage, so that its
+   size is known: Spark broadcasts it to the lines while it is small, and sorts and
+   merges beyond that, splitting skewed files;
+4. each line is split once and its fields are typed with JVM expressions only.
 
 The same binding works for a table of lines (file, line number, text) and for a
 stream's micro-batch, so batch reads, the streaming load and the quality reports
@@ -30,9 +31,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidecast.functions.casts import lenient_date, lenient_double, lenient_int, rescued_json
-from tidecast.functions.csvtext import bound_field, field_count, header_names, split_fields
-from tidecast.session import checkpoint_root, scratch_dir
+from tidecast.functions.casts import lenient_cast, lenient_date, lenient_double, lenient_int, rescued, rescued_json
+from tidecast.functions.csvtext import header_names, split_fields
+from tidecast.session import scratch_dir
 
 # The eight columns of a sales extract, in their standard order
 SALES_COLUMNS = ["year", "date", "unit", "store", "direction", "product", "sales", "sales_qty"]
@@ -58,8 +59,8 @@ SALES_TABLE_COLUMNS = SALES_TABLE_SCHEMA.fieldNames()
 FILE = "source_file"
 POS = "_pos"
 LINE = "_line"
-# Most files whose header table is broadcast to the lines (one short row per file)
-BROADCAST_FILES = 200_000
+# Columns that a first line must name to be a header, where files without one may occur
+HEADER_MARKS = ("date", "sales_qty")
 
 
 def raw(name: str) -> str:
@@ -103,23 +104,32 @@ def lines_of_table(landing_lines: DataFrame, landing_files: DataFrame) -> DataFr
     )
 
 
-def file_headers(lines: DataFrame, *extra: Column) -> DataFrame:
-    """One row per file: its first line as ``header``, that line's place, and any ``extra`` aggregates."""
-    return lines.groupBy(FILE).agg(
-        F.min_by(F.col(LINE), F.col(POS)).alias("header"), F.min(POS).alias("_header_pos"), *extra
-    )
+def file_headers(lines: DataFrame, *extra: Column, sep: str = ",", marks: Sequence[str] = ()) -> DataFrame:
+    """One row per file: ``header``, its first line, that line's place, its column ``_names`` and any ``extra`` aggregates.
+
+    Names are in lower case, so their spelling doesn't matter. With ``marks``, a first line that
+    doesn't name all of them is data: ``header`` and its place are null, and the names are the
+    standard ones.
+    """
+    found = lines.groupBy(FILE).agg(F.min_by(F.col(LINE), F.col(POS)).alias("header"), F.min(POS).alias("_header_pos"), *extra)
+    found = found.withColumn("_names", header_names(F.col("header"), sep))
+    is_header = F.size(F.array_intersect("_names", F.array(*map(F.lit, marks)))) == len(marks) if marks else F.lit(True)
+    return found.withColumns({
+        "header": F.when(is_header, F.col("header")), "_header_pos": F.when(is_header, F.col("_header_pos")),
+        "_names": F.when(is_header, F.col("_names")).otherwise(F.array(*map(F.lit, SALES_COLUMNS))),
+    })
 
 
-def materialised_headers(lines: DataFrame) -> DataFrame:
-    """:func:`file_headers` written to the shared checkpoint folder, so later joins and counts reuse it."""
-    checkpoint_root(lines.sparkSession)
-    return file_headers(lines).checkpoint()
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written below the shared scratch folder and read back; later joins and counts reuse it and know its size."""
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def join_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Lines joined to their file's header: broadcast while the file count is within bounds, else a shuffle join."""
-    small = headers.count() <= BROADCAST_FILES
-    return lines.join(F.broadcast(headers) if small else headers, FILE)
+def materialised_headers(lines: DataFrame, sep: str = ",") -> DataFrame:
+    """:func:`file_headers`, written once."""
+    return written(file_headers(lines, sep=sep), "headers")
 
 
 def bind(lines: DataFrame, names: Sequence[str] = SALES_COLUMNS, headers: DataFrame | None = None, sep: str = ",") -> DataFrame:
@@ -127,19 +137,20 @@ def bind(lines: DataFrame, names: Sequence[str] = SALES_COLUMNS, headers: DataFr
 
     Keeps every column of ``lines`` and adds ``header``, the raw text of each named
     field (null when the file lacks the column or the field is empty), and
-    ``_overflow``, true when the line has more fields than its header. Line one of each
+    ``_overflow``, true when the line has more fields than its header. The header of each
     file and lines holding only blanks are not data lines.
     """
-    headers = materialised_headers(lines) if headers is None else headers
-    joined = join_headers(lines, headers)
-    data = joined.where((F.col(POS) != F.col("_header_pos")) & (F.trim(F.col(LINE)) != ""))
-    fields = split_fields(F.col(LINE), sep)
-    hdr = header_names(F.col("header"), sep)
+    headers = materialised_headers(lines, sep) if headers is None else headers
+    places = F.array(*[F.array_position("_names", n).cast("int") for n in names])
+    heads = headers.select(FILE, "header", "_header_pos", F.size("_names").alias("_width"), places.alias("_places"))
+    data = lines.join(heads, FILE).where((F.col("_header_pos").isNull() | (F.col(POS) != F.col("_header_pos"))) & (F.trim(F.col(LINE)) != ""))
+    # a column that later expressions refer to several times is computed once
+    data = data.withColumn("_fields", split_fields(F.col(LINE), sep))
     return data.select(
         *[c for c in lines.columns],
         "header",
-        *[bound_field(fields, hdr, n).alias(raw(n)) for n in names],
-        (field_count(F.col(LINE), sep) > F.size(hdr)).alias("_overflow"),
+        *[F.nullif(F.get("_fields", F.get("_places", F.lit(i)) - 1), F.lit("")).alias(raw(n)) for i, n in enumerate(names)],
+        (F.size("_fields") > F.col("_width")).alias("_overflow"),
     )
 
 
@@ -164,13 +175,13 @@ def typed_rows(bound: DataFrame, receipt_time: Column | None = None, extra: Iter
     return bound.select(*typed_columns(clock, extra))
 
 
-def discover_columns(headers: DataFrame, known: Sequence[str] = SALES_COLUMNS, order: Sequence[str] = (FILE,), sep: str = ",") -> list[str]:
+def discover_columns(headers: DataFrame, known: Sequence[str] = SALES_COLUMNS, order: Sequence[str] = (FILE,)) -> list[str]:
     """Column names of ``known`` followed by every other header name, in the order first seen.
 
     ``order`` names the columns of ``headers`` that define "first seen" (for example the
     file's arrival time, then its path). Only distinct new names reach the driver.
     """
-    names = headers.select(*order, F.posexplode(header_names(F.col("header"), sep)).alias("_i", "name"))
+    names = headers.select(*order, F.posexplode("_names").alias("_i", "name"))
     new = names.where(~F.col("name").isin(list(known)) & (F.col("name") != ""))
     first = new.groupBy("name").agg(F.min(F.struct(*order, "_i")).alias("_first"))
     extra = [r["name"] for r in first.orderBy("_first").select("name").collect()]
@@ -188,26 +199,27 @@ def read_landing_as_strings(spark: SparkSession, landing_dir: str, sep: str = ",
     Fields are separated by ``sep``; a field holding the separator is enclosed in double quotes.
     """
     lines = text_lines(spark, landing_dir)
-    headers = materialised_headers(lines)
-    names = discover_columns(headers, sep=sep)
+    headers = materialised_headers(lines, sep)
+    names = discover_columns(headers)
     bound = bind(lines, names, headers, sep)
     return bound.select(*[F.col(raw(n)).alias(n) for n in names])
 
 
 def read_with_hints(spark: SparkSession, landing_dir: str, hints: str = "year INT, date DATE") -> DataFrame:
-    """Data lines with only the hinted columns typed; other columns stay text and failed hints are rescued."""
-    hinted = {f.name: f.dataType for f in T.StructType.fromDDL(hints).fields}
+    """Data lines with the hinted columns typed; other columns stay text.
+
+    A hinted value is either converted or, where its text doesn't fit the type, kept under the
+    column's name in ``_rescued_data``; so is a whole line that has more fields than its header.
+    A hinted column that no file has is null.
+    """
+    hinted = {f.name.lower(): f.dataType.simpleString() for f in T.StructType.fromDDL(hints).fields}
     lines = text_lines(spark, landing_dir)
     headers = materialised_headers(lines)
     names = discover_columns(headers)
-    bound = bind(lines, names, headers)
-    cast = {"int": lenient_int, "date": lenient_date, "double": lenient_double}
-    cols = []
-    for n in names:
-        dtype = hinted.get(n)
-        cols.append((cast[dtype.simpleString()](F.col(raw(n))) if dtype is not None else F.col(raw(n))).alias(n))
-    rescued = rescued_json(F.col(raw("year")), F.col(raw("date")), F.col(LINE), F.col("_overflow"))
-    return bound.select(*cols, rescued.alias("_rescued_data"))
+    names += [n for n in hinted if n not in names]
+    typed = bind(lines, names, headers).withColumns({n: lenient_cast(F.col(raw(n)), t) for n, t in hinted.items()})
+    failed = rescued({n: (F.col(raw(n)), F.col(n)) for n in hinted}, F.col(LINE), F.col("_overflow"))
+    return typed.select(*[n if n in hinted else F.col(raw(n)).alias(n) for n in names], failed.alias("_rescued_data"))
 
 
 def read_declared(spark: SparkSession, landing_dir: str) -> DataFrame:

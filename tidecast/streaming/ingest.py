@@ -5,7 +5,9 @@ has not seen, and records them in its checkpoint, so a restart loads only new
 files; a file copied under another name is a new file. Each micro-batch is typed
 in ``foreachBatch``:
 
-* its lines are bound to their own file's header by name (:mod:`tidecast.sources.landing`);
+* its lines are bound to their own file's header by name (:mod:`tidecast.sources.landing`).
+  Names match in any case, and a file whose first line names no date and quantity has no
+  header: its fields are bound by position, so an odd file never blocks the others;
 * header names the table does not know yet become new nullable text columns,
   recorded in the table schema before any row carrying them is visible;
 * the typed rows are appended as one commit named after the stream and the batch
@@ -85,17 +87,14 @@ def start_ingest(spark: SparkSession, landing_dir: str, table_path: str, checkpo
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         lines = L.lines_of_scan(batch, "_modified")
-        headers = L.file_headers(lines, F.max("_modified").alias("_modified")).persist()
-        try:
-            known = source_columns(tables.table_schema(session, table_path))
-            names = L.discover_columns(headers, known, order=("_modified", L.FILE)) if evolve else L.SALES_COLUMNS
-            extra = names[len(L.SALES_COLUMNS):]
-            typed = L.typed_rows(L.bind(lines.drop("_modified"), names, headers.drop("_modified")), F.lit(clock), extra)
-            typed = typed.withColumn(LOAD_RUN, F.lit(run_id).cast("bigint"))
-            out = typed.select(*L.SALES_TABLE_COLUMNS, LOAD_RUN, *extra)
-            tables.append_commit(out, table_path, f"{tag}-{batch_id:012d}")
-        finally:
-            headers.unpersist()
+        headers = L.written(L.file_headers(lines, F.max("_modified").alias("_modified"), marks=L.HEADER_MARKS), "headers")
+        known = source_columns(tables.table_schema(session, table_path))
+        names = L.discover_columns(headers, known, order=("_modified", L.FILE)) if evolve else L.SALES_COLUMNS
+        extra = names[len(L.SALES_COLUMNS):]
+        typed = L.typed_rows(L.bind(lines.drop("_modified"), names, headers), F.lit(clock), extra)
+        typed = typed.withColumn(LOAD_RUN, F.lit(run_id).cast("bigint"))
+        out = typed.select(*L.SALES_TABLE_COLUMNS, LOAD_RUN, *extra)
+        tables.append_commit(out, table_path, f"{tag}-{batch_id:012d}")
 
     writer = stream.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
     return writer.trigger(availableNow=True).start()
