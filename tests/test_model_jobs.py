@@ -131,3 +131,25 @@ def test_products_are_forecast_past_the_common_end(spark, tmp_path):
     assert {k: (len(v), v[0].status) for k, v in out.items()} == {"sold": (6, "ok"), "new": (6, "short"), "steady": (6, "constant"), None: (6, "ok")}
     assert all(r.date == start + dt.timedelta(days=89 + r.step) for v in out.values() for r in v)
     assert all((r["mean"] is not None) == (r.status == "ok") for v in out.values() for r in v)
+
+
+def test_seasonal_search_scores_every_order(spark):
+    """On made-up days with a weekly rhythm, each order scores as when it is fitted alone, and a flat series fails without an error."""
+    import datetime as dt
+
+    import numpy as np
+
+    from tidecast.operators import models as M
+
+    rng = np.random.default_rng(5)
+    noise = rng.normal(size=220)
+    values = 50 + 10 * np.sin(np.arange(220) * 2 * np.pi / 7) + np.cumsum(noise) * 0.3 + noise
+    rows = [("a", dt.date(2024, 1, 1) + dt.timedelta(i), float(v)) for i, v in enumerate(values)]
+    rows += [("flat", d, 1.0) for _, d, _ in rows]
+    series = spark.createDataFrame(rows, "key string, date date, value double")
+    found = {(r.key, r.seasonal_p, r.seasonal_d, r.seasonal_q): r for r in M.seasonal_search(series, ["key"], p_values=range(2), q_values=range(2)).collect()}
+    assert len(found) == 16
+    assert all((r.aic is None) == (key[0] == "flat") == (r.status != "ok") for key, r in found.items())
+    alone = M.fit_model(series.where("key = 'a'"), ["key"], (0, 1, 2), (0, 1, 1, 7)).first()
+    assert abs(found["a", 0, 1, 1].aic - alone.aic) < 1e-3 * abs(alone.aic)
+    assert abs(alone.bic - (alone.aic - 8 + 4 * np.log(220 - 8))) < 1e-6

@@ -138,3 +138,59 @@ def test_semicolon_separated_extracts(spark, place):
     write(f"{landing}/s", "semi.csv", ["year;date;store;product", '2021;2021-01-01;007;"P; with semicolon"'])
     rows = read_landing_as_strings(spark, landing, sep=";").collect()
     assert [(r.year, r.store, r.product) for r in rows] == [("2021", "007", "P; with semicolon")]
+
+
+def test_extracts_without_a_header_or_with_another_spelling(spark, place):
+    root, landing, table = place
+    write(f"{landing}/a", "upper.csv", [HEADER.upper(), *FIRST[1:]])
+    write(f"{landing}/a", "bare.csv", SECOND[1:])
+    write(f"{landing}/a", "mixed.csv", ["Store,Date,SALES_QTY,Region", "007,2021-01-05,3,north"])
+    write(f"{landing}/a", "odd.csv", ["not a table at all", "", "x"])
+    write(f"{landing}/a", "empty.csv", [])
+    I.ingest(spark, landing, table, f"{root}/ck/load", run_id=1)
+    rows = I.read_sales_table(spark, table)
+    assert rows.columns == [*I.BASE_COLUMNS, "region"]
+    named = {}
+    for r in rows.collect():
+        named.setdefault(r.source_file.rsplit("/", 1)[1], []).append((r.year, str(r.date), r.store, r["product"], r.sales_qty, r.region))
+    assert sorted(named["upper.csv"]) == [(2021, "2021-01-01", "S1", "P1", 1, None), (2021, "2021-01-01", "S2", "P2", 2, None), (2021, "2021-01-02", "S1", "P1", 4, None)]
+    assert sorted(named["bare.csv"]) == [(2021, "2021-01-01", "S1", "P1", 1, None), (2021, "2021-01-03", "S3", "P1", -1, None)]
+    assert named["mixed.csv"] == [(None, "2021-01-05", "007", None, 3, "north")]
+    assert len(named["odd.csv"]) == 2 and "empty.csv" not in named
+
+
+def test_archive_by_sql(spark, place):
+    from tidecast.streaming.sql import archive_by_sql
+
+    root, landing, _ = place
+    archive = f"{root}/archive"
+
+    def run(**options):
+        archive_by_sql(spark, landing, archive, f"{root}/ck/archive", **options)
+        return tables.read_append_table(spark, archive)
+
+    write(f"{landing}/a", "first.csv", FIRST)
+    assert run().count() == 3
+    assert run().count() == 3
+    write(f"{landing}/b", "third.csv", THIRD)
+    rows = run()
+    assert rows.columns == [*HEADER.split(","), "ingestion_date", "ingestion_file", "channel"]
+    assert sorted((r.year, r.store, r.channel or "") for r in rows.collect()) == [
+        ("2021", "S1", ""), ("2021", "S1", ""), ("2021", "S1", ""), ("2021", "S1", "phone"), ("2021", "S2", ""), ("20x1", "007", "web")]
+    assert {r.ingestion_file.rsplit("/", 1)[1] for r in rows.collect()} == {"first.csv", "third.csv"}
+    write(f"{landing}/c", "second.csv", SECOND)
+    assert run(query="SELECT upper(store) AS store FROM lines WHERE sales_qty < 0", view="lines").count() == 7
+
+
+def test_hints_on_any_column_convert_or_rescue(spark, place):
+    from tidecast.sources.landing import read_with_hints
+
+    _, landing, _ = place
+    write(f"{landing}/h", "h.csv", [HEADER, "2021,2021-01-01,U,7,D,P,n/a,3.7", "20x1,2021-02-30,U,x,D,P,1e2,", "2021,2021-01-01,U,7,D,P,1,2,3"])
+    rows = read_with_hints(spark, landing, "year INT, date DATE, sales DOUBLE, sales_qty DOUBLE, store BIGINT, unit STRING, gone INT").collect()
+    got = sorted(((r.year, r.sales, r.sales_qty, r.store, r.unit, r.gone, r._rescued_data) for r in rows), key=str)
+    assert got == [
+        (2021, 1.0, 2.0, 7, "U", None, '{"_corrupt_record":"2021,2021-01-01,U,7,D,P,1,2,3"}'),
+        (2021, None, 3.7, 7, "U", None, '{"sales":"n/a"}'),
+        (None, 100.0, None, None, "U", None, '{"year":"20x1","date":"2021-02-30","store":"x"}'),
+    ]

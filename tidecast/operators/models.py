@@ -115,6 +115,16 @@ def order_search(series: DataFrame, keys: Sequence[str] = (), p_values: Sequence
     return found if models else scores_of(found, keys)
 
 
+def seasonal_search(series: DataFrame, keys: Sequence[str] = (), order: tuple[int, int, int] = (0, 1, 2), period: int = 7,
+                    p_values: Sequence[int] = range(3), d_values: Sequence[int] = range(2), q_values: Sequence[int] = range(3), starts: int = 6) -> DataFrame:
+    """Fit ``order`` with every seasonal order (P, D, Q, ``period``): one model per series and order, failed ones with a reason in ``status``.
+
+    Scores compare only between orders of equal D, as differencing changes the series.
+    """
+    orders = [kernel.Order(*order, p, d, q, period) for p in p_values for d in d_values for q in q_values]
+    return _best(_fit_all(gathered(series, keys), keys, orders, starts), keys).select(*keys, "fit.*")
+
+
 def scores_of(search: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The score columns of an order search that kept its models."""
     return search.select(*keys, *SCORES)

@@ -97,3 +97,24 @@ def to_series_of_all(features: DataFrame, keys: Sequence[str], value: str = "lag
 def order_by_date(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Rows sorted by series and date, nulls first; only as a last step, since windows sort on their own."""
     return df.orderBy(*[F.col(k).asc_nulls_first() for k in keys], F.col("date").asc_nulls_first())
+
+
+def year_to_date(totals: DataFrame, keys: Sequence[str] = (), value: str = "grouped_sales") -> DataFrame:
+    """Daily totals with ``year_to_date``, the sum since 1 January, and ``previous_year_to_date``, that of the year before at the same day.
+
+    The year before counts up to the same month and day, whether or not that day has a row; a
+    29 February thus first counts on 1 March of the next year. Both ignore nulls, and are null
+    where there is nothing to sum and for a null date. Each row is also handed to the next year,
+    so one window of at most two years' days does both.
+    """
+    day = F.date_format("date", "MMdd")
+    own = totals.select(*keys, "date", F.year("date").alias("_year"), day.alias("_day"), F.col(value), F.col(value).alias("_now"), F.lit(None).cast("bigint").alias("_before"))
+    handed = totals.where(F.col("date").isNotNull()).select(
+        *keys, F.lit(None).cast("date").alias("date"), (F.year("date") + 1).alias("_year"), day.alias("_day"), F.col(value), F.lit(None).cast("bigint").alias("_now"), F.col(value).alias("_before"), F.lit(True).alias("_handed"))
+    so_far = Window.partitionBy(*keys, "_year").orderBy("_day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    dated = F.col("date").isNotNull()
+    summed = own.withColumn("_handed", F.lit(False)).unionByName(handed).withColumns({
+        "year_to_date": F.sum("_now").over(so_far), "previous_year_to_date": F.sum("_before").over(so_far),
+    })
+    return summed.where(~F.col("_handed")).select(
+        *keys, "date", value, *[F.when(dated, F.col(c)).alias(c) for c in ("year_to_date", "previous_year_to_date")])

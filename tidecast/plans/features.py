@@ -62,6 +62,11 @@ def daily_totals_calendar_filled(spark: SparkSession, folder: str) -> DataFrame:
     return daily.calendar_filled(sales_history(spark, folder), STORE)
 
 
+def year_to_date_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily quantity in date order, with the running total of the year and that of the year before at the same day."""
+    return windows.order_by_date(windows.year_to_date(daily.daily_totals(sales_history(spark, folder))))
+
+
 def strict_seven_row_sum(spark: SparkSession, folder: str) -> DataFrame:
     """Seven-row sum of daily totals, null unless seven present values exist."""
     totals = daily.daily_totals(sales_history(spark, folder))
@@ -250,3 +255,13 @@ DECOMPOSE_BY_STORE_SQL = _decompose_sql(
 )
 
 STORE_ROWS_PROJECTION_SQL = "SELECT date, sales_qty FROM sales_history WHERE store = '0000007'"
+
+YEAR_TO_DATE_SQL = """
+WITH totals AS (SELECT date, sum(sales_qty)::BIGINT AS grouped_sales FROM sales_history GROUP BY date)
+SELECT t.date, t.grouped_sales,
+       (SELECT sum(s.grouped_sales)::BIGINT FROM totals s WHERE year(s.date) = year(t.date) AND s.date <= t.date) AS year_to_date,
+       (SELECT sum(s.grouped_sales)::BIGINT FROM totals s WHERE year(s.date) = year(t.date) - 1
+          AND (month(s.date), day(s.date)) <= (month(t.date), day(t.date))) AS previous_year_to_date
+FROM totals t
+ORDER BY t.date NULLS FIRST
+"""

@@ -75,6 +75,12 @@ def unit_root_test_differenced_target(spark: SparkSession, folder: str) -> DataF
     return M.unit_root_test(diffed.select("date", F.col("diff").alias("value")))
 
 
+def seasonal_order_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of the weekly seasonal orders (0,1,2)(P,D,Q,7), P and Q in 0..2 and D in 0..1, on the daily totals of the whole business."""
+    found = M.seasonal_search(calendar_series(sales_history(spark, folder), ()), (), FINAL_ORDER)
+    return persist(found.select("seasonal_p", "seasonal_d", "seasonal_q", "aic", "bic", "status"), "scores")
+
+
 # ---------------------------------------------------------------- many series
 
 

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,13 +34,13 @@ def _versions(spark: SparkSession, path: str, prefix: str) -> list[str]:
     return sorted(n for n in fs.list_names(spark, path) if n.startswith(prefix) and not n.startswith("_"))
 
 
-def commit_folder(df: DataFrame, target: str, parent: str) -> bool:
+def commit_folder(df: DataFrame, target: str, parent: str, partition_by: Sequence[str] = ()) -> bool:
     """Write ``df`` as Parquet and publish it at ``target`` in one rename; false if ``target`` already existed."""
     spark = df.sparkSession
     if fs.exists(spark, target):
         return False
     staging = f"{parent}/_staging/{uuid.uuid4().hex}"
-    df.write.parquet(staging)
+    df.write.partitionBy(*partition_by).parquet(staging)
     if fs.rename(spark, staging, target):
         return True
     fs.delete(spark, staging)
@@ -60,7 +61,7 @@ def has_version(spark: SparkSession, path: str, version: int) -> bool:
     return fs.exists(spark, f"{path}/v{version:012d}")
 
 
-def write_snapshot(df: DataFrame, path: str, version: int | None = None) -> int:
+def write_snapshot(df: DataFrame, path: str, version: int | None = None, partition_by: Sequence[str] = ()) -> int:
     """Publish ``df`` as a version of the snapshot table at ``path`` and return its number.
 
     Without ``version`` the next number is taken. Passing a version derived from the
@@ -69,7 +70,7 @@ def write_snapshot(df: DataFrame, path: str, version: int | None = None) -> int:
     spark = df.sparkSession
     if version is None:
         version = latest_version(spark, path) + 1
-    commit_folder(df, f"{path}/v{version:012d}", path)
+    commit_folder(df, f"{path}/v{version:012d}", path, partition_by)
     return version
 
 

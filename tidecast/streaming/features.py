@@ -46,7 +46,8 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_STORE_CONF, ROCKSDB)
 
 
-def _run(query: StreamingQuery, timeout: float | None) -> None:
+def run_to_end(query: StreamingQuery, timeout: float | None) -> None:
+    """Wait until the query has processed what was available; raises its error, or if it takes longer than ``timeout`` seconds."""
     query.awaitTermination(timeout)
     if query.exception() is not None:
         raise query.exception()
@@ -63,7 +64,7 @@ def deliver_rows(spark: SparkSession, table_path: str, sink_path: str, checkpoin
         tables.append_commit(batch, sink_path, f"b{batch_id:012d}")
 
     q = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    _run(q, timeout)
+    run_to_end(q, timeout)
 
 
 def _version(spark: SparkSession, path: str, version: int) -> DataFrame | None:
@@ -112,4 +113,4 @@ def refresh_totals(spark: SparkSession, table_path: str, totals_path: str, check
             changed.unpersist()
 
     writer = totals.writeStream.outputMode(mode).foreachBatch(publish).option("checkpointLocation", checkpoint)
-    _run(writer.trigger(availableNow=True).start(), timeout)
+    run_to_end(writer.trigger(availableNow=True).start(), timeout)
