@@ -194,3 +194,61 @@ def test_hints_on_any_column_convert_or_rescue(spark, place):
         (2021, None, 3.7, 7, "U", None, '{"sales":"n/a"}'),
         (None, 100.0, None, None, "U", None, '{"year":"20x1","date":"2021-02-30","store":"x"}'),
     ]
+
+
+def test_untouched_series_keep_their_files(spark, place):
+    root, landing, table = place
+
+    def load(n, lines):
+        write(f"{landing}/{n}", f"f{n}.csv", [HEADER, *lines])
+        I.ingest(spark, landing, table, f"{root}/ck/load", run_id=n)
+        SF.refresh_totals(spark, table, f"{root}/totals", f"{root}/ck/totals", ["store"], "update", f"{root}/features")
+        return [{r.store: r.file for r in tables.read_snapshot(spark, f"{root}/{t}").selectExpr("store", "input_file_name() as file").collect()} for t in ("totals", "features")]
+
+    first = load(1, [f"2021,2021-01-0{d},U,S{i},D,P,1,{i}" for i in range(40) for d in (1, 2)])
+    second = load(2, ["2021,2020-12-31,U,S7,D,P,1,5", "2021,2021-01-01,U,S7,D,P,1,5"])
+    for old, new in zip(first, second):
+        moved = {store for store in new if new[store] != old[store]}
+        assert "S7" in moved and len(moved) < 10
+        assert all(old[store] == old["S7"] for store in moved)
+    rows = I.read_sales_table(spark, table)
+    got = tables.read_snapshot(spark, f"{root}/features")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, gold_features(rows, ["store"]).select(got.columns).collect()))
+
+
+def test_a_missing_version_is_an_error_and_loses_nothing(spark, place):
+    root, landing, table = place
+    write(f"{landing}/a", "first.csv", FIRST)
+    I.ingest(spark, landing, table, f"{root}/ck/load", run_id=1)
+    SF.refresh_totals(spark, table, f"{root}/totals", f"{root}/ck/totals", ["store"], "update")
+    os.rename(f"{root}/totals", f"{root}/mislaid")
+    write(f"{landing}/b", "second.csv", SECOND)
+    I.ingest(spark, landing, table, f"{root}/ck/load", run_id=2)
+    with pytest.raises(Exception, match="is missing"):
+        SF.refresh_totals(spark, table, f"{root}/totals", f"{root}/ck/totals", ["store"], "update")
+    os.rename(f"{root}/mislaid", f"{root}/totals")
+    SF.refresh_totals(spark, table, f"{root}/totals", f"{root}/ck/totals", ["store"], "update")
+    want = I.read_sales_table(spark, table).groupBy("store", "date").sum("sales_qty")
+    assert sorted(map(tuple, tables.read_snapshot(spark, f"{root}/totals").collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_of_two_writers_the_later_takes_the_next_version(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "table")
+    tables.replace_table(spark.range(1), path)
+    # the other writer has committed since this one looked at the table
+    look, stale = tables.latest_version, iter([0])
+    monkeypatch.setattr(tables, "latest_version", lambda *args: next(stale, look(*args)))
+    assert tables.replace_table(spark.range(2), path) == 2
+    assert [tables.read_snapshot(spark, path, v).count() for v in (1, 2)] == [1, 2]
+
+
+def test_renaming_never_replaces_a_folder(spark, tmp_path):
+    from tidecast.sinks import fs
+
+    for name in ("a", "b"):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / name).write_text(name)
+    assert not fs.rename(spark, str(tmp_path / "a"), str(tmp_path / "b"))
+    assert sorted(p.name for p in (tmp_path / "b").iterdir()) == ["b"]
+    assert fs.rename(spark, str(tmp_path / "a"), str(tmp_path / "c"))
+    assert [p.name for p in (tmp_path / "c").iterdir()] == ["a"]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -22,12 +23,22 @@ def mkdirs(spark: SparkSession, path: str) -> None:
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    """Move ``src`` to ``dst``; false when ``dst`` exists. Atomic for a folder on HDFS and local disks."""
+    """Move ``src`` to ``dst``; false when ``dst`` exists. Atomic for a folder on HDFS and local disks.
+
+    The file system itself refuses an existing target, so of two writers only one succeeds.
+    """
+    jvm = spark.sparkContext._jvm
     fs, s = _fs(spark, src)
     _, d = _fs(spark, dst)
-    if fs.exists(d):
-        return False
-    return bool(fs.rename(s, d))
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    no_options = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    try:
+        context.rename(s, d, no_options)
+    except Py4JJavaError as error:
+        if fs.exists(d):
+            return False
+        raise error
+    return True
 
 
 def delete(spark: SparkSession, path: str) -> None:

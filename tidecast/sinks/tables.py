@@ -10,6 +10,8 @@ need a table format with a log instead.
 
 * A **snapshot table** keeps numbered versions ``v000000000001``…; readers take the
   highest. Replacing the table writes the next version.
+  A snapshot in **buckets** is split by a hash of its keys; a new version writes only the
+  buckets that changed and lists where the others lie.
 * An **append table** keeps one folder per commit as a ``commit=<name>`` partition,
   so batch readers and file streams pick up new commits on their own. Its schema
   lives in ``_schema/`` as numbered JSON versions and only ever gains columns.
@@ -19,9 +21,9 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,8 +77,11 @@ def write_snapshot(df: DataFrame, path: str, version: int | None = None, partiti
 
 
 def replace_table(df: DataFrame, path: str) -> int:
-    """Replace the contents of the snapshot table at ``path`` with ``df``."""
-    return write_snapshot(df, path)
+    """Replace the contents of the snapshot table at ``path`` with ``df``, also when another writer takes the next version first."""
+    while True:
+        version = latest_version(df.sparkSession, path) + 1
+        if commit_folder(df, f"{path}/v{version:012d}", path):
+            return version
 
 
 def read_snapshot(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
@@ -84,9 +89,55 @@ def read_snapshot(spark: SparkSession, path: str, version: int | None = None) ->
     version = latest_version(spark, path) if version is None else version
     if version == 0:
         raise FileNotFoundError(f"no version of a snapshot table at {path}")
+    if fs.exists(spark, _bucket_list(path, version)):
+        return read_buckets(spark, path, version)
     return spark.read.parquet(f"{path}/v{version:012d}")
 
 
+# ---------------------------------------------------------------- snapshot tables in buckets
+
+
+BUCKETS = 64
+
+
+def bucket_of(keys: Sequence[str], buckets: int = BUCKETS) -> Column:
+    """The bucket of a row by a hash of its keys."""
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int") if keys else F.lit(0)
+
+
+def _bucket_list(path: str, version: int) -> str:
+    return f"{path}/_buckets/v{version:012d}.json"
+
+
+def _bucket_versions(spark: SparkSession, path: str, version: int) -> tuple[T.StructType, dict[int, int]]:
+    """The schema of a bucketed version, and for each bucket the version whose files hold it."""
+    stored = json.loads(fs.read_text(spark, _bucket_list(path, version)))
+    return T.StructType.fromJson(stored["schema"]), {int(b): v for b, v in stored["buckets"].items()}
+
+
+def read_buckets(spark: SparkSession, path: str, version: int, only: Collection[int] | None = None) -> DataFrame:
+    """A version of a bucketed snapshot table, or just some of its buckets."""
+    schema, versions = _bucket_versions(spark, path, version)
+    folders = [f"{path}/v{v:012d}/bucket={b}" for b, v in versions.items() if only is None or b in only]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def write_buckets(df: DataFrame, path: str, version: int, keys: Sequence[str], changed: Collection[int]) -> None:
+    """Publish ``version``: the buckets ``changed`` hold exactly ``df``, all others keep the files that they have.
+
+    A bucketed version is a folder with its changed buckets and a short list that says where
+    every bucket lies. The list is written first and counts only once the folder appears, so
+    readers see the version whole or not at all.
+    """
+    spark = df.sparkSession
+    versions = _bucket_versions(spark, path, version - 1)[1] if version > 1 else {}
+    versions |= {b: version for b in changed}
+    stored = json.dumps({"schema": json.loads(df.schema.json()), "buckets": versions})
+    fs.write_text(spark, _bucket_list(path, version), stored)
+    rows = df.withColumn("bucket", bucket_of(keys)).repartition("bucket")
+    commit_folder(rows, f"{path}/v{version:012d}", path, ["bucket"])
+
+
 # ---------------------------------------------------------------- append tables
 
 
@@ -154,8 +205,3 @@ def stream_append_table(spark: SparkSession, path: str, max_files_per_trigger: i
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path).select(*schema.fieldNames())
 
-
-def with_columns_of(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """``df`` with the columns of ``schema`` in order, missing ones null."""
-    have = set(df.columns)
-    return df.select(*[F.col(f.name) if f.name in have else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])

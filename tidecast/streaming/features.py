@@ -10,9 +10,9 @@ stream over it delivers every committed row once, tracked by its own checkpoint
 * each micro-batch publishes a new version of a snapshot table named by the batch
   id, so a replayed batch rewrites nothing;
 * with ``mode="complete"`` every batch rewrites all groups (fine for one total per
-  date); with ``mode="update"`` only changed groups arrive and are merged into the
-  previous version, which keeps the work per batch proportional to what changed
-  when state grows with series times days;
+  date); with ``mode="update"`` only changed groups arrive. The tables are then split into
+  buckets by a hash of the series keys, and a batch reads and writes only the buckets of the
+  series it changed; the files of all others stay as they are;
 * features (row windows, which a stream cannot run) are recomputed in the batch
   from the totals; per-series features are recomputed only for series whose totals
   changed, since a series' windows depend on its own days alone.
@@ -67,15 +67,36 @@ def deliver_rows(spark: SparkSession, table_path: str, sink_path: str, checkpoin
     run_to_end(q, timeout)
 
 
-def _version(spark: SparkSession, path: str, version: int) -> DataFrame | None:
-    """A given version of a snapshot table, None before the first."""
-    return tables.read_snapshot(spark, path, version) if version >= 1 and tables.has_version(spark, path, version) else None
+def _merge(session: SparkSession, changed: DataFrame, totals_path: str, features_path: str | None, keys: Sequence[str], version: int) -> None:
+    """Publish the next version of totals and features, rewriting only the buckets of the series in ``changed``."""
+    for path in filter(None, (totals_path, features_path)):
+        if version > 1 and not tables.has_version(session, path, version - 1):
+            raise FileNotFoundError(f"version {version - 1} of {path} is missing, and the changed groups alone don't make up the next one")
+    # at most as many numbers as there are buckets
+    touched = {r[0] for r in changed.select(tables.bucket_of(keys)).distinct().collect()}
+
+    def replaced(path: str, new: DataFrame, by: Sequence[str]) -> None:
+        if version > 1:
+            old = tables.read_buckets(session, path, version - 1, touched)
+            new = join_on_keys(old, changed.select(*by).distinct(), by, "left_anti").unionByName(new)
+        tables.write_buckets(new, path, version, keys, touched)
+
+    replaced(totals_path, changed, [*keys, "date"])
+    if features_path is not None:
+        current = tables.read_buckets(session, totals_path, version, touched)
+        series = join_on_keys(current, changed.select(*keys).distinct(), keys, "left_semi")
+        replaced(features_path, features_of_totals(series, keys), keys)
 
 
 def refresh_totals(spark: SparkSession, table_path: str, totals_path: str, checkpoint: str, keys: Sequence[str] = (),
                    mode: str = "complete", features_path: str | None = None, timeout: float | None = None) -> None:
-    """Run the daily-totals stream once and publish the totals (and optionally features) as snapshot tables."""
+    """Run the daily-totals stream once and publish the totals (and optionally features) as snapshot tables.
+
+    ``mode="update"`` is for totals of many series and needs ``keys``.
+    """
     keys = list(keys)
+    if mode == "update" and not keys:
+        raise ValueError("without series keys every batch changes the one series there is; use mode='complete'")
     use_rocksdb_state(spark)
     sales = tables.stream_append_table(spark, table_path)
     totals = sales.groupBy(*keys, "date").agg(F.sum("sales_qty").alias("grouped_sales"))
@@ -88,27 +109,14 @@ def refresh_totals(spark: SparkSession, table_path: str, totals_path: str, check
         )
         if done:
             return
+        if mode == "complete":
+            tables.write_snapshot(batch, totals_path, version)
+            if features_path is not None:
+                tables.write_snapshot(features_of_totals(tables.read_snapshot(session, totals_path, version), keys), features_path, version)
+            return
         changed = batch.persist()
         try:
-            prior = _version(session, totals_path, version - 1)
-            if mode == "update" and prior is not None:
-                kept = join_on_keys(prior, changed.select(*keys, "date"), [*keys, "date"], "left_anti")
-                current = kept.unionByName(changed)
-            else:
-                current = changed
-            tables.write_snapshot(current, totals_path, version)
-            if features_path is None:
-                return
-            current = tables.read_snapshot(session, totals_path, version)
-            old = _version(session, features_path, version - 1)
-            if keys and mode == "update" and old is not None:
-                touched = changed.select(*keys).distinct()
-                fresh = features_of_totals(join_on_keys(current, touched, keys, "left_semi"), keys)
-                kept = join_on_keys(old, touched, keys, "left_anti")
-                features = kept.unionByName(fresh)
-            else:
-                features = features_of_totals(current, keys)
-            tables.write_snapshot(features, features_path, version)
+            _merge(session, changed, totals_path, features_path, keys, version)
         finally:
             changed.unpersist()
 
