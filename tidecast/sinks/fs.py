@@ -73,21 +73,3 @@ def read_text(spark: SparkSession, path: str) -> str:
     finally:
         stream.close()
     return bytes(data).decode("utf-8")
-
-
-def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
-    """Every visible file below ``path`` as (path, length in bytes, modification time in ms), empty files included.
-
-    Names starting with ``_`` or ``.`` are skipped, as Spark's readers skip them.
-    """
-    fs, p = _fs(spark, path)
-    out = []
-    it = fs.listFiles(p, True)
-    while it.hasNext():
-        st = it.next()
-        fp = st.getPath()
-        parts = fp.toUri().getPath().split("/")
-        if any(x.startswith(("_", ".")) for x in parts[len(p.toUri().getPath().rstrip("/").split("/")):]):
-            continue
-        out.append((fp.toString(), int(st.getLen()), int(st.getModificationTime())))
-    return out

@@ -25,15 +25,19 @@ share one definition of a typed row.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 
+import pyarrow as pa
+import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidecast.functions.casts import lenient_cast, lenient_date, lenient_double, lenient_int, rescued, rescued_json
 from tidecast.functions.csvtext import header_names, split_fields
-from tidecast.session import scratch_dir
+from tidecast.session import scratch_dir, ship_package
 
 # The eight columns of a sales extract, in their standard order
 SALES_COLUMNS = ["year", "date", "unit", "store", "direction", "product", "sales", "sales_qty"]
@@ -263,15 +267,33 @@ def read_inferred(spark: SparkSession, landing_dir: str) -> DataFrame:
     return infer_types(read_landing_as_strings(spark, landing_dir))
 
 
+MANIFEST_SCHEMA = "path string, length long, modified timestamp, is_folder boolean"
+
+
+def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The entries of each folder; names that begin with ``_`` or ``.`` are skipped, as Spark's readers skip them."""
+    for folder in (f for batch in batches for f in batch.column("path").to_pylist()):
+        system, place = pafs.FileSystem.from_uri(re.sub(r"^file:/+", "/", folder))
+        found = [e for e in system.get_file_info(pafs.FileSelector(place)) if not e.base_name.startswith(("_", "."))]
+        yield pa.record_batch({
+            "path": pa.array([f"{folder}/{e.base_name}" for e in found], pa.string()),
+            "length": pa.array([e.size for e in found], pa.int64()),
+            "modified": pa.array([(e.mtime_ns or 0) // 1000 for e in found], pa.timestamp("us", "UTC")),
+            "is_folder": pa.array([e.type == pafs.FileType.Directory for e in found], pa.bool_()),
+        })
+
+
 def file_manifest(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The landing folder as a table of files: path, size in bytes and modification time; no content is read.
 
-    The listing comes from the file system, like the listing Spark's file index makes
-    when it plans a scan; file scans themselves skip empty files, which the manifest
-    must show.
+    Folders are rows, and Spark tasks list one each, level by level, so the driver holds no list
+    of files. Empty files are shown too, which file scans skip.
     """
-    from tidecast.sinks.fs import list_files
-
-    rows = [(path, length, ms) for path, length, ms in list_files(spark, landing_dir)]
-    df = spark.createDataFrame(rows, "path string, length bigint, ms bigint")
-    return df.select("path", "length", F.timestamp_millis("ms").alias("modified"))
+    ship_package(spark)
+    folders = spark.createDataFrame([(landing_dir.rstrip("/"),)], "path string")
+    levels = []
+    while not levels or not folders.isEmpty():
+        tasks = spark.sparkContext.defaultParallelism if levels else 1
+        levels.append(written(folders.repartition(tasks).mapInArrow(_listed, MANIFEST_SCHEMA), "manifest"))
+        folders = levels[-1].where("is_folder").select("path")
+    return reduce(DataFrame.unionByName, levels).where("not is_folder").drop("is_folder")
