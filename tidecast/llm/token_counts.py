@@ -16,7 +16,6 @@ from itertools import chain, count
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tidecast.llm import key_sums
 from tidecast.llm.frames import scan
