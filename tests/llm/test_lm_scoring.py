@@ -46,7 +46,7 @@ def test_context_tells_which_of_the_rarer_words_follows(spark):
 
 def test_odd_rows(spark):
     rows = [(1, None, 7), (2, "", 7), (None, "a A b", 7), (3, "new\n", 7), (3, "new\n", 7), (4, "a " * 50000, 7)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, number int")
+    docs = spark.createDataFrame([(*r, "mine") for r in rows], "doc_id long, text string, number int, lm string")
     got = lm_scoring.score(docs, docs.where("doc_id is null").select("text")).collect()
     by = {r.doc_id: r for r in got}
     assert len(got) == len(rows) and by[1].number == 7

@@ -2,7 +2,8 @@
 
 The two tokens before a token predict its class: a frequent word is its own class, others
 share classes by their endings. Noise-contrastive estimation trains the model on all
-training text, in every partition at once, and the partitions' models are averaged.
+training text, in every partition at once; each partition sends the vectors that it has
+changed, and the changes are averaged.
 Because the model is bilinear, one matrix product gives the normaliser of every context,
 so scores are exact log-probabilities. A shared class is a tree of two-way branches over
 the words' hashes, each of which the context decides too. The more words a corpus repeats,
@@ -31,7 +32,7 @@ KNOWN = 1 << 16
 END = np.int64(-1)
 _START = OWN + SHARED  # a context only
 _BATCH, _NOISE = 4096, 64
-_PIECE = 1 << 20  # numbers of a model that are sent as one row
+_PIECE = 1 << 12  # vectors of a model whose changes are sent as one row
 #: A word seen so often can be learned. The trees have about a leaf for each such word, up to
 #: 2**DEEPEST leaves a class, which keeps the branches' vectors at 64 MB.
 OFTEN, DEEPEST = 16, 14
@@ -189,6 +190,12 @@ def _scattered(at: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+def as_vectors(model: list[np.ndarray]) -> np.ndarray:
+    """All numbers of a model as rows of `SIZE`, the last one filled up with zeros."""
+    flat = np.concatenate([m.ravel() for m in model])
+    return np.append(flat, np.zeros(-len(flat) % SIZE, flat.dtype)).reshape(-1, SIZE)
+
+
 def _train(shared):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         corpus, model = shared.value
@@ -203,27 +210,32 @@ def _train(shared):
                     trainer.step(near[part], far[part], classes[part], leaves[part])
                 seen += len(classes)
         if seen:
-            flat = np.concatenate([m.ravel() for m in trainer.model])
-            for k, at in enumerate(range(0, len(flat), _PIECE)):
-                yield _piece(k, seen, flat[at : at + _PIECE])
+            change = as_vectors(trainer.model) - as_vectors(model)
+            for k, at in enumerate(range(0, len(change), _PIECE)):
+                part = change[at : at + _PIECE]
+                if len(moved := np.flatnonzero(part.any(axis=1))):
+                    # Half precision errs by a two-thousandth of a change.
+                    yield _piece(k, seen, moved.astype(np.uint16), part[moved].astype(np.float16))
 
     return work
 
 
-def _piece(k: int, seen: int, values: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch([pa.array([k]), pa.array([seen]), pa.array([values.astype(np.float32).tobytes()])], ["piece", "n", "model"])
+def _piece(k: int, seen: int, moved: np.ndarray, change: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([pa.array([k]), pa.array([seen]), pa.array([moved.tobytes()]), pa.array([change.tobytes()])], ["piece", "n", "moved", "change"])
 
 
-def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The mean of each piece of the models, weighted by what each model has seen."""
-    total, seen = {}, {}
+def _sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by piece, the sum of each piece's changes, weighted by what each task has seen."""
+    piece, total = None, np.zeros((_PIECE, SIZE))
     for batch in batches:
-        for k, n, values in zip(*(batch.column(i) for i in range(3))):
-            k, n = k.as_py(), n.as_py()
-            total[k] = total.get(k, 0.0) + n * np.frombuffer(values.as_buffer(), np.float32).astype(np.float64)
-            seen[k] = seen.get(k, 0) + n
-    for k in sorted(total):
-        yield _piece(k, seen[k], total[k] / seen[k])
+        for k, n, moved, change in zip(*(c.to_pylist() for c in batch.columns)):
+            if k != piece:
+                if piece is not None:
+                    yield pa.record_batch([pa.array([piece]), pa.array([total.tobytes()])], ["piece", "total"])
+                piece, total = k, np.zeros((_PIECE, SIZE))
+            total[np.frombuffer(moved, np.uint16)] += n * np.frombuffer(change, np.float16).reshape(-1, SIZE).astype(np.float64)
+    if piece is not None:
+        yield pa.record_batch([pa.array([piece]), pa.array([total.tobytes()])], ["piece", "total"])
 
 
 def log_tables(model: list[np.ndarray]) -> list[np.ndarray]:
@@ -271,6 +283,7 @@ def score(docs: DataFrame, training: DataFrame, text: str = "text") -> DataFrame
     training: one column of texts. Tokens are words, A-Z lower-cased, and an end. score is
     the model's log10 probability of the text; base_score that of its tokens by their
     smoothed counts alone. n_known counts tokens seen in training. A null text is an end only.
+    Repeated rows are scored like others. A column that is already named `lm` is replaced.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -286,17 +299,17 @@ def score(docs: DataFrame, training: DataFrame, text: str = "text") -> DataFrame
     train_tokens, distinct = int(all_tokens.sum()), int(all_words.sum())
     corpus = Corpus(*(top[c].to_numpy() for c in ("word", "n", "kind")), all_tokens, all_words)
     model = [m.astype(np.float32) for m in (*first_model(corpus.unigram), np.zeros((len(corpus.odds), SIZE)))]
-    schema = "piece long, n long, model binary"
-    learned = frames.scan(training, _train(spark.sparkContext.broadcast((corpus, model))), schema)
-    for parts in (16, 2):
-        learned = frames.scan(learned.repartition(parts), _average, schema)
-    learned = [np.frombuffer(b.column(2)[0].as_py(), np.float32) for b in _average(iter(learned.toArrow().to_batches()))]
-    if learned:
-        cuts = np.cumsum([m.size for m in model])[:-1]
-        model = [part.reshape(m.shape) for part, m in zip(np.split(np.concatenate(learned), cuts), model)]
+    changes = frames.scan(training, _train(spark.sparkContext.broadcast((corpus, model))), "piece long, n long, moved binary, change binary")
+    sums = frames.scan(changes.repartition("piece").sortWithinPartitions("piece"), _sum, "piece long, total binary").toArrow()
+    flat = as_vectors(model)
+    for k, total in zip(sums["piece"].to_pylist(), sums["total"].to_pylist()):
+        part = flat[k * _PIECE : (k + 1) * _PIECE]
+        part += (np.frombuffer(total).reshape(-1, SIZE)[: len(part)] / train_tokens).astype(np.float32)
+    cuts = np.cumsum([m.size for m in model])
+    model = [part.reshape(m.shape) for part, m in zip(np.split(flat.ravel(), cuts), model)]
 
     # The rows get a number before they are written, so that it stays theirs.
-    others = [F.col(f"`{c}`") for c in docs.columns if c != text]
+    others = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in (text.lower(), "lm")]
     rows = docs.select(F.struct(F.monotonically_increasing_id().alias("number"), F.struct(*others).alias("doc")).alias("row"), F.col(f"`{text}`").alias("text"))
     schema = StructType([rows.schema["row"]]).add("n_tokens", "long").add("n_known", "long").add("base", "double").add("chance", "double").add("rare", ArrayType(LongType()))
     scored = frames.stage(frames.scan(rows, _score(spark.sparkContext.broadcast((corpus, model))), schema), "scored")
