@@ -126,7 +126,7 @@ def branches(vectors: np.ndarray, odds: np.ndarray, hidden: np.ndarray, leaves:
     """
     steps = np.arange((len(odds) // SHARED).bit_length() - 1, 0, -1)[:, None]
     at, side = len(odds) + leaves >> steps, len(odds) + leaves >> steps - 1 & 1
-    taken = vectors[at]
+    taken = vectors.take(at, axis=0)
     return at, taken, side, odds[at] + np.einsum("kij,ij->ki", taken, hidden)
 
 
@@ -153,7 +153,10 @@ class Trainer:
         """Train the branches to ascending leaves; returns the slopes for the contexts."""
         vectors, sums = self.model[4], self.sums[4]
         at, taken, side, second = branches(vectors, self.odds, hidden, leaves)
-        miss = (1 / (1 + np.exp(-second)) - side).astype(np.float32)
+        miss = np.exp(np.negative(second, out=second), out=second)
+        miss += 1
+        np.reciprocal(miss, out=miss)
+        miss -= side
         slope, at = np.einsum("ki,kij->ij", miss, taken), at.ravel()
         heads = np.flatnonzero(np.append(True, at[1:] != at[:-1])) if len(at) else at
         if len(heads):
@@ -164,14 +167,22 @@ class Trainer:
 
     def step(self, near: np.ndarray, far: np.ndarray, classes: np.ndarray, leaves: np.ndarray) -> None:
         a, b, c, bias = self.model[:4]
-        hidden = a[near] + b[far]
+        hidden, own = a.take(near, axis=0), c.take(classes, axis=0)
+        hidden += b.take(far, axis=0)
         drawn = self.dice.choice(len(bias), _NOISE, p=self.unigram)
-        true = 1 / (1 + np.exp(-np.einsum("ij,ij->i", hidden, c[classes]) - bias[classes] + self.noise[classes])) - 1
-        false = 1 / (1 + np.exp(-hidden @ c[drawn].T - bias[drawn] + self.noise[drawn]))
-        slope = true[:, None] * c[classes] + false @ c[drawn]
+        true = 1 / (1 + np.exp(-np.einsum("ij,ij->i", hidden, own) - bias[classes] + self.noise[classes])) - 1
+        # In place, since new arrays of this size cost more than what is done with them.
+        false = hidden @ -c[drawn].T
+        false += self.noise[drawn] - bias[drawn]
+        np.exp(false, out=false)
+        false += 1
+        np.reciprocal(false, out=false)
+        own *= true[:, None]
+        slope = false @ c[drawn]
+        slope += own
         shared = np.flatnonzero(classes >= OWN)
         shared = shared[np.argsort(leaves[shared])]
-        slope[shared] += self._branch(hidden[shared], leaves[shared])
+        slope[shared] += self._branch(hidden.take(shared, axis=0), leaves[shared])
         grads = [_scattered(near, slope, len(a)), _scattered(far, slope, len(b)), _scattered(classes, true[:, None] * hidden, len(c)), np.bincount(classes, true, len(bias))]
         np.add.at(grads[2], drawn, false.T @ hidden)
         np.add.at(grads[3], drawn, false.sum(axis=0))
@@ -183,10 +194,12 @@ class Trainer:
 
 def _scattered(at: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
     """Sums of the rows that go to the same place."""
+    at = at.astype(np.int16)  # such short numbers are sorted by counting
     order = np.argsort(at, kind="stable")
-    heads = np.flatnonzero(np.append(True, at[order][1:] != at[order][:-1]))
+    at = at[order]
+    heads = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
     out = np.zeros((size, rows.shape[1]), rows.dtype)
-    out[at[order[heads]]] = np.add.reduceat(rows[order], heads)
+    out[at[heads]] = np.add.reduceat(rows.take(order, axis=0), heads)
     return out
 
 
