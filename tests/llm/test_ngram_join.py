@@ -51,6 +51,14 @@ def test_edited_copies_match_all_pairs(spark):
         assert len(got) == len(rows)
 
 
+def test_repeated_rows_add_no_links(spark):
+    """Two texts that share 58 of 98 shingles aren't similar, however often their rows repeat."""
+    same = [f"w{i}" for i in range(60)]
+    rows = [(1, " ".join(same + [f"a{i}" for i in range(20)])), (2, " ".join(same + [f"b{i}" for i in range(20)])), (3, " ".join(same + ["a0"])), (3, "other words under the same id")]
+    got = ngram_join.near_duplicates(spark.createDataFrame(rows * 2, "doc_id long, text string"), size=3, percent=80).collect()
+    assert len(got) == 8 and {r.component_id for r in got if r.doc_id < 3} == {1, 2}
+
+
 def test_odd_rows(spark):
     rows = [(5, None), (3, ""), (4, " \n"), (9, "one two"), (8, "One TWO"), (7, "one"), (6, "x " * 40000), (2, "x x x x"), (None, "one two"), (8, "One TWO")]
     got = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), size=3, percent=90).collect()

@@ -59,7 +59,8 @@ def fingerprint(record: Column) -> Column:
 def turns_of(records: DataFrame, record: str) -> DataFrame:
     """Add `turns`, an array of (role, text), to rows whose column `record` holds a variant.
 
-    Rows of an unknown layout, with other fields than a known one, have null turns.
+    Rows of an unknown layout, with other fields than a known one, have null turns. A column
+    that is already named `turns` is replaced.
     """
     mark, found = fingerprint(F.col(record)), F.lit(None).cast(_TURNS)
     for example, turns in LAYOUTS.values():
@@ -84,7 +85,7 @@ def write_chats(chats: DataFrame) -> DataFrame:
 
     formatted holds all turns between marks. loss_spans has the start, counted from 1, and
     the length of each assistant text in it: what a loss should be taken on. A null role or
-    text is empty, and null turns are none.
+    text is empty, and null turns are none. Columns that already have these names are replaced.
     """
     def parts(t: Column) -> Column:
         role = F.replace(escape(F.coalesce(t["role"], F.lit(""))), F.lit("\n"), F.lit(LINE))

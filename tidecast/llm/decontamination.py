@@ -108,6 +108,8 @@ def mark_contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", te
     windows of `size` words; a document is contaminated if they are at least one word
     `one_in`. n_near counts places where a window's rarest terms stand as in the window but
     other words differ. Rows without an id aren't searched; a null text has no words.
+    Of rows with one id, one text counts for all. A column that is already named
+    `contamination` is replaced.
     """
     phrases = frames.stage(phrases_of(items, size), "phrases")
     lowered = F.transform(F.split("phrase", " "), lambda w: F.replace(F.lower(w), F.lit("ς"), F.lit("σ")))
@@ -124,12 +126,13 @@ def mark_contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", te
     of_items = compared.select("doc_id", F.explode("phrases").alias("phrase")).join(phrases, "phrase").groupBy("doc_id").agg(F.collect_set("item_id").alias("item_ids"))
     hits = compared.drop("phrases").join(of_items, "doc_id", "left")
 
+    id_, own, found = (frames.free_name(docs, name) for name in ("_id", "_own", "_found"))
     item_id = dict(phrases.dtypes)["item_id"]
-    counted = lists.groupBy("doc_id").agg(F.first("n_words").alias("n_words")).join(hits, "doc_id", "left").select(F.col("doc_id").alias("_id"), F.struct("n_words", "n_hit", "item_ids", "n_near").alias("_found"))
-    rows = docs.withColumn("_id", F.col(key).cast("long")).withColumn("_own", F.when(F.col("_id").isNull(), count_words(index_words(F.col(text)))))
-    n_words, n_hit = F.coalesce("_found.n_words", "_own"), F.coalesce("_found.n_hit", F.lit(0)).cast("long")
+    counted = lists.groupBy("doc_id").agg(F.first("n_words").alias("n_words")).join(hits, "doc_id", "left").select(F.col("doc_id").alias(id_), F.struct("n_words", "n_hit", "item_ids", "n_near").alias(found))
+    rows = docs.withColumn(id_, F.col(key).cast("long")).withColumn(own, F.when(F.col(id_).isNull(), count_words(index_words(F.col(text)))))
+    n_words, n_hit = F.coalesce(f"{found}.n_words", own), F.coalesce(f"{found}.n_hit", F.lit(0)).cast("long")
     contamination = F.struct(
-        n_words.alias("n_words"), n_hit.alias("n_hit"), F.coalesce("_found.item_ids", F.array().cast(f"array<{item_id}>")).alias("item_ids"),
-        F.coalesce("_found.n_near", F.lit(0)).cast("long").alias("n_near"), ((n_hit > 0) & (one_in * n_hit >= n_words)).alias("contaminated"),
+        n_words.alias("n_words"), n_hit.alias("n_hit"), F.coalesce(f"{found}.item_ids", F.array().cast(f"array<{item_id}>")).alias("item_ids"),
+        F.coalesce(f"{found}.n_near", F.lit(0)).cast("long").alias("n_near"), ((n_hit > 0) & (one_in * n_hit >= n_words)).alias("contaminated"),
     )
-    return rows.join(counted, "_id", "left").select(*[F.col(f"`{c}`") for c in docs.columns], contamination.alias("contamination"))
+    return rows.join(counted, id_, "left").select(*frames.others(docs, "contamination"), contamination.alias("contamination"))

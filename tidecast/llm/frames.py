@@ -39,6 +39,18 @@ def scan(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     return df.mapInArrow(lambda batches: work(pieces(batches)), schema)
 
 
+def others(df: DataFrame, *names: str) -> list[Column]:
+    """The columns of `df` but for those of the given names, in any case."""
+    return [F.col(f"`{c}`") for c in df.columns if c.lower() not in {n.lower() for n in names}]
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """`name`, lengthened until no column of `df` has it."""
+    while name.lower() in {c.lower() for c in df.columns}:
+        name += "_"
+    return name
+
+
 def remainder(key: str, parts: int) -> Column:
     """The CRC-32 of the column's text modulo `parts`; -1 for a null."""
     return F.coalesce(F.crc32(F.col(key).cast("string")) % parts, F.lit(-1))

@@ -115,6 +115,7 @@ def identify(docs: DataFrame, labelled: DataFrame, text: str = "text", rows_per_
     The classifier is fitted on about `rows_per_language` whole texts of each of the most
     frequent `languages`; document frequencies cover all labelled rows. A null text or one
     without a letter is `und` with score 0, and so is every text if nothing is labelled.
+    Repeated rows get the same answer. A column that is already named `language` is replaced.
     """
     labelled = labelled.toDF("text", "lang").where("text is not null and lang is not null")
     found = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages).collect()

@@ -152,6 +152,8 @@ def _fragments(size: int, order: Order):
             names, partners = batch.column(0).to_pylist(), batch.column(2).to_pylist()
             out, held = [], 0
             for name, others, own in zip(names, partners, shingle_sets(batch.column(1), size)):
+                if class_of(own) != name:  # another text under the same id
+                    continue
                 places = order.places(own)
                 cuts = [0, *np.searchsorted(places, bounds).tolist(), len(places)]
                 for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
@@ -173,11 +175,17 @@ def _fragments(size: int, order: Order):
 
 
 def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count what each set shares with its leader in a fragment; the leader's own row comes first."""
-    key, own = None, np.zeros(0, np.uint64)
+    """Count what each set shares with its leader in a fragment; the leader's own row comes first.
+
+    Rows of one set follow each other, and only the first counts: its text may stand in several rows.
+    """
+    key, own, last = None, np.zeros(0, np.uint64), None
     for batch in batches:
         out = []
         for leader, fragment, other, name, _, part in zip(*(c.to_pylist() for c in batch.columns)):
+            if last == (leader, fragment, name):
+                continue
+            last = leader, fragment, name
             places = np.frombuffer(part, np.uint64)
             if not other:
                 key, own = (leader, fragment), places
@@ -195,7 +203,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     Two documents link when their sets of `size`-word shingles have a Jaccard similarity
     of `percent` or more. component_id is the smallest id that links can reach, a
     document's own where it has none. A text without words is linked with nothing. Rows
-    need an id; those without one come back with null as component.
+    need an id; those without one come back with null as component. Repeated rows count as
+    one document and come back as often as they are given. Only the key and text are read.
     """
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     scanned = frames.stage(frames.scan(rows, _classes(size), "doc_id long, class long, n long, shingle long"), "classes")
@@ -213,7 +222,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
         asked = pairs.select(F.col("b").alias("class"), F.col("a").alias("partner")).unionAll(pairs.select(F.col("a").alias("class"), F.col("a").alias("partner")))
         few = frames.stage(asked.groupBy("class").agg(F.collect_set("partner").alias("partners")).join(nodes, "class").select("doc_id", "class", "partners"), "compared")
         cut = frames.scan(frames.join_few(rows, "doc_id", few).select("class", "text", "partners"), _fragments(size, order), "leader long, fragment int, other boolean, class long, n int, places binary")
-        counted = frames.scan(cut.repartition("leader", "fragment").sortWithinPartitions("leader", "fragment", "other"), _common, "a long, b long, common long")
+        counted = frames.scan(cut.repartition("leader", "fragment").sortWithinPartitions("leader", "fragment", "other", "class"), _common, "a long, b long, common long")
         sizes = nodes.select(F.col("class"), F.col("n"))
         return (
             counted.groupBy("a", "b").agg(F.sum("common").alias("common"))

@@ -57,7 +57,8 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add the struct `measures` to every row: n_words, word_chars, n_symbols, n_lines, n_dup_lines, n_repeat_words.
 
     Words are runs of other characters than ASCII white space; lines count if they hold a
-    word, and a duplicate equals an earlier line. A null text has none of anything.
+    word, and a duplicate equals an earlier line. A null text has none of anything. A column
+    that is already named `measures` is replaced.
     """
     body = F.coalesce(F.col(text), F.lit(""))
 
@@ -85,10 +86,11 @@ def judge(measured: DataFrame, lang: str = "lang", source: str = "source", least
     times the distance between the quartiles beyond them, and a small margin. The quartiles
     are those of its language and source, of its language where these have under `least`
     rows, or else of all rows. Null languages and sources are groups like others.
+    Repeated rows are judged alike. A column that is already named `verdict` is replaced.
     """
     n, twice = F.col("measures.n_words"), F.col("measures.n_repeat_words")
     base_failed = (n < 50) | (100 * twice > 50 * n)
-    rows = measured.select(F.struct("*").alias("row"), F.coalesce(F.col(lang), F.lit("\0")).alias("lang"), F.coalesce(F.col(source), F.lit("\0")).alias("source"), F.col("measures"), base_failed.alias("base_failed"))
+    rows = measured.select(F.struct(*frames.others(measured, "verdict")).alias("row"), F.coalesce(F.col(lang), F.lit("\0")).alias("lang"), F.coalesce(F.col(source), F.lit("\0")).alias("source"), F.col("measures"), base_failed.alias("base_failed"))
     ratios = {name: F.expr("coalesce(try_divide({}, {}), 0D)".format(*(f"measures.{p}" for p in expression.split(" / ")))) for name, (expression, _) in RATIOS.items()}
     rows = rows.withColumns(ratios)
     summaries = [F.percentile_approx(name, [0.25, 0.5, 0.75], accuracy).alias(name) for name in RATIOS]

@@ -240,7 +240,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
 
     Windows are judged on the input (see `repeated_runs`). Adds to each row the struct
     `deduped`: kept_text (as it was where nothing is removed), n_words and n_removed. A null
-    text counts as empty; a row without an id keeps its text. No row is dropped.
+    text counts as empty; a row without an id keeps its text. No row is dropped. A
+    column that is already named `deduped` is replaced.
     """
     runs = repeated_runs(docs.select(key, text), size).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("_runs"))
     runs = frames.stage(runs, "repeated_runs")
@@ -251,6 +252,6 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
         kind = pa.struct([("kept_text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64())])
         return pa.array((cut(t.as_py(), r.as_py()) for t, r in zip(texts, found)), kind)
 
-    rows = docs.select(F.struct("*").alias("row"), F.col(key).cast("long").alias("doc_id"))
+    rows = docs.select(F.struct(*frames.others(docs, "deduped")).alias("row"), F.col(key).cast("long").alias("doc_id"))
     joined = frames.left_join_few(rows, "doc_id", runs)
-    return joined.select("row.*", deduped(f"row.{text}", "_runs").alias("deduped"))
+    return joined.select("row.*", deduped(F.col("row")[text], "_runs").alias("deduped"))

@@ -103,6 +103,7 @@ def score(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     The machine is fitted on about `rows_per_label` whole texts of each label. Null labels
     are left out; of several labels for one id the highest counts. A null text is scored
     as an empty one. Without labels of both kinds, every score is the share of ones.
+    Repeated rows get the same score. A column that is already named `toxicity` is replaced.
     """
     labels = labels.toDF("doc_id", "label").where("label in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("label").cast("long").alias("label"))
     counts = {r["label"]: r["count"] for r in labels.groupBy("label").count().collect()}
