@@ -15,14 +15,23 @@ from tidecast.llm import byte_bpe, decontamination, frames, ngram_join, quality_
 from tidecast.sources.tables import table
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """The id and text, with all other columns in `doc`, where their names can't clash with an operator's."""
+    return docs.select(F.struct("doc_id", *frames.others(docs, "doc_id", "text")).alias("doc"), "doc_id", "text")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    measured = frames.stage(quality_rules.measure(docs), "measured")
-    return quality_rules.judge(measured).where("verdict.kept").select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("doc"), "text", "lang", "source")
+    measured = frames.stage(quality_rules.measure(rows).drop("text"), "measured")
+    return quality_rules.judge(measured).where("verdict.kept").select("doc.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the smallest id, once. Rows without an id stay."""
+    """Of each group of near copies, keep the document with the smallest id.
+
+    Rows with one id are one document, of which one row stays. Rows without an id all stay.
+    """
     groups = ngram_join.near_duplicates(docs.select("doc_id", "text"))
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
     kept = docs.where("doc_id is not null").join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
@@ -31,15 +40,18 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out passages that stand in an earlier document or earlier in the same one."""
-    done = substring_dedup.remove_repeats(docs)
-    text = F.when(F.col("deduped.n_removed") > 0, F.col("deduped.kept_text")).otherwise(F.col("text"))
-    return done.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    done = substring_dedup.remove_repeats(_packed(docs))
+    cut = F.col("deduped.n_removed") > 0
+    text = F.when(cut, F.col("deduped.kept_text")).otherwise(F.col("text"))
+    n_chars = F.when(cut, F.length("deduped.kept_text").cast("long")).otherwise(F.col("doc.n_chars"))
+    return done.select(*[{"text": text, "n_chars": n_chars}.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more is benchmark text."""
     items = table(spark, sf_dir, "benchmark").select("item_id", "text")
-    return decontamination.mark_contaminated(docs, items).where("not contamination.contaminated").select(*docs.columns)
+    marked = decontamination.mark_contaminated(_packed(docs), items)
+    return marked.where("not contamination.contaminated").select("doc.*", "text").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
