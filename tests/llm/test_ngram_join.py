@@ -76,3 +76,22 @@ def test_whole_documents_table(spark, sf001):
     docs = [(r.doc_id, r.text) for r in table(spark, sf001, "documents").collect()]
     got = jobs.near_duplicate_groups(spark, sf001).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == by_all_pairs(docs, 3, 90)
+
+
+def test_large_group_at_the_border(spark):
+    """Many copies of one text, each edited until it is just similar to it or just not."""
+    dice = random.Random(11)
+    base = [f"w{i}" for i in range(110)]
+    rows = []
+    for _ in range(150):
+        copy = list(base)
+        for _ in range(dice.choice([1, 2, 2, 3])):
+            copy[dice.randrange(0, 110, 9)] = f"x{dice.randrange(3)}"
+        if dice.random() < 0.3:
+            del copy[dice.randrange(100) : dice.randrange(100, 110)]
+        rows.append((len(rows), " ".join(copy)))
+    for size, percent in ((3, 90), (5, 80)):
+        got = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), size=size, percent=percent).collect()
+        want = by_all_pairs(rows, size, percent)
+        assert len({c for _, c in want.values()}) > 1
+        assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == want

@@ -5,6 +5,11 @@ share a shingle among the first few of each in that order, which names the pairs
 test. The order is then cut into fragments: each fragment counts what a pair shares in
 it, apart from the others, and the counts are summed per pair. Equal sets are one class
 from the start and aren't compared with each other.
+
+Each set is first compared with one leader, which leaves it as its difference from it. What
+two sets of one leader share follows from their sizes, from what each shares with the leader,
+and from what their differences have in common, so large groups of copies are settled by
+their differences alone.
 """
 
 from __future__ import annotations
@@ -25,6 +30,7 @@ FREQUENT = 1 << 16
 #: Fragments are ranges of the order; the last half holds the frequent shingles.
 FRAGMENTS = 8
 _TOP = np.uint64(1 << 63)
+_POSITIONS = np.uint64((1 << 16) - 1)
 _CLASS = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -98,18 +104,20 @@ def _prefixes(size: int, percent: int, order: Order):
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen, out = set(), [[], [], [], []]
+            seen, out = set(), [[], [], []]
             for own in shingle_sets(batch.column(0), size):
                 name, n = class_of(own), len(own)
                 if not n or name in seen:
                     continue
                 seen.add(name)
                 first = order.places(own)[: n - -(-percent * n // 100) + 1 + _extra(n)]
-                # 48 bits name a place; two that share a name cost a needless test only.
-                for column, value in zip(out, (mix(first) >> np.uint64(16), np.full(len(first), name, np.int64), np.full(len(first), n, np.int32), np.arange(len(first), dtype=np.int32))):
+                # 48 bits name a place; two that share a name cost a needless test only. The other 16
+                # hold its position; one beyond them counts as the last, which spares fewer tests.
+                at = np.minimum(np.arange(len(first), dtype=np.uint64), _POSITIONS)
+                for column, value in zip(out, ((mix(first) & ~_POSITIONS | at).view(np.int64), np.full(len(first), name, np.int64), np.full(len(first), n, np.int32))):
                     column.append(value)
             if seen:
-                yield pa.record_batch([pa.array(np.concatenate(c).view(np.int64) if k == 0 else np.concatenate(c)) for k, c in enumerate(out)], ["place", "class", "n", "at"])
+                yield pa.record_batch([pa.array(np.concatenate(c)) for c in out], ["place", "class", "n"])
 
     return work
 
@@ -126,7 +134,7 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         if held is not None:
             batch = pa.concat_batches([held, batch])
-        place, name = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+        place, name = batch.column(0).to_numpy() >> 16, batch.column(1).to_numpy()
         like, same = place[1:] == place[:-1], name[1:] == name[:-1]
         first = np.append(True, ~(like & same))  # of its class in its place
         other = np.append(False, like & ~same)  # a class that follows another one
@@ -137,14 +145,19 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             many[: size[0]] = True
             first[0] = False
         sharers = np.repeat(np.add.reduceat(first, runs, dtype=np.int32), size)
-        yield batch.append_column("sharers", pa.array(sharers)).filter(pa.array(many & first))
+        at = (batch.column(0).to_numpy() & int(_POSITIONS)).astype(np.int32)
+        columns = [pa.array(place), *batch.columns[1:], pa.array(at), pa.array(sharers)]
+        yield pa.record_batch(columns, ["place", "class", "n", "at", "sharers"]).filter(pa.array(many & first))
         last = len(place) - 1
         told = bool(many[last])
         held = batch.slice(last)
 
 
-def _fragments(size: int, order: Order):
-    """Cut the sets of documents into fragments, one row for each partner they are compared with."""
+def _fragments(size: int, order: Order, whole: bool):
+    """Cut the sets of documents into fragments, one row for each partner they are compared with.
+
+    whole: whether empty fragments get a row too, as differences need them.
+    """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bounds = (np.arange(1, FRAGMENTS, dtype=np.uint64) << np.uint64(61))
@@ -157,7 +170,7 @@ def _fragments(size: int, order: Order):
                 places = order.places(own)
                 cuts = [0, *np.searchsorted(places, bounds).tolist(), len(places)]
                 for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                    if a == b and k:
+                    if a == b and k and not whole:
                         continue
                     part = places[a:b].tobytes()
                     out += [(other, k, other != name, name, len(own), part) for other in others]
@@ -174,27 +187,64 @@ def _fragments(size: int, order: Order):
     return work
 
 
-def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _common(differences: bool):
     """Count what each set shares with its leader in a fragment; the leader's own row comes first.
 
     Rows of one set follow each other, and only the first counts: its text may stand in several rows.
+    With `differences`, the shingles that only one of the two has are kept as well, unless they
+    are more than a third of the set.
     """
-    key, own, last = None, np.zeros(0, np.uint64), None
-    for batch in batches:
-        out = []
-        for leader, fragment, other, name, _, part in zip(*(c.to_pylist() for c in batch.columns)):
-            if last == (leader, fragment, name):
-                continue
-            last = leader, fragment, name
-            places = np.frombuffer(part, np.uint64)
-            if not other:
-                key, own = (leader, fragment), places
-            elif key == (leader, fragment) and len(own):
-                at = np.minimum(np.searchsorted(own, places), len(own) - 1)
-                if common := int((own[at] == places).sum()):
-                    out.append((leader, name, common))
-        if out:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], ["a", "b", "common"])
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, own, last = None, np.zeros(0, np.uint64), None
+        for batch in batches:
+            out = []
+            for leader, fragment, other, name, n, part in zip(*(c.to_pylist() for c in batch.columns)):
+                if last == (leader, fragment, name):
+                    continue
+                last = leader, fragment, name
+                places = np.frombuffer(part, np.uint64)
+                if not other:
+                    key, own = (leader, fragment), places
+                elif key == (leader, fragment):
+                    same = np.isin(places, own, assume_unique=True)
+                    common, differs = int(same.sum()), None
+                    if differences and len(own) + len(places) - 2 * common <= n // 3:
+                        # The mark of an added shingle is negative, so that these, the rarer ones, come first.
+                        added = places[~same] >> np.uint64(1) | _TOP
+                        differs = np.append(added, np.setdiff1d(own, places, True) >> np.uint64(1)).view(np.int64)
+                    if common or differences:
+                        out.append((leader, name, common, differs))
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())))], ["a", "b", "common", "differs"])
+
+    return work
+
+
+def _linked_by_differences(led: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """The links (a, b) between sets of one leader that no link joins yet.
+
+    led: sets b with their leader a, both sizes, what they share, whether that links them, and
+    the sorted marks of their differences. Two sets x and y of the leader a share
+    |a and x| + |a and y| - |a| shingles and as many as their differences have in common.
+    Where one of them isn't linked with the leader, a link takes at least one common mark,
+    and mostly so many that the rare, added shingles of both must meet.
+    """
+    open_leaders = led.where("differs is not null and not linked").select("a").distinct()
+    members = (
+        led.where("differs is not null").join(open_leaders, "a", "left_semi").join(roots.toDF("b", "root"), "b", "left")
+        .select(F.col("a").alias("leader"), F.col("b").alias("class"), F.col("n_a").alias("n_leader"), F.col("n_b").alias("n"), "common", "linked", F.coalesce("root", "b").alias("root"), "differs")
+    )
+    members = frames.stage(members, "members")
+    marks = members.select("*", F.size("differs").alias("size"), F.posexplode("differs").alias("at", "mark")).drop("differs")
+    one = marks.where("not linked").select("leader", "mark", *[F.col(c).alias(f"{c}_1") for c in ("class", "n", "common", "linked", "root", "size", "at")])
+    needed = f"({percent} * (n + n_1) + {99 + percent}) div {100 + percent} - common - common_1 + n_leader"
+    pairs = one.join(marks, ["leader", "mark"]).where(
+        f"root <> root_1 and (linked or class < class_1) and 100 * least(n, n_1) >= {percent} * greatest(n, n_1) and least(size - at, size_1 - at_1) >= {needed}"
+    ).select("class", "class_1").distinct()
+    own = members.select("class", "n", "common", "n_leader", "differs")
+    other = own.drop("n_leader").toDF("class_1", "n_1", "common_1", "differs_1")
+    return pairs.join(own, "class").join(other, "class_1").where(f"size(array_intersect(differs, differs_1)) >= {needed}").select(F.col("class").alias("a"), F.col("class_1").alias("b"))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
@@ -213,23 +263,30 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     classes = scanned.where("shingle is null").drop("shingle")
     nodes = classes.where("n > 0 and doc_id is not null").groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"))
 
-    prefixes = frames.scan(rows.where("doc_id is not null").select("text"), _prefixes(size, percent, order), "place long, class long, n int, at int")
-    by_place = prefixes.repartition("place").sortWithinPartitions("place", "class")
+    prefixes = frames.scan(rows.where("doc_id is not null").select("text"), _prefixes(size, percent, order), "place long, class long, n int")
+    named = F.shiftright("place", 16)
+    by_place = prefixes.repartition(named).sortWithinPartitions(named, "class")
     shared = frames.stage(frames.scan(by_place, _shared, "place long, class long, n int, at int, sharers int"), "shared_shingles")
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        """The similar ones of the pairs of classes (a, b)."""
+    def compared(pairs: DataFrame, differences: bool = False) -> DataFrame:
+        """The pairs of classes (a, b) with their sizes, what they share, and whether that links them."""
         asked = pairs.select(F.col("b").alias("class"), F.col("a").alias("partner")).unionAll(pairs.select(F.col("a").alias("class"), F.col("a").alias("partner")))
         few = frames.stage(asked.groupBy("class").agg(F.collect_set("partner").alias("partners")).join(nodes, "class").select("doc_id", "class", "partners"), "compared")
-        cut = frames.scan(frames.join_few(rows, "doc_id", few).select("class", "text", "partners"), _fragments(size, order), "leader long, fragment int, other boolean, class long, n int, places binary")
-        counted = frames.scan(cut.repartition("leader", "fragment").sortWithinPartitions("leader", "fragment", "other", "class"), _common, "a long, b long, common long")
+        cut = frames.scan(frames.join_few(rows, "doc_id", few).select("class", "text", "partners"), _fragments(size, order, differences), "leader long, fragment int, other boolean, class long, n int, places binary")
+        counted = frames.scan(cut.repartition("leader", "fragment").sortWithinPartitions("leader", "fragment", "other", "class"), _common(differences), "a long, b long, common long, differs array<long>")
+        found = [F.sum("common").alias("common")]
+        if differences:
+            found.append(F.when(F.count("differs") == F.count("*"), F.array_sort(F.flatten(F.collect_list("differs")))).alias("differs"))
         sizes = nodes.select(F.col("class"), F.col("n"))
         return (
-            counted.groupBy("a", "b").agg(F.sum("common").alias("common"))
-            .join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b")
-            .where(f"100 * common >= {percent} * (n_a + n_b - common)").select("a", "b")
+            counted.groupBy("a", "b").agg(*found).join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b")
+            .withColumn("linked", F.expr(f"100 * common >= {percent} * (n_a + n_b - common)"))
         )
 
+    def linked(pairs: DataFrame) -> DataFrame:
+        """The similar ones of the pairs of classes (a, b)."""
+        return compared(pairs).where("linked").select("a", "b")
+
     # First, each set is compared with one other. Among copies with edits, the text that they
     # were made from shares its shingles with the most others; it leads the places where it stands.
     close = shared.groupBy("class").agg((F.sum("sharers") / F.first("n")).alias("close"))
@@ -237,19 +294,22 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     led = shared.join(leads, "place").where(f"leader <> class and 100 * least(n, n_leader) >= {percent} * greatest(n, n_leader)")
     led = led.groupBy("class", "leader").agg(F.count("*").alias("times"), F.first("n").alias("n")).where("times > n div 40")
     tried = frames.stage(led.groupBy(F.col("class").alias("b")).agg(F.max_by("leader", F.struct("times", "leader")).alias("a")).select("a", "b"), "pairs")
-    links = frames.stage(linked(tried), "links")
+    led = frames.stage(compared(tried, differences=True), "led")
+    links = led.where("linked").select("a", "b")
+    links = frames.stage(links.unionAll(_linked_by_differences(led, components(links), percent)), "links")
     roots = components(links)
 
     # What may still link lies in different components. Of each place, the largest component
     # is compared with the rest but not with itself.
-    known = shared.join(roots.toDF("class", "root"), "class", "left").withColumn("root", F.coalesce("root", "class"))
+    settled = led.where("differs is not null").select(F.col("b").alias("class"), F.col("a").alias("leader"))
+    known = shared.join(roots.toDF("class", "root"), "class", "left").join(settled, "class", "left").withColumn("root", F.coalesce("root", "class"))
     most = known.groupBy("place").agg(F.mode("root").alias("most"), F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("place", "most")
     known = frames.stage(known.join(most, "place"), "open_shingles")
-    one = known.where("root <> most").select("place", *[F.col(c).alias(f"{c}_1") for c in ("class", "n", "at", "root")])
+    one = known.where("root <> most").select("place", *[F.col(c).alias(f"{c}_1") for c in ("class", "n", "at", "root", "leader")])
     # The more two similar sets must have in common, the earlier in both stand the first ones of it.
     spare = f"1 + least(n, n_1) div 20 - ({percent} * (n + n_1) + {99 + percent}) div {100 + percent}"
     pairs = one.join(known, "place").where(
-        f"root <> root_1 and (root = most or class < class_1) and 100 * least(n, n_1) >= {percent} * greatest(n, n_1) and at < n + {spare} and at_1 < n_1 + {spare}"
+        f"root <> root_1 and coalesce(leader <> leader_1, true) and (root = most or class < class_1) and 100 * least(n, n_1) >= {percent} * greatest(n, n_1) and at < n + {spare} and at_1 < n_1 + {spare}"
     )
     pairs = pairs.groupBy(F.least("class", "class_1").alias("a"), F.greatest("class", "class_1").alias("b")).agg(F.count("*").alias("times"), F.first(F.least("n", "n_1")).alias("n")).where("times > n div 20")
     done = tried.unionAll(tried.select(F.col("b").alias("a"), F.col("a").alias("b")))
