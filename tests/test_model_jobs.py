@@ -8,10 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tidecast.models import kernel
 from tidecast.operators import models as M
 from tidecast.operators.ranking import best_orders, rank_models
 from tidecast.plans.features import store_target_series
-from tidecast.plans.models import forecast_by_product
+from tidecast.plans.models import forecast_by_product, model_contest_by_store, seasonal_forecast_by_store
 
 
 @pytest.fixture(scope="module")
@@ -153,3 +154,58 @@ def test_seasonal_search_scores_every_order(spark):
     alone = M.fit_model(series.where("key = 'a'"), ["key"], (0, 1, 2), (0, 1, 1, 7)).first()
     assert abs(found["a", 0, 1, 1].aic - alone.aic) < 1e-3 * abs(alone.aic)
     assert abs(alone.bic - (alone.aic - 8 + 4 * np.log(220 - 8))) < 1e-6
+
+
+@pytest.fixture(scope="module")
+def store_sales(spark, tmp_path_factory):
+    """A folder with made-up sales: a steady week, a weekly pattern that grows by chance, few days, and nulls only."""
+    rng = np.random.default_rng(4)
+    start = dt.date(2024, 1, 1)
+    rows = [(" 01 ", start + dt.timedelta(days=i), [5, 1, 2, 3, 4, 9, 0][i % 7]) for i in range(180)]
+    level = 200.0
+    for i in range(200):
+        level += rng.normal(0, 12)
+        rows.append(("02", start + dt.timedelta(days=i), round(level + 40 * (i % 7 == 5) + rng.normal(0, 4))))
+    rows += [("03", start + dt.timedelta(days=i), i) for i in range(9)]
+    rows += [("04", start, None), (None, start, 3), ("02", None, 3)]
+    folder = tmp_path_factory.mktemp("sales")
+    frame = spark.createDataFrame(rows, "store string, date date, sales_qty int")
+    frame.write.parquet(str(folder / "sales_history.parquet"))
+    return str(folder), {s: [q for code, d, q in rows if code and code.strip() == s and d and q is not None] for s in ("01", "02", "03", "04")}
+
+
+def test_seasonal_forecast_by_store(spark, store_sales):
+    folder, _ = store_sales
+    rows = seasonal_forecast_by_store(spark, folder).orderBy("store", "step").collect()
+    assert [(r.store, r.step) for r in rows] == [(s, k) for s in ("01", "02", "03", "04") for k in range(1, 29)]
+    assert {r.store: r.status for r in rows} == {"01": "constant", "02": "ok", "03": "short", "04": "short"}
+    assert all((r.mean is None) == (r.status != "ok") for r in rows)
+    good = [r for r in rows if r.store == "02"]
+    assert good[0].date == dt.date(2024, 1, 1) + dt.timedelta(days=200)
+    assert all(a.std_err <= b.std_err for a, b in zip(good, good[1:]))
+    saturdays = [r.mean for r in good if (r.date - dt.date(2024, 1, 1)).days % 7 == 5]
+    assert min(saturdays) > max(r.mean for r in good if r.mean not in saturdays)
+
+
+def test_model_contest_by_store(spark, store_sales):
+    folder, points = store_sales
+    rows = model_contest_by_store(spark, folder).orderBy("store", "step").collect()
+    by = {s: [r for r in rows if r.store == s] for s in points}
+    assert all(len(found) == 28 for found in by.values())
+    assert by["01"][0].model == "weekly" and by["01"][0].weekly_error == 0 and by["01"][0].seasonal_error is None
+    for store in ("01", "03"):
+        assert [r.mean for r in by[store]] == [points[store][-7:][k % 7] for k in range(28)]
+    assert by["03"][0].weekly_error is None and by["04"][0].model == "weekly" and by["04"][0].mean is None
+
+    # each model's error, one fit and forecast after the other
+    y, first = np.array(points["02"], dtype=float), by["02"][0]
+    for name, order in (("final", kernel.Order(0, 1, 2)), ("seasonal", kernel.Order(0, 1, 1, 0, 1, 1, 7))):
+        errors = []
+        for k in range(1, 5):
+            known, actual = y[: len(y) - 28 * k], y[len(y) - 28 * k :][:28]
+            best = max((f for f in (kernel.fit(known, order, n) for n in range(4)) if f.ok), key=lambda f: f.loglik)
+            errors.append(np.abs(kernel.forecast(known, order, best.coefficients, best.sigma2, 28)[0] - actual).mean())
+        assert first[f"{name}_error"] == pytest.approx(np.mean(errors), rel=1e-6)
+    repeated = [np.abs(np.resize(y[: len(y) - 28 * k][-7:], 28) - y[len(y) - 28 * k :][:28]).mean() for k in range(1, 5)]
+    assert first.weekly_error == pytest.approx(np.mean(repeated))
+    assert first[f"{first.model}_error"] == min(first.weekly_error, first.final_error, first.seasonal_error)

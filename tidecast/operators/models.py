@@ -138,8 +138,10 @@ def fit_model(series: DataFrame, keys: Sequence[str] = (), order: tuple[int, int
 
 
 def _forecast(steps: int) -> Callable[..., Column]:
-    """Means and standard errors of the next ``steps`` values, from points and a model."""
+    """Means and standard errors of the next ``steps`` values, from points and a model; nulls if its fit failed."""
     def work(points, model) -> dict:
+        if model.get("status", "ok") != "ok":
+            return {}
         spec = kernel.Order(*(int(model[name]) for name in ORDER))
         mean, std_err = kernel.forecast(points, spec, [model[name] for name in COEFFICIENTS], model["sigma2"], steps)
         return {"mean": mean, "std_err": std_err}
@@ -162,6 +164,33 @@ def forecast(series: DataFrame, models: DataFrame, keys: Sequence[str] = (), ste
     )
 
 
+def repeated(points: str, steps: int, period: int = 7) -> Column:
+    """The next ``steps`` values if the last ``period`` ones repeat in turn; null for fewer points."""
+    return F.expr(f"if(size({points}) < {period}, null, transform(sequence(0, {steps - 1}), i -> {points}[size({points}) - {period} + i % {period}]))")
+
+
+def contest(series: DataFrame, keys: Sequence[str], models: dict[str, kernel.Order], horizon: int = 28, origins: int = 4,
+            min_points: int = 60, starts: int = 4) -> DataFrame:
+    """Errors of competing models on each series' recent past: one row per series, ``model`` and ``origin``.
+
+    At origin k, a model is fitted to all but the last k·``horizon`` points and forecasts the
+    ``horizon`` that follow; ``error`` is the mean absolute difference, null where the fit failed.
+    ``models`` maps names to orders; beside them, ``weekly`` repeats the last seven points.
+    Series that leave fewer than ``min_points`` points to the earliest origin get no rows.
+    """
+    rows = gathered(series, keys).withColumn("known", F.size("points")).where(F.col("known") >= min_points + origins * horizon)
+    tests = rows.withColumn("origin", F.explode(F.sequence(F.lit(1), F.lit(origins)))).withColumn("known", F.expr(f"known - origin * {horizon}"))
+    tests = tests.select(*keys, "origin", F.expr(f"slice(points, known + 1, {horizon})").alias("actual"), F.expr("slice(points, 1, known)").alias("points"))
+    by = [*keys, "origin"]
+    ahead = tests.select(*by, F.lit("weekly").alias("model"), "actual", repeated("points", horizon).alias("mean"))
+    for name, order in models.items():
+        fits = _best(_fit_all(tests, by, [order], starts), by).select(*by, "fit")
+        found = _spread(join_on_keys(tests, fits, by)).withColumn("next", _forecast(horizon)("points", "fit"))
+        ahead = ahead.unionAll(found.select(*by, F.lit(name).alias("model"), "actual", "next.mean"))
+    error = F.expr(f"aggregate(zip_with(actual, mean, (a, b) -> abs(a - b)), 0d, (total, e) -> total + e) / {horizon}")
+    return ahead.select(*by, "model", error.alias("error"))
+
+
 def unit_root_test(series: DataFrame, keys: Sequence[str] = (), lags: int | None = None) -> DataFrame:
     """Augmented Dickey–Fuller test per series; nulls for series shorter than ten points."""
     def work(points) -> dict:

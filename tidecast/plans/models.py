@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidecast.models import kernel
 from tidecast.operators import models as M
 from tidecast.operators.daily import calendar_filled
 from tidecast.operators.joins import join_on_keys
@@ -25,6 +26,8 @@ from tidecast.sources.tables import sales_history
 
 FINAL_ORDER = (0, 1, 2)
 FINAL_SEASONAL = (0, 0, 0, 7)
+WEEKLY_ORDER = (0, 1, 1)
+WEEKLY_SEASONAL = (0, 1, 1, 7)
 
 
 def persist(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
@@ -159,7 +162,67 @@ def unit_root_test_by_store(spark: SparkSession, folder: str) -> DataFrame:
 def seasonal_model_by_store(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly seasonal ARIMA (0,1,1)(0,1,1,7) of every store's calendar-filled daily totals."""
     series = calendar_series(sales_history(spark, folder))
-    return persist(M.fit_model(series, STORE, (0, 1, 1), (0, 1, 1, 7)), "models")
+    return persist(M.fit_model(series, STORE, WEEKLY_ORDER, WEEKLY_SEASONAL), "models")
+
+
+def _store_days(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every store's points on its own calendar, and one row per store: number of points and last date.
+
+    Store codes lose outer spaces. Days whose quantities are all null are no points.
+    """
+    named = sales.where(F.col("store").isNotNull()).withColumn("store", F.trim("store"))
+    days = persist(calendar_filled(named, STORE), "days")
+    stores = days.groupBy("store").agg(F.count("grouped_sales").alias("n"), F.max("date").alias("last_date"))
+    return days.where(F.col("grouped_sales").isNotNull()).select("store", "date", F.col("grouped_sales").cast("double").alias("value")), stores
+
+
+def seasonal_forecast_by_store(spark: SparkSession, folder: str, steps: int = 28, min_points: int = 60) -> DataFrame:
+    """Every store's daily quantity for the ``steps`` days after its last one, from its weekly seasonal model.
+
+    A store with fewer than ``min_points`` points (``short``), or one whose weeks repeat or
+    grow evenly (``constant``), has no model: its rows hold nulls. Negative forecasts stand.
+    """
+    series, stores = _store_days(sales_history(spark, folder))
+    series = join_on_keys(series, stores.where(F.col("n") >= min_points), STORE, "left_semi")
+    models = persist(M.fit_model(series, STORE, WEEKLY_ORDER, WEEKLY_SEASONAL), "models")
+    ahead = M.forecast(series, models, STORE, steps).drop("date")
+    status = F.when(F.col("n") < min_points, "short").when(F.col("status") == kernel.CONSTANT, "constant").otherwise(F.col("status"))
+    wanted = join_on_keys(stores, models.select("store", "status"), STORE, "left").withColumn("status", status).withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(steps))))
+    out = join_on_keys(wanted, ahead, ["store", "step"], "left").withColumn("date", F.date_add("last_date", F.col("step")))
+    return persist(out.select("store", "step", "date", "mean", "std_err", "lower", "upper", "status"), "forecasts")
+
+
+def model_contest_by_store(spark: SparkSession, folder: str, steps: int = 28) -> DataFrame:
+    """Every store's forecast from the model that did best on its last four times ``steps`` days.
+
+    The final model, the weekly seasonal one and a plain repeat of the last week compete; on
+    equal errors the plainer one wins. Stores with too short a past have no contest and
+    repeat their last week. Writes the errors of all models and origins, the winners'
+    models and the forecasts.
+    """
+    series, stores = _store_days(sales_history(spark, folder))
+    orders = {"final": (FINAL_ORDER, FINAL_SEASONAL), "seasonal": (WEEKLY_ORDER, WEEKLY_SEASONAL)}
+    scores = persist(M.contest(series, STORE, {name: kernel.Order(*a, *b) for name, (a, b) in orders.items()}, steps), "scores")
+    names = ["weekly", *orders]
+    # a model that failed at any origin has no error: its sum would be over fewer days
+    error = {name: F.when(F.count(F.when((F.col("model") == name) & F.col("error").isNull(), 1)) == 0, F.avg(F.when(F.col("model") == name, F.col("error")))) for name in names}
+    errors = scores.groupBy("store").agg(*[e.alias(f"{name}_error") for name, e in error.items()])
+    least = F.least(*[f"{name}_error" for name in names])
+    winner = F.coalesce(*[F.when(F.col(f"{name}_error") == least, name) for name in names], F.lit("weekly"))
+    chosen = persist(join_on_keys(stores, errors, STORE, "left").withColumn("model", winner), "winners")
+
+    models = None
+    for name, (order, seasonal) in orders.items():
+        own = join_on_keys(series, chosen.where(F.col("model") == name), STORE, "left_semi")
+        fits = M.fit_model(own, STORE, order, seasonal).withColumn("model", F.lit(name))
+        models = fits if models is None else models.unionByName(fits)
+    models = persist(models, "models")
+    modelled = M.forecast(join_on_keys(series, models, STORE, "left_semi"), models, STORE, steps).select("store", "step", "mean")
+    weekly = M.gathered(join_on_keys(series, chosen.where("model = 'weekly'"), STORE, "left_semi"), STORE)
+    weekly = weekly.select("store", F.posexplode(M.repeated("points", steps)).alias("at", "mean")).select("store", (F.col("at") + 1).alias("step"), "mean")
+    wanted = chosen.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(steps))))
+    out = join_on_keys(wanted, modelled.unionAll(weekly), ["store", "step"], "left").withColumn("date", F.date_add("last_date", F.col("step")))
+    return persist(out.select("store", "step", "date", "model", "mean", *[f"{name}_error" for name in names]), "forecasts")
 
 
 def backtest_forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
