@@ -81,6 +81,28 @@ def test_bad_series_give_status_not_errors():
     assert kernel.fit(np.array([1.0, np.nan, 2.0] * 10), order).status != "ok"
 
 
+@pytest.mark.parametrize("size", [40, 700])
+def test_starts_side_by_side_end_where_each_ends_alone(size):
+    shocks = np.random.default_rng(11).normal(size=size + 6)
+    y = np.cumsum(np.convolve(shocks, np.ones(6), "valid"))
+    for order in (kernel.Order(0, 1, 2), kernel.Order(2, 1, 1), kernel.Order(0, 1, 1, 0, 1, 1, 7)):
+        alone = max((kernel.fit(y, order, n) for n in range(4)), key=lambda fit: fit.loglik)
+        together = kernel.best_fit(y, order, range(4))
+        assert together.loglik == pytest.approx(alone.loglik, abs=0.01)
+
+
+def test_filter_equals_the_recursion():
+    w = np.random.default_rng(4).normal(size=200)
+    phi, theta = np.array([1.0, -0.5, 0.2]), np.array([1.0, -1.9, 0.905])  # a root close to the unit circle
+    shocks, echo = np.zeros(200), np.zeros(200)
+    for t in range(200):
+        past = [i for i in (1, 2) if t >= i]
+        shocks[t] = w[t] + sum(phi[i] * w[t - i] - theta[i] * shocks[t - i] for i in past)
+        echo[t] = (t == 0) - sum(theta[i] * echo[t - i] for i in past)
+    found = kernel.Filter(w)(phi, theta)
+    assert found[0] == pytest.approx(shocks, abs=1e-4) and found[1] == pytest.approx(echo, abs=1e-4)
+
+
 def test_unsettled_search_is_a_failure():
     y = np.cumsum(np.random.default_rng(5).normal(size=300))
     fit = kernel.fit(y, kernel.Order(2, 1, 2), max_steps=1)
