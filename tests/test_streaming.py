@@ -114,6 +114,22 @@ def test_update_mode_totals_by_store_equal_batch(spark, place):
         assert got == want
 
 
+def test_a_stream_keeps_no_more_state_stores_than_its_cores_need(spark, place):
+    root, landing, table = place
+    write(landing, "f.csv", FIRST)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        I.ingest(spark, landing, table, f"{root}/ck/load", run_id=1)
+        SF.refresh_totals(spark, table, f"{root}/totals", f"{root}/ck/totals", ["store"], "update")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    stores = [name for name in os.listdir(f"{root}/ck/totals/state/0") if name.isdigit()]
+    assert len(stores) == 2 * spark.sparkContext.defaultParallelism
+    assert tables.read_snapshot(spark, f"{root}/totals").count() == 3
+
+
 def test_sql_over_a_stream_of_the_table(spark, place):
     from tidecast.streaming.sql import sql_over_stream
 

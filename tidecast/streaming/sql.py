@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidecast.session import start_available
 from tidecast.sinks import tables
 from tidecast.sources import landing as L
 from tidecast.streaming.features import run_to_end
@@ -44,4 +45,4 @@ def archive_by_sql(spark: SparkSession, landing_dir: str, table_path: str, check
         L.bind(lines, names, headers).select(*[F.col(L.raw(n)).alias(n) for n in names], L.FILE).createOrReplaceTempView(view)
         tables.append_commit(batch.sparkSession.sql(query), table_path, f"b{batch_id:012d}")
 
-    run_to_end(stream.writeStream.foreachBatch(archive).option("checkpointLocation", checkpoint).trigger(availableNow=True).start(), timeout)
+    run_to_end(start_available(spark, stream.writeStream.foreachBatch(archive).option("checkpointLocation", checkpoint)), timeout)
