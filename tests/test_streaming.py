@@ -130,6 +130,16 @@ def test_a_stream_keeps_no_more_state_stores_than_its_cores_need(spark, place):
     assert tables.read_snapshot(spark, f"{root}/totals").count() == 3
 
 
+def test_a_load_of_many_files_lists_them_in_few_tasks(spark, place):
+    root, landing, table = place
+    for n in range(40):
+        write(f"{landing}/{n % 3}", f"{n}.csv", FIRST)
+    I.ingest(spark, landing, table, f"{root}/ck/load", run_id=1)
+    I.ingest(spark, landing, table, f"{root}/ck/load", run_id=2)
+    assert I.read_sales_table(spark, table).count() == 40 * 3
+    assert int(spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism")) <= 2 * spark.sparkContext.defaultParallelism
+
+
 def test_sql_over_a_stream_of_the_table(spark, place):
     from tidecast.streaming.sql import sql_over_stream
 
