@@ -42,6 +42,14 @@ def test_every_row_goes_to_one_of_three_tables(spark, tmp_path):
     assert sum(clean.values()) + set_aside.count() + sum(again.values()) == len(ROWS)
 
 
+def test_rows_are_routed_without_a_shuffle(spark, tmp_path):
+    sales = spark.createDataFrame(ROWS, "date date, unit string, store string, sales_qty int, source_file string")
+    routed = silver.routed_sales(sales)
+    assert routed.count() == len(ROWS)
+    plan = routed._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_audit_view_names_clock_and_file(spark, sf0001):
     row = silver.silver_audit_view(spark, sf0001).limit(1).first()
     assert abs((row.ingestion_date - dt.datetime.now()).total_seconds()) < 86_400

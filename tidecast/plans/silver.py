@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidecast.operators.conform import audit_columns
 from tidecast.sinks.tables import read_snapshot, write_snapshot
+from tidecast.sources.landing import written
 from tidecast.sources.tables import sales_history
 
 UNITS = ["NORTH", "SOUTH", "EAST", "WEST", "CENTRE"]
@@ -22,7 +23,8 @@ def silver_audit_view(spark: SparkSession, folder: str) -> DataFrame:
 
 def redelivered_sources(sales: DataFrame) -> DataFrame:
     """The ``source_file`` of every re-delivered file: its name ends in " (1).csv", and the file without that mark has rows too."""
-    files = sales.select("source_file").distinct()
+    # written first: the sales rows are read once for it, and Spark broadcasts the short list instead of shuffling them
+    files = written(sales.select("source_file").distinct(), "source_files")
     copies = files.where(F.col("source_file").rlike(COPY_ENDING)).withColumn("_original", F.regexp_replace("source_file", COPY_ENDING, ".csv"))
     originals = files.withColumnRenamed("source_file", "_original")
     return copies.join(originals, "_original", "left_semi").select("source_file")
