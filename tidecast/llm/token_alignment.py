@@ -1,7 +1,7 @@
 """Which tokens of two tokenizers cover the same text, and how the corpus links their ids.
 
-The places where tokens of both end cut a text into groups. They are the common keys of two
-dictionaries that lead from a token's end, in bytes, to its index; slicing both id lists there
+The places where tokens of both end cut a text into groups. Two arrays lead from each byte to the
+index of the token that ends there; where both have one, a group ends. Slicing both id lists there
 gives the groups, and every pair of tokens inside a group is a link.
 """
 
@@ -31,12 +31,13 @@ _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
 _SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 
 
-def common_cuts(a_ends: list[int], b_ends: list[int]) -> tuple[np.ndarray, np.ndarray]:
+def common_cuts(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where tokens of two lists end together: for each such place, the numbers of tokens up to it. The arguments are the tokens' ends in bytes."""
-    a_index = dict(zip(a_ends, range(1, len(a_ends) + 1)))
-    b_index = dict(zip(b_ends, range(1, len(b_ends) + 1)))
-    common = sorted(a_index.keys() & b_index.keys())
-    return tuple(np.fromiter(map(index.__getitem__, common), np.int64, len(common)) for index in (a_index, b_index))
+    size = max(np.max(ends, initial=0) for ends in (a_ends, b_ends)) + 1
+    index = np.zeros((2, size), np.int64)
+    for row, ends in zip(index, (a_ends, b_ends)):
+        row[ends] = np.arange(1, len(ends) + 1)
+    return tuple(index[:, index.all(axis=0)])
 
 
 class Groups(NamedTuple):
@@ -113,7 +114,7 @@ class Aligner:
 
         A stretch has no groups if one tokenizer's tokens don't make up its text.
         """
-        a_lists = [e.ids for e in self.a.encode_batch(stretches, add_special_tokens=False)]
+        a_lists = [e.ids for e in self.a.encode_batch_fast(stretches, add_special_tokens=False)]
         # the model adds a space, which takes the place of a leading one or is taken off again
         b_lists = self.b.encode([s[1:] if s[0] == " " else s for s in stretches], num_threads=1)
         b_lists = [[self.space] if s == " " else b[1:] if s[0] != " " and b[:1] == [self.space] else b for s, b in zip(stretches, b_lists)]
@@ -122,7 +123,7 @@ class Aligner:
                 if not self._make_up(stretch, a_lists[n], b_lists[n]):
                     a_lists[n], b_lists[n] = [], []
         a, b = (np.fromiter(chain.from_iterable(lists), np.int64) for lists in (a_lists, b_lists))
-        groups = Groups(a, b, *common_cuts(np.cumsum(self.a_sizes[a]).tolist(), np.cumsum(self.b_sizes[b]).tolist()))
+        groups = Groups(a, b, *common_cuts(np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])))
         return groups, np.searchsorted(groups.a_cuts, np.cumsum([*map(len, a_lists)]), "right")
 
     def _make_up(self, text: str, a: Iterable[int], b: Iterable[int]) -> bool:
