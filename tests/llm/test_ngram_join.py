@@ -95,3 +95,11 @@ def test_large_group_at_the_border(spark):
         want = by_all_pairs(rows, size, percent)
         assert len({c for _, c in want.values()}) > 1
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == want
+
+
+def test_open_shingles_hold_only_what_pairs_need(spark, monkeypatch):
+    """Most of the disk space goes to the shingles of open groups, so a column that no pair needs is left behind."""
+    columns, stage = {}, ngram_join.frames.stage
+    monkeypatch.setattr(ngram_join.frames, "stage", lambda df, name: columns.setdefault(name, df.columns) and stage(df, name))
+    ngram_join.near_duplicates(spark.createDataFrame([(1, "a b c d e f"), (2, "a b c x y z")], "doc_id long, text string"), size=3)
+    assert sorted(columns["open_shingles"]) == ["at", "class", "leader", "most", "n", "place", "root"]

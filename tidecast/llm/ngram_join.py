@@ -302,9 +302,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     # What may still link lies in different components. Of each place, the largest component
     # is compared with the rest but not with itself.
     settled = led.where("differs is not null").select(F.col("b").alias("class"), F.col("a").alias("leader"))
-    known = shared.join(roots.toDF("class", "root"), "class", "left").join(settled, "class", "left").withColumn("root", F.coalesce("root", "class"))
-    most = known.groupBy("place").agg(F.mode("root").alias("most"), F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("place", "most")
-    known = frames.stage(known.join(most, "place"), "open_shingles")
+    # A class without links is its own root. That is filled in late, so that no shuffle carries its name twice.
+    known = shared.drop("sharers").join(roots.toDF("class", "root"), "class", "left").join(settled, "class", "left")
+    root = F.coalesce("root", "class")
+    most = known.groupBy("place").agg(F.mode(root).alias("most"), F.min(root).alias("low"), F.max(root).alias("high")).where("low <> high").select("place", "most")
+    known = frames.stage(known.join(most, "place").withColumn("root", root), "open_shingles")
     one = known.where("root <> most").select("place", *[F.col(c).alias(f"{c}_1") for c in ("class", "n", "at", "root", "leader")])
     # The more two similar sets must have in common, the earlier in both stand the first ones of it.
     spare = f"1 + least(n, n_1) div 20 - ({percent} * (n + n_1) + {99 + percent}) div {100 + percent}"
