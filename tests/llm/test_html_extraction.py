@@ -39,6 +39,15 @@ def test_marks(spark):
     assert run(spark, [(1, "http://c.example/1", source, ""), (2, "http://c.example/2", source, "")]) == dict.fromkeys((1, 2), "Fish & chips\n\nOne two three\n\nFour 5 < 6")
 
 
+def test_neighbours_are_compared_where_articles_are_marked(spark):
+    """Shared lines around a marked article go, a page's own stay, and so does a sentence that articles share."""
+    def page(n):
+        return f"<div>Our site</div><div>Lead {n}</div><article><p>Text {n}<p>As we said before.</article><div>All rights reserved</div>"
+
+    got = run(spark, [(n, f"http://f.example/{n}", page(n), "") for n in range(4)] + [(9, "http://g.example/alone", page(9), "")])
+    assert got == {n: f"Lead {n}\n\nText {n}\n\nAs we said before." for n in range(4)} | {9: "Text 9\n\nAs we said before."}
+
+
 def test_longest_common_lines():
     dice = random.Random(5)
     for _ in range(300):

@@ -2,9 +2,9 @@
 
 Pages of a site share their furniture but not their articles. Within each host, pages are
 lined up by URL path, each one is compared with its nearest neighbour line by line, and
-lines that both have in the same order are deleted. What a page itself marks as its
-article is kept out of that, since articles of one site share sentences too, and what it
-marks as navigation, adverts and the like goes even where it differs from page to page.
+lines that both have in the same order are deleted. The page's own marks then correct this:
+what it marks as its article stays, since articles of one site share sentences too, and
+what it marks as navigation, adverts and the like goes even where it differs from page to page.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructType
 
 from tidecast.llm import frames
 
@@ -123,19 +123,17 @@ def common_lines(own: list, other: list) -> list[int]:
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each page's article, if it marks one; else its lines without furniture; and hashes of such lines outside of articles."""
+    """Each page's lines without furniture, whether the page marks them as its article, and their hashes."""
     for batch in batches:
-        articles, lines, hashes = [], [], []
+        lines, inside, hashes = [], [], []
         for html in batch.column("html"):
-            found = [(line, inside) for line, furniture, inside in page_lines(html.as_py()) if not furniture]
-            article = [line for line, inside in found if inside]
-            outer = [line for line, inside in found if not inside]
-            articles.append("\n\n".join(article) if article else None)
-            lines.append(None if article else outer)
-            hashes.append([int.from_bytes(blake2b(line.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True) for line in outer])
+            found = [(line, marked) for line, furniture, marked in page_lines(html.as_py()) if not furniture]
+            lines.append([line for line, _ in found])
+            inside.append([marked for _, marked in found])
+            hashes.append([int.from_bytes(blake2b(line.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True) for line, _ in found])
         yield pa.record_batch(
-            [batch.column("row"), batch.column("host"), batch.column("path"), pa.array(articles, pa.string()), pa.array(lines, pa.list_(pa.string())), pa.array(hashes, pa.list_(pa.int64()))],
-            ["row", "host", "path", "article", "lines", "hashes"],
+            [batch.column("row"), batch.column("host"), batch.column("path"), pa.array(lines, pa.list_(pa.string())), pa.array(inside, pa.list_(pa.bool_())), pa.array(hashes, pa.list_(pa.int64()))],
+            ["row", "host", "path", "lines", "inside", "hashes"],
         )
 
 
@@ -152,11 +150,12 @@ def _numbered(rows: DataFrame, *order: str) -> DataFrame:
 
 
 def own_lines(parsed: DataFrame) -> DataFrame:
-    """Rows (number, own): for each line of a page without a marked article, whether its nearest neighbour lacks it.
+    """Rows (number, own): for each line of a page, whether its nearest neighbour lacks it or the page marks it as its article.
 
-    parsed: number, host, path, article, hashes. Neighbours are on the same host and differ in the
+    parsed: number, host, path, inside, hashes. Neighbours are on the same host and differ in the
     path; of the two on either side, the one with more of the path in common counts. A page
-    all of whose lines the neighbour has is a copy of it, which tells nothing; it has no row.
+    all of whose lines the neighbour has is a copy of it, which tells nothing. Such a page has no
+    row, nor has one whose marks alone say the same.
     """
     site = parsed.where("host is not null")
     first = _numbered(site.groupBy("host", "path").agg(F.min_by("hashes", "number").alias("hashes")), "host", "path")
@@ -164,26 +163,28 @@ def own_lines(parsed: DataFrame) -> DataFrame:
     around = first.select("number", "host", "path").join(beside[0], "number", "left").join(beside[1], "number", "left").drop("number")
 
     @F.arrow_udf("array<boolean>")
-    def lacking(host: pa.Array, path: pa.Array, hashes: pa.Array, before: pa.Array, after: pa.Array) -> pa.Array:
+    def lacking(host: pa.Array, path: pa.Array, inside: pa.Array, hashes: pa.Array, before: pa.Array, after: pa.Array) -> pa.Array:
         out = []
-        for h, p, own, *others in zip(*(c.to_pylist() for c in (host, path, hashes, before, after))):
+        for h, p, marked, own, *others in zip(*(c.to_pylist() for c in (host, path, inside, hashes, before, after))):
             near = [o for o in others if o and o["host"] == h]
             best = max(near, key=lambda o: next((k for k, (x, y) in enumerate(zip(o["path"], p)) if x != y), min(len(o["path"]), len(p))), default=None)
             shared = common_lines(own, best["hashes"]) if best else []
             lone = np.ones(len(own), bool)
             lone[shared] = False
-            out.append(lone.tolist() if 0 < len(shared) < len(own) else None)
+            kept = (lone | np.array(marked, bool)).tolist()
+            told = 0 < len(shared) < len(own) and kept != (marked if any(marked) else [True] * len(own))
+            out.append(kept if told else None)
         return pa.array(out, pa.list_(pa.bool_()))
 
-    open_pages = site.where("article is null").select("number", "host", "path", "hashes")
-    return open_pages.join(around, ["host", "path"]).select("number", lacking("host", "path", "hashes", "before", "after").alias("own")).where("own is not null")
+    compared = site.select("number", "host", "path", "inside", "hashes").join(around, ["host", "path"])
+    return compared.select("number", lacking("host", "path", "inside", "hashes", "before", "after").alias("own")).where("own is not null")
 
 
 def extract(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """Replace the html of every page by `main_text`: its blocks of text, two line feeds between them.
 
-    A null or empty page has an empty text. Pages without a URL, and pages alone on their
-    host, are cleaned by their own marks only. Repeated rows and ids are pages like others. A
+    A null or empty page has an empty text. Pages without a URL, pages alone on their host and
+    copies of their neighbour are cleaned by their own marks only. Repeated rows and ids are pages like others. A
     column that is already named `main_text` is replaced.
     """
     kept = [F.col(f"`{c}`") for c in pages.columns if c.lower() not in (html.lower(), "main_text")]
@@ -193,9 +194,11 @@ def extract(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame
         F.struct(F.monotonically_increasing_id().alias("number"), F.struct(*kept).alias("page")).alias("row"), F.regexp_extract(address, site, 1).alias("host"),
         F.regexp_replace(F.regexp_replace(address, site, ""), r"(?:\.html?|/)+$", "").alias("path"), F.col(f"`{html}`").alias("html"),
     )
-    schema = StructType([rows.schema["row"]]).add("host", "string").add("path", "string").add("article", "string").add("lines", ArrayType(StringType())).add("hashes", ArrayType(LongType()))
+    schema = StructType([rows.schema["row"]]).add("host", "string").add("path", "string").add("lines", ArrayType(StringType())).add("inside", ArrayType(BooleanType())).add("hashes", ArrayType(LongType()))
     parsed = frames.stage(frames.scan(rows, _parse, schema), "parsed_pages").withColumn("number", F.col("row.number"))
     own = frames.stage(own_lines(parsed), "own_lines")
-    joined = frames.left_join_few(parsed.select("number", "row", "article", "lines"), "number", own)
-    left = F.when(F.col("own").isNull(), F.col("lines")).otherwise(F.filter("lines", lambda _, at: F.get("own", at)))
-    return joined.select("row.page.*", F.coalesce("article", F.array_join(left, "\n\n")).alias("main_text"))
+    joined = frames.left_join_few(parsed.select("number", "row", "lines", "inside"), "number", own)
+    marks = F.when(F.exists("inside", lambda marked: marked), F.col("inside"))
+    kept = F.coalesce("own", marks)
+    left = F.when(kept.isNull(), F.col("lines")).otherwise(F.filter("lines", lambda _, at: F.get(kept, at)))
+    return joined.select("row.page.*", F.array_join(left, "\n\n").alias("main_text"))
